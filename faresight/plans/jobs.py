@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faresight.operators import audit, cleaning, insights, reports, validation
-from faresight.plans import notebook, warehouse
+from faresight.operators import audit, cleaning, insights, reports, sketches, validation
+from faresight.plans import dashboard, feed_upsert, notebook, propensity, warehouse
 from faresight.schemas import RAW_TABLES
 from faresight.sources import feed
-from faresight.sources.tables import read_table, read_tables
+from faresight.sources.tables import job_folder, read_table, read_tables, table_path
+from faresight.streaming import feed_stream, rides_stream
 
 
 def _raw(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -254,4 +255,75 @@ def ride_feed_inferred_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.infer_typed_lines(lines, feed.header_names(lines))
 
 
+# --- continuous jobs -----------------------------------------------------------
+#
+# Each continuous job keeps its checkpoint and output in a folder derived from
+# its input path under the session's shared state folder. A call processes
+# whatever has arrived since the previous call and returns the whole result.
+
+
+def _ride_stream(spark: SparkSession, tables_dir: str):
+    path = table_path(tables_dir, "rides")
+    return rides_stream.run(spark, path, job_folder(spark, "ride_stream", path))
+
+
+def streaming_first_seen_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First row seen per booking, kept continuously as rides arrive."""
+    return rides_stream.first_seen_rides(spark, _ride_stream(spark, tables_dir))
+
+
+def streaming_hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and completions per clock hour over first-seen rides."""
+    return rides_stream.hourly_demand(spark, _ride_stream(spark, tables_dir))
+
+
+def streaming_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed rides and revenue per booking date over first-seen rides."""
+    return rides_stream.daily_revenue(spark, _ride_stream(spark, tables_dir))
+
+
+def ride_feed_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of export lines, loaded continuously as files land."""
+    path = table_path(tables_dir, "ride_feed")
+    layout = feed_stream.run(spark, path, job_folder(spark, "feed_stream", path))
+    return feed_stream.landed(spark, layout)
+
+
+def ride_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored, deduplicated rides table after merging the export feed."""
+    root = job_folder(spark, "feed_upsert", table_path(tables_dir, "rides"), table_path(tables_dir, "ride_feed"))
+    table = f"{root}/rides"
+    feed_upsert.ensure_table(spark, table, read_table(spark, tables_dir, "rides"))
+    return feed_upsert.upsert(
+        spark, table, read_table(spark, tables_dir, "ride_feed"), f"{root}/staging", f"{root}/quarantine"
+    )
+
+
+# --- approximate summaries, model and scheduled refresh ------------------------
+
+
+def approx_monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.monthly_active_customers(read_table(spark, tables_dir, "rides"))
+
+
+def approx_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.distance_quantiles(_warehouse_rides(spark, tables_dir))
+
+
+def approx_top_pickup_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.frequent_pickup_zones(_warehouse_rides(spark, tables_dir))
+
+
+def cancellation_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancellation probability of every booking from a model trained on the
+    earlier bookings."""
+    raw = _raw(spark, tables_dir, "rides", "customers", "drivers")
+    return propensity.train_and_score(raw["rides"], raw["customers"], raw["drivers"]).scores
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild every dashboard table from the raw tables; lists what was written."""
+    return dashboard.refresh(spark, tables_dir, job_folder(spark, "dashboard", tables_dir))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "DataFrame", "SparkSession"}]

@@ -7,6 +7,7 @@ lazy, so the filters and column selections of each job reach the scan.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,3 +46,24 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """Stable folder for one job over given inputs, so a rerun resumes there."""
     digest = hashlib.sha1("\n".join(inputs).encode()).hexdigest()[:16]
     return f"{state_root(spark)}/{job}/{digest}"
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder, on any Hadoop file system."""
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(sc._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Compute ``df`` once and cut its lineage, so later reuse reads stored
+    rows instead of recomputing them, and a lost executor does not force a
+    recomputation from the raw tables. Uses the cluster's checkpoint folder
+    when one is set, else a Parquet copy under the shared state folder."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = f"{state_root(spark)}/materialized/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
