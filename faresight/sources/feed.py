@@ -19,9 +19,10 @@ from pyspark.sql.types import DecimalType, IntegerType, StringType, TimestampNTZ
 
 from faresight.schemas import RIDES_COLUMNS, RIDES_SCHEMA, RIDES_TEXT_LIMITS
 
-# One CSV field after a separator or at line start: a quoted field that runs
-# to the next separator, or any run of non-separator characters.
-FIELD_PATTERN = '(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# One CSV field after its separator: a quoted field that runs to the next
+# separator, or any run of non-separator characters. The line is prefixed
+# with one separator so that every field, the first included, follows one.
+FIELD_PATTERN = ',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 # Text that stands for a missing value.
 NULL_TOKENS = ("", "\\N", "NULL")
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
@@ -37,7 +38,7 @@ def strip_line(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Array of the line's fields, quotes removed and doubled quotes undone."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
         quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
