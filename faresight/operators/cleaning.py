@@ -71,14 +71,11 @@ def fill_not_applicable(ride_status: DataFrame) -> DataFrame:
 
 
 def _fill_distance(rides: DataFrame, fill_value: DataFrame, out_type: DecimalType) -> DataFrame:
-    # ``fill_value`` is a one-row aggregate, so broadcasting it is always safe.
-    cols = rides.columns
-    filled = F.coalesce(F.col("ride_distance_km").cast(out_type), F.col("_fill").cast(out_type))
-    return (
-        rides.crossJoin(F.broadcast(fill_value))
-        .withColumn("ride_distance_km", filled)
-        .select(*cols)
-    )
+    """Fill NULL distances from a one-row aggregate, used as a scalar subquery:
+    it is computed once, and reports that never read the distance drop it
+    together with the column."""
+    fill = fill_value.scalar().cast(out_type)
+    return rides.withColumn("ride_distance_km", F.coalesce(F.col("ride_distance_km").cast(out_type), fill))
 
 
 def impute_distance_mean(rides: DataFrame) -> DataFrame:
