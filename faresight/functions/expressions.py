@@ -32,8 +32,10 @@ def col(c: str | Column) -> Column:
 
 
 def status_is(status: str, column: str | Column = "booking_status") -> Column:
-    """Exact, case- and space-sensitive status test; NULL status gives false."""
-    return F.coalesce(col(column) == F.lit(status), F.lit(False))
+    """Exact, case- and space-sensitive status test. A NULL status gives NULL,
+    which filters and ``when`` treat as false; keeping the plain comparison
+    lets Spark push a status filter down into the Parquet scan."""
+    return col(column) == F.lit(status)
 
 
 def count_where(predicate: Column) -> Column:

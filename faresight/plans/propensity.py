@@ -66,7 +66,7 @@ def booking_features(rides: DataFrame, customers: DataFrame, drivers: DataFrame)
             "booking_timestamp",
             "customer_id",
             "driver_id",
-            status_is(CANCELLED).cast("double").alias("label"),
+            F.coalesce(status_is(CANCELLED), F.lit(False)).cast("double").alias("label"),
             F.hour(ts).cast("double").alias("hour"),
             F.dayofweek(ts).cast("double").alias("weekday"),
             F.month(ts).cast("double").alias("month"),
