@@ -163,6 +163,15 @@ def resolve_double_cancellation(ride_status: DataFrame) -> DataFrame:
     return ride_status.withColumn("cancelled_by_driver", flag.cast("int"))
 
 
+def parse_timestamps(df: DataFrame, columns: list[str], fmt: str | None = None) -> DataFrame:
+    """Text columns to timestamps without a time zone (ISO text by default, or
+    ``fmt``); text that does not parse raises an error, as a strict load should."""
+    def parse(c: str) -> Column:
+        return F.to_timestamp_ntz(F.col(c), F.lit(fmt)) if fmt else F.col(c).cast("timestamp_ntz")
+
+    return df.withColumns({c: parse(c) for c in columns})
+
+
 def truncate_signup_date(customers: DataFrame) -> DataFrame:
     """Signup time becomes midnight of the same calendar date."""
     return customers.withColumn(

@@ -41,19 +41,42 @@ def reference_violations(child: DataFrame, parent: DataFrame, key: str, parent_k
     return used.join(known, key, "left_anti").select(F.col(key).alias("key_value"), "row_count")
 
 
+def _references(df: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """(``name``, ``key_value``) for every value of ``columns``, NULLs kept, in
+    one pass over ``df``."""
+    refs = F.array(*[F.struct(F.lit(c).alias(name), F.col(c).cast("string").alias("key_value")) for c in columns])
+    return df.select(F.explode(refs).alias("_r")).select(f"_r.{name}", "_r.key_value")
+
+
+def _tagged_keys(parents: list[tuple[str, DataFrame, str]], name: str) -> DataFrame:
+    return reduce(
+        lambda a, b: a.unionByName(b),
+        [p.select(F.lit(tag).alias(name), F.col(key).cast("string").alias("key_value")) for tag, p, key in parents],
+    )
+
+
 def foreign_key_violations(
     rides: DataFrame, customers: DataFrame, drivers: DataFrame, vehicles: DataFrame
 ) -> DataFrame:
     """``child_column``, ``key_value``, ``row_count`` for the customer, driver and
-    vehicle references of rides."""
-    checks = [("customer_id", customers), ("driver_id", drivers), ("vehicle_type", vehicles)]
-    return reduce(
-        lambda a, b: a.unionByName(b),
-        [
-            reference_violations(rides, parent, c).select(F.lit(c).alias("child_column"), "key_value", "row_count")
-            for c, parent in checks
-        ],
+    vehicle references of rides.
+
+    Rides are read once: their three references are unpivoted and counted per
+    (column, value), then one anti join against all parent keys, tagged by the
+    column they serve, finds the dangling ones."""
+    columns = ["customer_id", "driver_id", "vehicle_type"]
+    used = (
+        _references(rides, columns, "child_column")
+        .filter(F.col("key_value").isNotNull())
+        .groupBy("child_column", "key_value")
+        .agg(F.count(F.lit(1)).alias("row_count"))
     )
+    known = _tagged_keys(
+        [("customer_id", customers, "customer_id"), ("driver_id", drivers, "driver_id"),
+         ("vehicle_type", vehicles, "vehicle_type")],
+        "child_column",
+    ).filter(F.col("key_value").isNotNull())
+    return used.join(known, ["child_column", "key_value"], "left_anti")
 
 
 def missing_keys(left: DataFrame, right: DataFrame, key: str, right_key: str | None = None) -> DataFrame:
@@ -75,10 +98,15 @@ def missing_ride_keys(
         ("customer", "customer_id", customers),
         ("driver", "driver_id", drivers),
     ]
-    return reduce(
-        lambda a, b: a.unionByName(b),
-        [missing_keys(rides, other, key).select(F.lit(name).alias("check_name"), "key_value") for name, key, other in checks],
+    tags = F.create_map(*[x for name, key, _ in checks for x in (F.lit(key), F.lit(name))])
+    used = (
+        _references(rides, [key for _, key, _ in checks], "_column")
+        .select(tags[F.col("_column")].alias("check_name"), "key_value")
+        .distinct()
     )
+    known = _tagged_keys([(name, other, key) for name, key, other in checks], "check_name").distinct()
+    cond = (used["check_name"] == known["check_name"]) & used["key_value"].eqNullSafe(known["key_value"])
+    return used.join(known, cond, "left_anti")
 
 
 def cancelled_payment_errors(rides: DataFrame) -> DataFrame:

@@ -142,6 +142,13 @@ top_pickup_locations = _on_joined(insights.top_pickup_locations)
 repeat_customer_share = _on_joined(insights.repeat_customer_share)
 
 
+def notebook_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment and double-cancellation rule breaches before and after the
+    notebook's overpayment repair."""
+    raw = _raw(spark, tables_dir, "rides", "ride_status")
+    return notebook.rule_report(raw["rides"], raw["ride_status"])
+
+
 def joined_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closing check of the joined frame: size, columns with NULLs, surplus copies."""
     return audit.quality_summary(_joined(spark, tables_dir))
@@ -217,6 +224,13 @@ def foreign_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def warehouse_key_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Primary-key violations of the five warehouse-cleaned tables and broken
+    customer, driver and vehicle references of cleaned rides: the check that
+    must come back empty before the warehouse publishes."""
+    return warehouse.key_checks(warehouse.clean_tables(_raw(spark, tables_dir)))
+
+
 def missing_ride_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
     return validation.missing_ride_keys(

@@ -359,3 +359,39 @@ SELECT CAST(count(*) AS BIGINT) AS row_count, CAST(28 AS INTEGER) AS column_coun
   (SELECT CAST(coalesce(sum(n - 1), 0) AS BIGINT) FROM (SELECT count(*) AS n FROM j
      GROUP BY {", ".join(JOINED_QUALITY_SUMMARY_COLUMNS)})) AS duplicate_rows
 FROM j"""
+
+_CLEAN_FOR_KEYS = {
+    "rides": _R,
+    "ride_status": _S,
+    "customers": f"({WAREHOUSE_CLEAN_CUSTOMERS})",
+    "drivers": "drivers",
+    "vehicles": "vehicles",
+}
+WAREHOUSE_KEY_CHECKS = _union([
+    f"""SELECT 'primary_key' AS "check", '{t}' AS table_name, CAST({_KEYS[t]} AS VARCHAR) AS key_value,
+      CAST(count(*) AS BIGINT) AS row_count FROM {src} GROUP BY {_KEYS[t]} HAVING {_KEYS[t]} IS NULL OR count(*) > 1"""
+    for t, src in _CLEAN_FOR_KEYS.items()
+] + [f"""SELECT 'foreign_key' AS "check", child_column AS table_name, key_value, row_count
+      FROM ({FOREIGN_KEY_VIOLATIONS})"""])
+
+
+def _rule_counts(rides: str, status: str, stage: str) -> str:
+    return _union([
+        f"""SELECT '{stage}' AS stage, 'cancelled_payment' AS rule, CAST(count(*) AS BIGINT) AS violations FROM {rides}
+          WHERE booking_status = 'Cancelled' AND (final_paid_amount IS NULL OR final_paid_amount <> 0)""",
+        f"""SELECT '{stage}' AS stage, 'incomplete_payment' AS rule, CAST(count(*) AS BIGINT) AS violations FROM {rides}
+          WHERE booking_status = 'Incomplete' AND final_paid_amount >= estimated_fare""",
+        f"""SELECT '{stage}' AS stage, 'double_cancellation' AS rule, CAST(count(*) AS BIGINT) AS violations FROM {status}
+          WHERE cancelled_by_customer = 1 AND cancelled_by_driver = 1""",
+    ])
+
+
+_NOTEBOOK_PAID_RULES = f"""(SELECT * REPLACE (
+    CAST(CASE WHEN booking_status = 'Cancelled' THEN 0
+      WHEN booking_status = 'Incomplete' AND final_paid_amount IS NULL THEN estimated_fare * 0.5
+      WHEN booking_status = 'Completed' AND final_paid_amount IS NULL THEN estimated_fare
+      ELSE final_paid_amount END AS DECIMAL(10, 3)) AS final_paid_amount) FROM {_dedup_first('rides')})"""
+NOTEBOOK_RULE_VIOLATIONS = _union([
+    _rule_counts(_NOTEBOOK_PAID_RULES, "ride_status", "before_repair"),
+    _rule_counts(f"({NOTEBOOK_CLEAN_RIDES})", _S, "after_repair"),
+])

@@ -57,6 +57,25 @@ def rule_violations(rides: DataFrame, ride_status: DataFrame, stage: str) -> Dat
     )
 
 
+def rule_report(raw_rides: DataFrame, raw_status: DataFrame) -> DataFrame:
+    """``stage``, ``rule``, ``violations`` before and after the overpayment repair.
+
+    Before the repair the payment rules have run but not the repair; after it,
+    the rides are fully cleaned and the status table is cleaned."""
+    before = (
+        raw_rides.transform(cleaning.dedup_first)
+        .transform(cleaning.zero_cancelled_payment)
+        .transform(cleaning.impute_incomplete_payment, None)
+        .transform(cleaning.impute_completed_payment)
+    )
+    no_order = F.lit(None).cast("bigint")
+    after_rides = clean_rides(raw_rides).withColumn("source_order", no_order)
+    after_status = cleaning.clean_ride_status(raw_status).withColumn("source_order", no_order)
+    return rule_violations(before, raw_status, "before_repair").unionByName(
+        rule_violations(after_rides, after_status, "after_repair")
+    )
+
+
 @dataclass
 class NotebookRun:
     tables: dict[str, DataFrame]
@@ -83,23 +102,12 @@ def run(raw: dict[str, DataFrame], export_dir: str | None = None) -> NotebookRun
         "rides": cleaning.dedup_first(raw["rides"]),
         "ride_status": cleaning.dedup_first(raw["ride_status"]),
     }
-    before_repair = (
-        raw["rides"]
-        .transform(cleaning.dedup_first)
-        .transform(cleaning.zero_cancelled_payment)
-        .transform(cleaning.impute_incomplete_payment, None)
-        .transform(cleaning.impute_completed_payment)
-    )
-    violations = rule_violations(before_repair, raw["ride_status"], "before_repair").unionByName(
-        rule_violations(rides.withColumn("source_order", F.lit(None).cast("bigint")), status.withColumn(
-            "source_order", F.lit(None).cast("bigint")), "after_repair")
-    )
     result = NotebookRun(
         tables=tables,
         joined=insights.rides_with_status(rides, status),
         dedup_report=audit.dedup_report({k: raw[k] for k in deduped}, deduped),
         missing_keys=validation.missing_ride_keys(rides, raw["ride_status"], raw["customers"], raw["drivers"]),
-        rule_violations=violations,
+        rule_violations=rule_report(raw["rides"], raw["ride_status"]),
     )
     if export_dir is not None:
         result.export_paths = csv_io.export_clean_csv(tables, export_dir)

@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faresight.schemas import RIDES_COLUMNS, SOURCE_ORDER
+from faresight.schemas import (
+    CUSTOMERS_SCHEMA,
+    DRIVERS_SCHEMA,
+    RIDE_STATUS_SCHEMA,
+    RIDES_COLUMNS,
+    SOURCE_ORDER,
+    VEHICLES_SCHEMA,
+)
 from faresight.sources import feed
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -78,6 +85,34 @@ def load_table_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return raw.select(*out, SOURCE_ORDER)
 
 
+def load_ride_status_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Typed load of ride status CSV files (flags as integers)."""
+    return load_table_csv(spark, path, RIDE_STATUS_SCHEMA)
+
+
+def load_customers_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Typed load of customer CSV files; signup is ``yyyy-MM-dd HH:mm:ss``."""
+    return load_table_csv(spark, path, CUSTOMERS_SCHEMA)
+
+
+def load_drivers_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Typed load of driver CSV files; joining date is ``yyyy-MM-dd``."""
+    return load_table_csv(spark, path, DRIVERS_SCHEMA)
+
+
+def load_vehicles_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Typed load of the vehicle rate card."""
+    return load_table_csv(spark, path, VEHICLES_SCHEMA)
+
+
+def load_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Names from the header, types inferred from the data, missing-value
+    tokens read as missing, and ``file_name`` and ``line_no`` kept so file
+    order can be recovered."""
+    lines = read_lines(spark, path)
+    return feed.infer_typed_lines(lines, feed.header_names(lines))
+
+
 def export_clean_csv(tables: dict[str, DataFrame], out_dir: str, mode: str = "overwrite") -> dict[str, str]:
     """Write each table as a CSV folder ``<out_dir>/<name>_clean`` with a
     header row, text written exactly as stored."""

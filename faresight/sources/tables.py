@@ -42,10 +42,14 @@ def state_root(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+# Version of the layout of job folders; a new layout starts from fresh state.
+STATE_LAYOUT = 1
+
+
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """Stable folder for one job over given inputs, so a rerun resumes there."""
     digest = hashlib.sha1("\n".join(inputs).encode()).hexdigest()[:16]
-    return f"{state_root(spark)}/{job}/{digest}"
+    return f"{state_root(spark)}/v{STATE_LAYOUT}/{job}/{digest}"
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
