@@ -21,6 +21,7 @@ from pyspark.sql.types import (
     StringType,
 )
 
+from faresight.operators.quantiles import exact_quantiles
 from faresight.schemas import RAW_TABLES, RIDES_NUMERIC_COLUMNS, SOURCE_ORDER, TABLE_KEYS, data_columns
 
 _NUMERIC = (DecimalType, DoubleType, FloatType, IntegerType, LongType, ShortType)
@@ -175,13 +176,17 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFra
     """Count, mean, sample deviation, min, interpolated quartiles and max per
     numeric column, NULLs skipped, all as doubles.
 
-    Values are first counted per distinct value, so the exact quartiles and the
-    two-pass deviation only ever see distinct values, not every row."""
+    Values are counted per distinct value first; the deviation is a two-pass
+    sum over those counts, and the quartiles are exact selections that never
+    gather a column's values in one task."""
     cols = columns or [c for c in RIDES_NUMERIC_COLUMNS if c in df.columns] or numeric_columns(df)
-    values = _long_values(df, cols, "double").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    spark = df.sparkSession
+    long_values = _long_values(df, cols, "double")
+    values = long_values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     means = values.groupBy("column_name").agg(
         F.sum("n").alias("count"), (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean")
     )
+    # ``means`` has one row per profiled column.
     stats = (
         values.join(F.broadcast(means), "column_name")
         .groupBy("column_name")
@@ -193,19 +198,20 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFra
                 F.sqrt(F.sum(F.col("n") * (F.col("value") - F.col("mean")) ** 2) / (F.first("count") - 1)),
             ).alias("std"),
             F.min("value").alias("min"),
-            F.expr("percentile(value, array(0.25, 0.5, 0.75), n)").alias("_q"),
             F.max("value").alias("max"),
         )
     )
-    return stats.select(
+    quartiles = exact_quantiles(long_values, [0.25, 0.5, 0.75]).drop("n")
+    names = spark.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(stats, "column_name", "left").join(quartiles, "column_name", "left").select(
         "column_name",
-        F.col("count").cast("bigint"),
+        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
         "mean",
         "std",
         "min",
-        F.col("_q")[0].alias("p25"),
-        F.col("_q")[1].alias("p50"),
-        F.col("_q")[2].alias("p75"),
+        F.col("q0").alias("p25"),
+        F.col("q1").alias("p50"),
+        F.col("q2").alias("p75"),
         "max",
     )
 

@@ -89,10 +89,13 @@ def impute_distance_mean(rides: DataFrame) -> DataFrame:
 
 
 def impute_distance_median(rides: DataFrame) -> DataFrame:
-    """NULL distance becomes the exact median distance, kept at 3 places.
+    """NULL distance becomes the exact median distance (the mean of the two
+    middle values for an even count), kept at 3 places.
 
-    The median is taken over per-distance counts, so only distinct distances
-    reach the final aggregate rather than every row."""
+    The median is taken over per-distance counts, so the final aggregate holds
+    one entry per distinct distance, not per ride: a two-decimal distance has
+    at most about a million plausible values. ``exact_quantiles`` serves
+    columns without such a bound."""
     counts = rides.filter(F.col("ride_distance_km").isNotNull()).groupBy("ride_distance_km").count()
     median = counts.agg(
         F.expr("percentile(ride_distance_km, 0.5, count)").cast(DecimalType(9, 3)).alias("_fill")
