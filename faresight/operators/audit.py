@@ -239,11 +239,26 @@ def columns_with_nulls(df: DataFrame) -> DataFrame:
 
 
 def quality_summary(df: DataFrame) -> DataFrame:
-    """``row_count``, ``column_count``, ``null_columns``, ``duplicate_rows`` of a frame."""
-    shape = df.agg(F.count(F.lit(1)).alias("row_count")).select(
-        "row_count", F.lit(len(data_columns(df.columns))).cast("int").alias("column_count")
+    """``row_count``, ``column_count``, ``null_columns``, ``duplicate_rows`` of a frame.
+
+    All four come from one grouping of identical rows: the row count is the
+    sum of group sizes, the surplus copies the sum of sizes minus one, and a
+    column holds a NULL exactly when some group holds one there."""
+    cols = data_columns(df.columns)
+    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    flags = [F.max(F.col(c).isNull().cast("int")).alias(f"_null_{i}") for i, c in enumerate(cols)]
+    summary = groups.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
+        *flags,
+    )
+    names = [F.when(F.col(f"_null_{i}") == 1, F.lit(c)) for i, c in enumerate(cols)]
+    return summary.select(
+        "row_count",
+        F.lit(len(cols)).cast("int").alias("column_count"),
+        F.concat_ws(", ", *names).alias("null_columns"),
+        "duplicate_rows",
     )
-    return shape.crossJoin(columns_with_nulls(df)).crossJoin(duplicate_rows(df))
 
 
 def preview(df: DataFrame, n: int = 5) -> DataFrame:

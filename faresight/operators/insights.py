@@ -30,10 +30,18 @@ def rides_with_status(rides: DataFrame, ride_status: DataFrame) -> DataFrame:
     """Every ride with its status details (NULL when unmatched) and the delay
     on every row. A NULL booking id matches the status row whose id is NULL.
 
-    Both sides hold one row per booking, so the join never multiplies rows."""
-    status = ride_status.select(F.col("booking_id").alias("_sid"), *STATUS_DETAIL_COLUMNS)
-    joined = rides.join(status, rides["booking_id"].eqNullSafe(status["_sid"]), "left").drop("_sid")
-    return joined.transform(delay_all)
+    Both sides hold one row per booking, so the join never multiplies rows.
+    Known ids use a plain equi-join on ``booking_id``, which reuses the hash
+    partitioning both deduplications already produced instead of shuffling
+    again; the NULL id, at most one row a side, is joined on its own."""
+    known = F.col("booking_id").isNotNull()
+    details = ["booking_id", *STATUS_DETAIL_COLUMNS]
+    with_id = rides.filter(known).join(ride_status.filter(known).select(*details), "booking_id", "left")
+    without_id = rides.filter(~known).join(
+        ride_status.filter(~known).select(*STATUS_DETAIL_COLUMNS), how="left"
+    )
+    columns = [*rides.columns, *STATUS_DETAIL_COLUMNS]
+    return with_id.select(*columns).unionByName(without_id.select(*columns)).transform(delay_all)
 
 
 def _paid_sum() -> F.Column:
