@@ -13,8 +13,9 @@ from pyspark.sql.types import DecimalType
 
 from faresight.functions.expressions import month_key
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch; three deviations
+# stay within a 3% error budget with room to spare (about 48 KB per group).
+DISTINCT_RSD = 0.005
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.25, 0.5, 0.75, 0.95)
