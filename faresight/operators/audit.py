@@ -174,14 +174,25 @@ def _long_values(df: DataFrame, columns: list[str], value_type: str) -> DataFram
 
 def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per
-    numeric column, NULLs skipped, all as doubles.
+    numeric column, NULLs skipped, all as doubles."""
+    cols = columns or [c for c in RIDES_NUMERIC_COLUMNS if c in df.columns] or numeric_columns(df)
+    return describe_numeric_tables({"": (df, cols)}).drop("table_name")
+
+
+def describe_numeric_tables(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+    """``table_name`` plus the numeric profile of the given columns of several
+    tables, computed together.
 
     Values are counted per distinct value first; the deviation is a two-pass
     sum over those counts, and the quartiles are exact selections that never
     gather a column's values in one task."""
-    cols = columns or [c for c in RIDES_NUMERIC_COLUMNS if c in df.columns] or numeric_columns(df)
-    spark = df.sparkSession
-    long_values = _long_values(df, cols, "double")
+    spark = next(iter(tables.values()))[0].sparkSession
+    long_values = _stack([
+        _long_values(df, cols, "double").select(
+            F.lit(name).alias("table_name"), F.col("column_name"), F.col("value")
+        )
+        for name, (df, cols) in tables.items() if cols
+    ]).select(F.concat_ws("\u0001", "table_name", "column_name").alias("column_name"), "value")
     values = long_values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     means = values.groupBy("column_name").agg(
         F.sum("n").alias("count"), (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean")
@@ -201,10 +212,14 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFra
             F.max("value").alias("max"),
         )
     )
-    quartiles = exact_quantiles(long_values, [0.25, 0.5, 0.75]).drop("n")
-    names = spark.createDataFrame([(c,) for c in cols], "column_name string")
+    quartiles = exact_quantiles(values, [0.25, 0.5, 0.75], counts="n").drop("n")
+    names = spark.createDataFrame(
+        [(f"{name}\u0001{c}", name, c) for name, (_, cols) in tables.items() for c in cols],
+        "column_name string, table_name string, column string",
+    )
     return names.join(stats, "column_name", "left").join(quartiles, "column_name", "left").select(
-        "column_name",
+        "table_name",
+        F.col("column").alias("column_name"),
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
         "mean",
         "std",
@@ -266,42 +281,49 @@ def preview(df: DataFrame, n: int = 5) -> DataFrame:
     return df.orderBy(SOURCE_ORDER).limit(n)
 
 
+def _report_rows(frame: DataFrame, section: str, column: str | None, metrics: list[str]) -> DataFrame:
+    col_expr = F.col(column) if column else F.lit(None).cast("string")
+    return frame.select(
+        "table_name",
+        F.lit(section).alias("section"),
+        col_expr.cast("string").alias("column_name"),
+        F.explode(F.array(*[
+            F.struct(F.lit(m).alias("metric"), F.col(m).cast("string").alias("value")) for m in metrics
+        ])).alias("_m"),
+    ).select("table_name", "section", "column_name", "_m.metric", "_m.value")
+
+
 def audit_table(df: DataFrame, table_name: str) -> DataFrame:
     """One long report of a table: ``table_name``, ``section``, ``column_name``,
     ``metric``, ``value`` covering shape, types, NULL columns, duplicates and
     statistics (numeric, or text when no column is numeric)."""
-    def rows(frame: DataFrame, section: str, column: str | None, metrics: list[str]) -> DataFrame:
-        col_expr = F.col(column) if column else F.lit(None).cast("string")
-        return frame.select(
-            F.lit(table_name).alias("table_name"),
-            F.lit(section).alias("section"),
-            col_expr.cast("string").alias("column_name"),
-            F.explode(F.array(*[
-                F.struct(F.lit(m).alias("metric"), F.col(m).cast("string").alias("value")) for m in metrics
-            ])).alias("_m"),
-        ).select("table_name", "section", "column_name", "_m.metric", "_m.value")
-
-    shape = quality_summary(df)
-    spark = df.sparkSession
-    types = spark.createDataFrame(
-        [(f.name, f.dataType.simpleString()) for f in df.schema.fields if f.name != SOURCE_ORDER],
-        "column_name string, data_type string",
-    )
-    parts = [
-        rows(shape, "shape", None, ["row_count", "column_count"]),
-        rows(types, "types", "column_name", ["data_type"]),
-        rows(shape, "nulls", None, ["null_columns"]),
-        rows(shape, "duplicates", None, ["duplicate_rows"]),
-    ]
-    numeric = numeric_columns(df)
-    if numeric:
-        stats = describe_numeric(df, numeric)
-        parts.append(rows(stats, "statistics", "column_name", ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]))
-    else:
-        stats = describe_text(df)
-        parts.append(rows(stats, "statistics", "column_name", ["count", "n_unique", "top", "freq"]))
-    return _stack(parts)
+    return table_audit_report({table_name: df})
 
 
 def table_audit_report(tables: dict[str, DataFrame]) -> DataFrame:
-    return _stack([audit_table(df, n) for n, df in _ordered(tables)])
+    """The long audit report of every table. The numeric profiles of all
+    tables are computed together, in one set of jobs."""
+    ordered = _ordered(tables)
+    spark = ordered[0][1].sparkSession
+    parts = []
+    for name, df in ordered:
+        shape = quality_summary(df).withColumn("table_name", F.lit(name))
+        types = spark.createDataFrame(
+            [(name, f.name, f.dataType.simpleString()) for f in df.schema.fields if f.name != SOURCE_ORDER],
+            "table_name string, column_name string, data_type string",
+        )
+        parts += [
+            _report_rows(shape, "shape", None, ["row_count", "column_count"]),
+            _report_rows(types, "types", "column_name", ["data_type"]),
+            _report_rows(shape, "nulls", None, ["null_columns"]),
+            _report_rows(shape, "duplicates", None, ["duplicate_rows"]),
+        ]
+        if not numeric_columns(df):
+            text = describe_text(df).withColumn("table_name", F.lit(name))
+            parts.append(_report_rows(text, "statistics", "column_name", ["count", "n_unique", "top", "freq"]))
+    numeric = {name: (df, numeric_columns(df)) for name, df in ordered if numeric_columns(df)}
+    if numeric:
+        stats = describe_numeric_tables(numeric)
+        parts.append(_report_rows(stats, "statistics", "column_name",
+                                  ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]))
+    return _stack(parts)

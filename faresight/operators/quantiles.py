@@ -20,25 +20,35 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 256
+DEFAULT_RANGES = 64
 
 
-def _boundaries(values: DataFrame, group: str, ranges: int) -> dict:
+def _boundaries(counted: DataFrame, group: str, ranges: int) -> dict:
+    """Approximate quantiles of the distinct values: ranges then hold similar
+    numbers of distinct values, which is what each range's task orders."""
     qs = [i / ranges for i in range(1, ranges)]
-    rows = values.groupBy(group).agg(F.percentile_approx("value", qs, 10 * ranges).alias("b")).collect()
+    rows = counted.groupBy(group).agg(F.percentile_approx("value", qs, 10 * ranges).alias("b")).collect()
     return {r[group]: sorted(set(r["b"])) for r in rows}
 
 
 def exact_quantiles(
-    long_values: DataFrame, quantiles: list[float], group: str = "column_name", ranges: int = DEFAULT_RANGES
+    long_values: DataFrame,
+    quantiles: list[float],
+    group: str = "column_name",
+    ranges: int = DEFAULT_RANGES,
+    counts: str | None = None,
 ) -> DataFrame:
-    """``group``, ``n``, and one double column ``q<i>`` per quantile, for a
-    table of (``group``, ``value``) with NULL values already removed. A
+    """``group``, ``n``, and one column ``q<i>`` per quantile, for a table of
+    (``group``, ``value``) with NULL values already removed, or of
+    (``group``, ``value``, ``counts``) already counted per distinct value. A
     quantile sits at position ``q * (n - 1)`` counted from 0, interpolated
     linearly between its neighbours."""
     spark = long_values.sparkSession
-    counted = long_values.groupBy(group, "value").agg(F.count(F.lit(1)).alias("cnt"))
-    bounds = _boundaries(long_values, group, ranges)
+    if counts is None:
+        counted = long_values.groupBy(group, "value").agg(F.count(F.lit(1)).alias("cnt"))
+    else:
+        counted = long_values.select(group, "value", F.col(counts).alias("cnt"))
+    bounds = _boundaries(counted, group, ranges)
     value_type = long_values.schema["value"].dataType.simpleString()
     group_type = long_values.schema[group].dataType.simpleString()
     bound_df = spark.createDataFrame(list(bounds.items()), f"{group} {group_type}, bounds array<{value_type}>")

@@ -15,6 +15,7 @@ storage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +63,7 @@ NOTEBOOK_INSIGHTS = {
 }
 
 
-def refresh(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+def refresh(spark: SparkSession, tables_dir: str, out_dir: str, parallel_writes: int = 4) -> DataFrame:
     """Rebuild all dashboard tables under ``out_dir``; returns ``table_name``,
     ``row_count`` of each written table."""
     out = out_dir.rstrip("/")
@@ -100,8 +101,12 @@ def refresh(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     written = [(f"clean/{n}", df) for n, df in (("warehouse_rides", rides), ("ride_status", status),
                                                  ("warehouse_customers", customers),
                                                  ("notebook_joined_rides", joined))]
-    for name, df in outputs.items():
-        written.append((f"reports/{name}", store(f"reports/{name}", df)))
+    # Reports are small jobs over the stored tables; submitting several at once
+    # keeps the cluster busy instead of waiting on each job's last task.
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        stored = pool.map(lambda item: (f"reports/{item[0]}", store(f"reports/{item[0]}", item[1])),
+                          outputs.items())
+        written += list(stored)
     return reduce(
         lambda a, b: a.unionByName(b),
         [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")

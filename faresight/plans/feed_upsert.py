@@ -65,8 +65,10 @@ def merged_buckets(stored: DataFrame, latest: DataFrame, buckets: int) -> DataFr
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write bucket partitions, each bucket's rows clustered in one task so a
+    bucket gets one file per write rather than one per task."""
     (
-        df.write.mode(mode)
+        df.repartition(BUCKET).write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
