@@ -3,7 +3,7 @@ tables (``rides``, ``ride_status``, ``customers``, ``drivers``, ``vehicles``).
 
 Each constant states in plain SQL what the job of the same name returns, and
 the tests compare the Spark job with it. Rounded figures use integer
-arithmetic, ``sign(n) * ((2 * |n| * 10^s + d) // (2 * d))``, so the reference
+arithmetic, ``sign(n) * ((2 * |n| * 10^s + d) // (2 * d))``, so the SQL
 rounds the exact quotient half away from zero and cannot share a floating
 point rounding mistake with the job.
 """
