@@ -1,17 +1,19 @@
 """Continuous jobs over arriving rides.
 
 One stream keeps the first row seen per booking and, from the rows it newly
-keeps, the hourly demand and the daily completed revenue. Each micro-batch:
-
-1. keeps the lowest ``source_order`` row per booking within the batch
-   (a partial group limit thins copies before the shuffle);
-2. drops bookings already kept by earlier batches (an anti join on the key);
-3. writes the newly kept rows, then their hourly and daily counts, to the
-   batch's own folders.
-
-A late row of a booking never seen before still counts in its own hour and
-day, however late it is. Results are read by summing the per-batch counts,
-which are small: one row per hour or day touched by each batch.
+keeps, the hourly demand and the daily completed revenue.
+
+The stream is a stateful aggregation keyed by ``booking_id``: per booking the
+state store keeps the lowest-``source_order`` row and the micro-batch times
+at which the booking was first and last seen. In update mode each batch emits
+only the bookings it touched; those first seen in this batch (first equals
+last) are the newly kept rows. Work per batch is proportional to the batch,
+with one state lookup per booking, however long the stream has run.
+
+Each batch writes its new rows, then their hourly and daily counts, to the
+batch's own folders. A late row of a booking never seen before still counts
+in its own hour and day, however late it is. Results are read by summing the
+per-batch counts: one row per hour or day touched by each batch.
 """
 
 from __future__ import annotations
@@ -23,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from faresight.functions.expressions import COMPLETED, count_where, status_is
-from faresight.operators.cleaning import dedup_first
 from faresight.streaming import sinks
 
 REVENUE = DecimalType(20, 3)
@@ -70,14 +71,31 @@ def daily_completed(rides: DataFrame) -> DataFrame:
     )
 
 
+def first_rows(stream: DataFrame) -> DataFrame:
+    """Per booking touched by a micro-batch: its lowest-``source_order`` row so
+    far, and whether the booking was first seen in this micro-batch."""
+    columns = stream.columns
+    per_booking = (
+        stream.filter(F.col("booking_id").isNotNull())
+        .withColumn("_seen_at", F.current_timestamp())
+        .groupBy("booking_id")
+        .agg(
+            F.min_by(F.struct(*columns), F.col("source_order")).alias("_row"),
+            F.min("_seen_at").alias("_first_seen"),
+            F.max("_seen_at").alias("_last_seen"),
+        )
+    )
+    return per_booking.select(
+        *[F.col(f"_row.{c}").alias(c) for c in columns],
+        (F.col("_first_seen") == F.col("_last_seen")).alias("_is_new"),
+    )
+
+
 def _process(layout: RideStreamLayout):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        candidates = dedup_first(batch.filter(F.col("booking_id").isNotNull()))
-        seen = sinks.read_batches(spark, layout.first_seen, before=batch_id)
-        if seen is not None:
-            candidates = candidates.join(seen.select("booking_id"), "booking_id", "left_anti")
-        sinks.write_batch(candidates, layout.first_seen, batch_id)
+        new = batch.filter("_is_new").drop("_is_new")
+        sinks.write_batch(new, layout.first_seen, batch_id)
         kept = spark.read.parquet(sinks.batch_folder(layout.first_seen, batch_id))
         sinks.write_batch(hourly_counts(kept), layout.hourly, batch_id)
         sinks.write_batch(daily_completed(kept), layout.daily, batch_id)
@@ -88,8 +106,9 @@ def _process(layout: RideStreamLayout):
 def run(spark: SparkSession, rides_path: str, root: str, max_files_per_trigger: int | None = None) -> RideStreamLayout:
     """Process every ride file available now, resuming from the checkpoint."""
     layout = RideStreamLayout(root.rstrip("/"))
-    stream = sinks.read_stream(spark, rides_path, max_files_per_trigger)
-    sinks.run_available(stream.writeStream.foreachBatch(_process(layout)), layout.checkpoint)
+    stream = first_rows(sinks.read_stream(spark, rides_path, max_files_per_trigger))
+    writer = stream.writeStream.outputMode("update").foreachBatch(_process(layout))
+    sinks.run_available(writer, layout.checkpoint)
     return layout
 
 

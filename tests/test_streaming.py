@@ -82,12 +82,11 @@ def test_replayed_batch_is_not_counted_twice(spark, rides, scratch):
     work = tempfile.mkdtemp(dir=scratch)
     layout = rides_stream.RideStreamLayout(work)
     process = rides_stream._process(layout)
-    batch = rides.limit(500)
+    batch = dedup_first(rides.filter("booking_id IS NOT NULL")).withColumn("_is_new", F.lit(True))
     process(batch, 0)
     process(batch, 0)
     total = rides_stream.hourly_demand(spark, layout).agg(F.sum("requests")).first()[0]
-    expected = dedup_first(batch.filter("booking_id IS NOT NULL")).filter("booking_timestamp IS NOT NULL").count()
-    assert total == expected
+    assert total == batch.filter("booking_timestamp IS NOT NULL").count()
 
 
 def test_feed_stream_equals_batch_load(spark, data_root, scratch):
