@@ -67,3 +67,38 @@ def test_batch_feed_load_is_rerunnable(spark, data_root, scratch):
     landed = spark.read.parquet(result.landing).drop(feed_load.ARRIVAL)
     assert rows_of(landed) == rows_of(feed.load_feed(lines))
     assert spark.read.parquet(result.quarantine).count() == feed.quarantine_feed(lines).count()
+
+
+def test_inferred_csv_load_keeps_line_order(spark, scratch):
+    folder = tempfile.mkdtemp(dir=scratch)
+    # Export lines made up for the test, with NA tokens, a quoted comma and a
+    # numeric column that must stay text because one value is not a number.
+    lines = [
+        "Booking_ID,Fare,Paid,When,Note",
+        'B1,10.50,NA,2024-01-01 10:00:00,"a, b"',
+        "B2,7,n/a,2024-01-02 11:00:00,x",
+        "B3,,12,2024-01-03 12:00:00,NULL",
+        "B4,3.25,abc,,y",
+    ]
+    with open(os.path.join(folder, "export.csv"), "w") as f:
+        f.write("\n".join(lines) + "\n")
+    df = csv_io.load_csv_inferred(spark, folder)
+    types = dict(df.dtypes)
+    assert types["Fare"] == "double" and types["Paid"] == "string" and types["When"] == "timestamp_ntz"
+    rows = df.orderBy("line_no").collect()
+    assert [r.line_no for r in rows] == [2, 3, 4, 5]
+    assert [r.Paid for r in rows] == [None, None, "12", "abc"]
+    assert rows[0].Note == "a, b" and rows[2].Note is None and rows[2].Fare is None
+
+
+def test_parse_timestamps_is_strict(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from faresight.operators.cleaning import parse_timestamps
+
+    good = spark.createDataFrame([("2024-01-01 10:00:00",)], "t string")
+    assert parse_timestamps(good, ["t"]).first().t.hour == 10
+    bad = spark.createDataFrame([("31/01/2024",)], "t string")
+    with pytest.raises(PySparkException):
+        parse_timestamps(bad, ["t"]).collect()
