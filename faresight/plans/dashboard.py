@@ -9,7 +9,9 @@ One job rebuilds every table a dashboard reads from the raw tables:
 3. write the key and rule checks beside them, so the dashboard can show data
    quality next to the figures.
 
-It returns one row per written table with its row count, read back from
+Each refresh writes a new run folder under the output folder, so a reader of
+an earlier refresh is never disturbed and nothing is deleted. It returns one
+row per written table (``run``, ``table_name``, ``row_count``), counted from
 storage.
 """
 
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from faresight.operators import cleaning, insights, reports, validation
 from faresight.plans import notebook, warehouse
-from faresight.sources.tables import read_tables
+from faresight.sources.tables import read_tables, run_id
 
 WAREHOUSE_REPORTS = {
     "total_revenue": reports.total_revenue,
@@ -64,14 +66,14 @@ NOTEBOOK_INSIGHTS = {
 
 
 def refresh(spark: SparkSession, tables_dir: str, out_dir: str, parallel_writes: int = 4) -> DataFrame:
-    """Rebuild all dashboard tables under ``out_dir``; returns ``table_name``,
-    ``row_count`` of each written table."""
-    out = out_dir.rstrip("/")
+    """Rebuild all dashboard tables in a new run folder under ``out_dir``."""
+    run = run_id()
+    out = f"{out_dir.rstrip('/')}/{run}"
     raw = read_tables(spark, tables_dir)
 
     def store(name: str, df: DataFrame) -> DataFrame:
         path = f"{out}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return spark.read.parquet(path)
 
     rides = store("clean/warehouse_rides", warehouse.clean_rides(raw["rides"]))
@@ -109,6 +111,7 @@ def refresh(spark: SparkSession, tables_dir: str, out_dir: str, parallel_writes:
         written += list(stored)
     return reduce(
         lambda a, b: a.unionByName(b),
-        [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+        [df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(run).alias("run"), F.lit(n).alias("table_name"), "row_count")
          for n, df in written],
     )

@@ -1,6 +1,9 @@
 """Batch load of export lines: accepted rows are appended to a typed landing
-table and rejected lines to a quarantine, both partitioned by arrival date,
-so a day's files can be reloaded by overwriting that day alone."""
+table and rejected lines to a quarantine, both partitioned by arrival date.
+
+Loading is append-only and safe to repeat: files whose name is already in the
+landing table or the quarantine are skipped, so a rerun after a stop loads
+only the files it had not finished, and nothing written before is touched."""
 
 from __future__ import annotations
 
@@ -10,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faresight.sources import feed
+from faresight.sources.tables import is_directory, materialize
 
 ARRIVAL = "arrival_date"
 
@@ -20,17 +24,26 @@ class FeedLoad:
     quarantine: str
 
 
+def _loaded_files(spark, paths: list[str]) -> DataFrame | None:
+    seen = [spark.read.parquet(p).select("file_name") for p in paths if is_directory(spark, p)]
+    if not seen:
+        return None
+    out = seen[0]
+    for df in seen[1:]:
+        out = out.unionByName(df)
+    return out.distinct()
+
+
 def load(lines: DataFrame, landing: str, quarantine: str) -> FeedLoad:
-    """Parse ``lines`` (``file_name``, ``line_no``, ``line``) and write both
-    outputs. Rerunning the same files replaces their arrival dates' partitions
-    instead of adding copies."""
+    """Parse ``lines`` (``file_name``, ``line_no``, ``line``) of files not
+    loaded before and append both outputs."""
+    spark = lines.sparkSession
+    loaded = _loaded_files(spark, [landing, quarantine])
+    if loaded is not None:
+        # Fixed before either output is written, so both see the same files.
+        lines = materialize(lines.join(loaded, "file_name", "left_anti"), "feed_pending_lines")
     parsed = feed.parse_lines(lines).withColumn(ARRIVAL, feed.arrival_date(F.col("file_name")))
     keep = feed.LINE_COLUMNS + [ARRIVAL]
     for rows, path in ((feed.accepted(parsed, keep), landing), (feed.rejected(parsed, keep), quarantine)):
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(ARRIVAL)
-            .parquet(path)
-        )
+        rows.write.mode("append").partitionBy(ARRIVAL).parquet(path)
     return FeedLoad(landing, quarantine)

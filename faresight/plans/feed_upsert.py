@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from faresight.operators.cleaning import dedup_latest
 from faresight.schemas import RIDES_COLUMNS
 from faresight.sources import feed
-from faresight.sources.tables import is_directory
+from faresight.sources.tables import is_directory, run_id
 
 BUCKET = "key_bucket"
 DEFAULT_BUCKETS = 64
@@ -79,19 +79,20 @@ def upsert(
     spark: SparkSession,
     table_path: str,
     feed_lines: DataFrame,
-    staging_path: str,
-    quarantine_path: str | None = None,
+    work_dir: str,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Merge typed feed rows into the stored table at ``table_path``; rejected
-    lines go to ``quarantine_path``. Returns the stored table as read back."""
+    """Merge typed feed rows into the stored table at ``table_path``. This
+    run's staged buckets and rejected lines go to a new run folder under
+    ``work_dir``. Returns the stored table as read back."""
+    run = f"{work_dir.rstrip('/')}/{run_id()}"
     parsed = feed.parse_lines(feed_lines)
-    if quarantine_path:
-        feed.rejected(parsed).write.mode("overwrite").parquet(quarantine_path)
+    feed.rejected(parsed).write.mode("errorifexists").parquet(f"{run}/quarantine")
     latest = latest_feed_rows(feed.accepted(parsed))
     stored = spark.read.parquet(table_path)
-    write_table(merged_buckets(stored, latest, buckets), staging_path)
-    write_table(spark.read.parquet(staging_path), table_path)
+    staging = f"{run}/staging"
+    write_table(merged_buckets(stored, latest, buckets), staging, mode="errorifexists")
+    write_table(spark.read.parquet(staging), table_path)
     return read_table(spark, table_path)
 
 
@@ -102,4 +103,4 @@ def read_table(spark: SparkSession, table_path: str) -> DataFrame:
 def ensure_table(spark: SparkSession, table_path: str, rides: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
     """Create the stored table from raw rides unless it already exists."""
     if not is_directory(spark, table_path):
-        write_table(initial_table(rides, buckets), table_path)
+        write_table(initial_table(rides, buckets), table_path, mode="errorifexists")

@@ -308,9 +308,7 @@ def ride_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = job_folder(spark, "feed_upsert", table_path(tables_dir, "rides"), table_path(tables_dir, "ride_feed"))
     table = f"{root}/rides"
     feed_upsert.ensure_table(spark, table, read_table(spark, tables_dir, "rides"))
-    return feed_upsert.upsert(
-        spark, table, read_table(spark, tables_dir, "ride_feed"), f"{root}/staging", f"{root}/quarantine"
-    )
+    return feed_upsert.upsert(spark, table, read_table(spark, tables_dir, "ride_feed"), f"{root}/runs")
 
 
 # --- approximate summaries, model and scheduled refresh ------------------------

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from faresight.operators import audit, cleaning, features, validation
 from faresight.schemas import RIDES_COLUMNS, WAREHOUSE_FEATURES
+from faresight.sources.tables import run_id
 
 
 def clean_rides(rides: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def run(
     spark: SparkSession,
     raw: dict[str, DataFrame],
     output_dir: str | None = None,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> WarehouseRun:
     """Run the warehouse job. With ``output_dir`` it writes an untouched
     snapshot of raw rides, then the cleaned tables, each as Parquet, only if
@@ -98,8 +99,8 @@ def run(
     out = output_dir.rstrip("/")
     result.snapshot_path = f"{out}/raw_rides_snapshot"
     raw["rides"].write.mode(mode).parquet(result.snapshot_path)
-    staged = f"{out}/_staging/rides"
-    tables["rides"].write.mode("overwrite").parquet(staged)
+    staged = f"{out}/_staging/{run_id()}/rides"
+    tables["rides"].write.mode("errorifexists").parquet(staged)
     tables = dict(tables, rides=spark.read.parquet(staged))
     result.tables = tables
     result.violations = key_checks(tables)

@@ -1,9 +1,9 @@
 """Tables in the session catalog, for use from SQL.
 
 Registration writes Parquet tables into a namespace; a rename swaps a cleaned
-table in under the original name. The swap is not atomic, so a snapshot of
-the original is taken first and the original is dropped only once the cleaned
-copy is fully written.
+table in under the original name. Nothing is dropped: the original is renamed
+to a timestamped backup only once the cleaned copy is fully written, and
+writes refuse to replace an existing table unless asked to.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from faresight.schemas import TABLE_KEYS
+from faresight.sources.tables import run_id
 
 
 def _qualified(database: str | None, name: str) -> str:
@@ -18,7 +19,7 @@ def _qualified(database: str | None, name: str) -> str:
 
 
 def register_tables(
-    spark: SparkSession, tables: dict[str, DataFrame], database: str, mode: str = "overwrite"
+    spark: SparkSession, tables: dict[str, DataFrame], database: str, mode: str = "errorifexists"
 ) -> list[str]:
     """Create ``database`` if needed and store each table under its name."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
@@ -29,21 +30,23 @@ def register_tables(
     return names
 
 
-def snapshot_table(spark: SparkSession, source: str, backup: str) -> DataFrame:
+def snapshot_table(spark: SparkSession, source: str, backup: str, mode: str = "errorifexists") -> DataFrame:
     """Copy a stored table, every row included, under a new name."""
-    spark.table(source).write.mode("overwrite").format("parquet").saveAsTable(backup)
+    spark.table(source).write.mode(mode).format("parquet").saveAsTable(backup)
     return spark.table(backup)
 
 
-def replace_table(spark: SparkSession, name: str, df: DataFrame, staging_suffix: str = "_staging") -> DataFrame:
-    """Store ``df`` as a staging table, drop the table ``name`` and rename the
-    staging table to ``name``. ``df`` may read ``name`` itself: it is fully
-    written before the original is dropped."""
-    staging = f"{name}{staging_suffix}"
-    df.write.mode("overwrite").format("parquet").saveAsTable(staging)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+def replace_table(spark: SparkSession, name: str, df: DataFrame) -> tuple[DataFrame, str]:
+    """Store ``df`` under a fresh staging name, rename the table ``name`` to a
+    timestamped backup and the staging table to ``name``. ``df`` may read
+    ``name`` itself: it is fully written before any rename. Returns the new
+    table and the backup's name."""
+    suffix = run_id().replace("-", "_")
+    staging, backup = f"{name}_staging_{suffix}", f"{name}_before_{suffix}"
+    df.write.mode("errorifexists").format("parquet").saveAsTable(staging)
+    spark.sql(f"ALTER TABLE {name} RENAME TO {backup}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
-    return spark.table(name)
+    return spark.table(name), backup
 
 
 def scan_table(spark: SparkSession, name: str, limit: int | None = None, order_by: str | None = None) -> DataFrame:

@@ -113,7 +113,7 @@ def load_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return feed.infer_typed_lines(lines, feed.header_names(lines))
 
 
-def export_clean_csv(tables: dict[str, DataFrame], out_dir: str, mode: str = "overwrite") -> dict[str, str]:
+def export_clean_csv(tables: dict[str, DataFrame], out_dir: str, mode: str = "errorifexists") -> dict[str, str]:
     """Write each table as a CSV folder ``<out_dir>/<name>_clean`` with a
     header row, text written exactly as stored."""
     paths = {}

@@ -7,6 +7,7 @@ lazy, so the filters and column selections of each job reach the scan.
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,11 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def run_id() -> str:
+    """A fresh name for one run's output folder: time first, so runs sort."""
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+
+
 def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     """Compute ``df`` once and cut its lineage, so later reuse reads stored
     rows instead of recomputing them, and a lost executor does not force a

@@ -12,12 +12,15 @@ from helpers import rows_of
 def test_refresh_matches_direct_reports(spark, data_root, scratch):
     tables = os.path.join(data_root, "odd")
     out = tempfile.mkdtemp(dir=scratch)
-    listing = {r.table_name: r.row_count for r in dashboard.refresh(spark, tables, out).collect()}
+    rows = dashboard.refresh(spark, tables, out).collect()
+    listing = {r.table_name: r.row_count for r in rows}
+    run = rows[0].run
+    assert os.listdir(out) == [run]
     names = list(dashboard.WAREHOUSE_REPORTS) + list(dashboard.NOTEBOOK_INSIGHTS) + [
         "revenue_by_city", "driver_cancellation_rate", "vehicle_economics", "fare_vs_revenue", "cancellation_reasons",
     ]
     for name in names:
-        stored = spark.read.parquet(os.path.join(out, "reports", name))
+        stored = spark.read.parquet(os.path.join(out, run, "reports", name))
         direct = getattr(jobs, name)(spark, tables)
         assert rows_of(stored) == rows_of(direct), name
         assert listing[f"reports/{name}"] == direct.count()

@@ -53,8 +53,9 @@ def test_catalog_register_snapshot_replace_scan(spark, data_root):
     backup = catalog.snapshot_table(spark, "rides_db.rides", "rides_db.rides_raw")
     assert backup.count() == raw["rides"].count()
     deduped = dedup_first(spark.table("rides_db.rides"))
-    replaced = catalog.replace_table(spark, "rides_db.rides", deduped)
+    replaced, backup = catalog.replace_table(spark, "rides_db.rides", deduped)
     assert replaced.count() == dedup_first(raw["rides"]).count()
+    assert spark.table(backup).count() == raw["rides"].count()
     preview = catalog.scan_table(spark, "rides_db.rides", limit=5)
     assert preview.count() == 5
 
@@ -62,6 +63,9 @@ def test_catalog_register_snapshot_replace_scan(spark, data_root):
 def test_batch_feed_load_is_rerunnable(spark, data_root, scratch):
     lines = spark.read.parquet(os.path.join(data_root, "odd", "ride_feed.parquet"))
     out = tempfile.mkdtemp(dir=scratch)
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    first_half = lines.filter(F.col("file_name").isin(names[: len(names) // 2]))
+    feed_load.load(first_half, os.path.join(out, "landing"), os.path.join(out, "quarantine"))
     for _ in range(2):
         result = feed_load.load(lines, os.path.join(out, "landing"), os.path.join(out, "quarantine"))
     landed = spark.read.parquet(result.landing).drop(feed_load.ARRIVAL)

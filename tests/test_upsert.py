@@ -42,7 +42,7 @@ def test_merge_matches_brute_force_and_is_idempotent(spark, data_root, scratch):
     work = tempfile.mkdtemp(dir=scratch)
     table = os.path.join(work, "rides")
     feed_upsert.ensure_table(spark, table, rides, buckets=8)
-    result = feed_upsert.upsert(spark, table, lines, os.path.join(work, "stage"), os.path.join(work, "q"), buckets=8)
+    result = feed_upsert.upsert(spark, table, lines, os.path.join(work, "runs"), buckets=8)
 
     expected = _expected(rides.toPandas(), feed.load_feed(lines).toPandas())
     got = {r.booking_id: tuple(r) for r in result.collect()}
@@ -52,6 +52,9 @@ def test_merge_matches_brute_force_and_is_idempotent(spark, data_root, scratch):
         assert tuple(_norm(v) for v in row) == tuple(_norm(v) for v in expected[k]), k
 
     first = rows_of(result)
-    again = feed_upsert.upsert(spark, table, lines, os.path.join(work, "stage"), None, buckets=8)
+    again = feed_upsert.upsert(spark, table, lines, os.path.join(work, "runs"), buckets=8)
     assert rows_of(again) == first
-    assert spark.read.parquet(os.path.join(work, "q")).count() == feed.quarantine_feed(lines).count()
+    runs = sorted(os.listdir(os.path.join(work, "runs")))
+    assert len(runs) == 2
+    quarantined = spark.read.parquet(os.path.join(work, "runs", runs[0], "quarantine"))
+    assert quarantined.count() == feed.quarantine_feed(lines).count()
