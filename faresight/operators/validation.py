@@ -130,3 +130,50 @@ def double_cancellation_errors(ride_status: DataFrame) -> DataFrame:
     return ride_status.filter(F.coalesce(both, F.lit(False))).select(
         "source_order", "booking_id", "cancellation_reason"
     )
+
+
+def signup_after_first_ride(rides: DataFrame, customers: DataFrame) -> DataFrame:
+    """``customer_id``, ``customer_signup_date``, ``first_booking``,
+    ``bookings``: customers whose recorded signup is later than their first
+    booking. Rides are reduced to one row per customer before the join, so a
+    customer holding many rides is one row there."""
+    per_customer = (
+        rides.filter(F.col("customer_id").isNotNull() & F.col("booking_timestamp").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.min("booking_timestamp").alias("first_booking"), F.count(F.lit(1)).cast("bigint").alias("bookings"))
+    )
+    signups = customers.select("customer_id", "customer_signup_date")
+    return (
+        per_customer.join(signups, "customer_id")
+        .filter(F.col("first_booking") < F.col("customer_signup_date"))
+        .select("customer_id", "customer_signup_date", "first_booking", "bookings")
+    )
+
+
+def _spelling_key(c: F.Column) -> F.Column:
+    """Text compared without case and with runs of white space collapsed."""
+    return F.lower(F.trim(F.regexp_replace(c, r"\s+", " ")))
+
+
+def text_variants(tables: dict[str, DataFrame], columns: dict[str, list[str]]) -> DataFrame:
+    """``table_name``, ``column_name``, ``spelling_key``, ``raw_value``,
+    ``row_count``: every stored spelling of a label that has more than one
+    spelling once case and white space are ignored. Counting is per distinct
+    raw value first, so only distinct spellings reach the grouping by key."""
+    frames = []
+    for name, cols in columns.items():
+        df = tables[name]
+        refs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in cols])
+        frames.append(
+            df.select(F.explode(refs).alias("_r"))
+            .select(F.lit(name).alias("table_name"), "_r.column_name", "_r.raw_value")
+            .filter(F.col("raw_value").isNotNull())
+            .groupBy("table_name", "column_name", "raw_value")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        )
+    counted = reduce(lambda a, b: a.unionByName(b), frames).withColumn("spelling_key", _spelling_key(F.col("raw_value")))
+    spellings = counted.groupBy("table_name", "column_name", "spelling_key").agg(F.count(F.lit(1)).alias("_spellings"))
+    return (
+        counted.join(spellings.filter(F.col("_spellings") > 1), ["table_name", "column_name", "spelling_key"])
+        .select("table_name", "column_name", "spelling_key", "raw_value", "row_count")
+    )

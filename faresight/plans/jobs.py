@@ -238,6 +238,26 @@ def missing_ride_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Label columns whose spellings a report should agree on.
+LABEL_COLUMNS = {
+    "rides": ["vehicle_type", "pickup_location", "drop_location", "payment_method", "booking_status"],
+    "customers": ["customer_city"],
+    "drivers": ["driver_base_city"],
+}
+
+
+def text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels stored under several spellings that differ only in case or
+    white space, with each spelling's row count."""
+    return validation.text_variants(_raw(spark, tables_dir, *LABEL_COLUMNS), LABEL_COLUMNS)
+
+
+def signup_after_first_ride(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose recorded signup comes after their first booking."""
+    raw = _raw(spark, tables_dir, "rides", "customers")
+    return validation.signup_after_first_ride(raw["rides"], raw["customers"])
+
+
 def cancelled_payment_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.cancelled_payment_errors(read_table(spark, tables_dir, "rides"))
 

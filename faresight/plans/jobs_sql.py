@@ -395,3 +395,26 @@ NOTEBOOK_RULE_VIOLATIONS = _union([
     _rule_counts(_NOTEBOOK_PAID_RULES, "ride_status", "before_repair"),
     _rule_counts(f"({NOTEBOOK_CLEAN_RIDES})", _S, "after_repair"),
 ])
+
+SIGNUP_AFTER_FIRST_RIDE = """
+SELECT c.customer_id, c.customer_signup_date, r.first_booking, r.bookings FROM
+  (SELECT customer_id, min(booking_timestamp) AS first_booking, CAST(count(*) AS BIGINT) AS bookings FROM rides
+   WHERE customer_id IS NOT NULL AND booking_timestamp IS NOT NULL GROUP BY customer_id) r
+JOIN customers c ON r.customer_id = c.customer_id
+WHERE r.first_booking < c.customer_signup_date"""
+
+_LABELS = {
+    "rides": ["vehicle_type", "pickup_location", "drop_location", "payment_method", "booking_status"],
+    "customers": ["customer_city"],
+    "drivers": ["driver_base_city"],
+}
+TEXT_VARIANTS = f"""
+WITH counted AS ({_union([
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS raw_value, CAST(count(*) AS BIGINT) AS row_count "
+    f"FROM {t} WHERE {c} IS NOT NULL GROUP BY {c}"
+    for t, cols in _LABELS.items() for c in cols
+])}),
+keyed AS (SELECT *, lower(trim(regexp_replace(raw_value, '\\s+', ' ', 'g'))) AS spelling_key FROM counted)
+SELECT table_name, column_name, spelling_key, raw_value, row_count FROM keyed
+WHERE (table_name, column_name, spelling_key) IN (
+  SELECT table_name, column_name, spelling_key FROM keyed GROUP BY 1, 2, 3 HAVING count(*) > 1)"""
