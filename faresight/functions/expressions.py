@@ -28,6 +28,7 @@ HALF = Decimal("0.5")
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -151,15 +151,19 @@ def dedup_report(raw: dict[str, DataFrame], deduped: dict[str, DataFrame]) -> Da
     for n, df in _ordered(raw):
         before = duplicate_rows(df).withColumnRenamed("duplicate_rows", "duplicates_before")
         after = duplicate_rows(deduped[n]).withColumnRenamed("duplicate_rows", "duplicates_after")
-        frames.append(before.crossJoin(after).select(F.lit(n).alias("table_name"), "duplicates_before", "duplicates_after"))
+        frames.append(
+            before.crossJoin(after).select(F.lit(n).alias("table_name"), "duplicates_before", "duplicates_after")
+        )
     return _stack(frames)
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
+    """Data columns of a numeric type."""
     return [f.name for f in df.schema.fields if f.name != SOURCE_ORDER and isinstance(f.dataType, _NUMERIC)]
 
 
 def text_columns(df: DataFrame) -> list[str]:
+    """Data columns of a text type."""
     return [f.name for f in df.schema.fields if f.name != SOURCE_ORDER and isinstance(f.dataType, StringType)]
 
 

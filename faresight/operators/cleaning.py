@@ -52,6 +52,7 @@ def dedup_first(df: DataFrame, key: str = "booking_id") -> DataFrame:
 
 
 def drop_source_order(df: DataFrame) -> DataFrame:
+    """The table without its export-position column."""
     return df.drop(SOURCE_ORDER)
 
 

@@ -49,6 +49,8 @@ def _paid_sum() -> F.Column:
 
 
 def business_overview(joined: DataFrame) -> DataFrame:
+    """One row: revenue (0 when none), bookings, cancellation and incomplete
+    rates, and mean delay over all statuses; rates and mean to 6 places."""
     n = F.count(F.lit(1))
     delay = F.col("delay_min")
     return joined.agg(
@@ -61,6 +63,7 @@ def business_overview(joined: DataFrame) -> DataFrame:
 
 
 def revenue_by_status(joined: DataFrame) -> DataFrame:
+    """Amount paid per non-NULL booking status, 0 when none."""
     return (
         joined.filter(F.col("booking_status").isNotNull())
         .groupBy("booking_status")
@@ -104,6 +107,7 @@ def status_mix_by_peak(joined: DataFrame) -> DataFrame:
 
 
 def delay_by_vehicle(joined: DataFrame) -> DataFrame:
+    """Mean delay over all statuses per booked vehicle type (NULL types dropped), to 6 places."""
     delay = F.col("delay_min")
     return (
         joined.filter(F.col("vehicle_type").isNotNull())
@@ -113,6 +117,7 @@ def delay_by_vehicle(joined: DataFrame) -> DataFrame:
 
 
 def top_pickup_locations(joined: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` pickup locations that earned the most, ties by name."""
     per_location = (
         joined.filter(F.col("pickup_location").isNotNull())
         .groupBy("pickup_location")
@@ -122,6 +127,7 @@ def top_pickup_locations(joined: DataFrame, n: int = 10) -> DataFrame:
 
 
 def repeat_customer_share(joined: DataFrame) -> DataFrame:
+    """Share of known customers with more than one booking, in percent to 6 places."""
     counts = (
         joined.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")

@@ -78,7 +78,8 @@ def exact_quantiles(
         ranged.join(wanted_ranges, [group, "rng"], "left_semi")
         .withColumn("upto", F.sum("cnt").over(within.rowsBetween(Window.unboundedPreceding, 0)))
         .join(targets.select(group, "rng", "start", "n", "t.*"), [group, "rng"])
-        .filter((F.col("rank") - F.col("start") < F.col("upto")) & (F.col("rank") - F.col("start") >= F.col("upto") - F.col("cnt")))
+        .withColumn("_offset", F.col("rank") - F.col("start"))
+        .filter((F.col("_offset") < F.col("upto")) & (F.col("_offset") >= F.col("upto") - F.col("cnt")))
     )
     picked = located.groupBy(group, "n", "qi").agg(
         F.max(F.when(F.col("side") == 0, F.col("value"))).alias("lo"),

@@ -32,10 +32,12 @@ def _revenue():
 
 
 def total_revenue(rides: DataFrame) -> DataFrame:
+    """One row: the sum of amounts paid, every status included."""
     return rides.agg(_revenue().alias("total_revenue"))
 
 
 def total_rides(rides: DataFrame) -> DataFrame:
+    """One row: the number of cleaned bookings."""
     return rides.agg(F.count(F.lit(1)).cast("bigint").alias("total_rides"))
 
 
@@ -44,10 +46,12 @@ def _status_rate(rides: DataFrame, status: str, name: str) -> DataFrame:
 
 
 def completion_rate(rides: DataFrame) -> DataFrame:
+    """One row: percentage of bookings whose status is exactly Completed."""
     return _status_rate(rides, COMPLETED, "completion_rate_pct")
 
 
 def cancellation_rate(rides: DataFrame) -> DataFrame:
+    """One row: percentage of bookings whose status is exactly Cancelled."""
     return _status_rate(rides, CANCELLED, "cancellation_rate_pct")
 
 
@@ -63,11 +67,13 @@ def revenue_leakage(rides: DataFrame) -> DataFrame:
 
 
 def avg_ride_value(rides: DataFrame) -> DataFrame:
+    """One row: mean amount paid, cancelled rides counting at zero, to 2 places."""
     paid = F.col("final_paid_amount")
     return rides.agg(mean_half_up(F.sum(paid), F.count(paid), 2, D(14, 2), PAID_SUM).alias("avg_ride_value"))
 
 
 def avg_ride_distance(rides: DataFrame) -> DataFrame:
+    """One row: mean ride distance after imputation, to 2 places."""
     km = F.col("ride_distance_km")
     return rides.agg(mean_half_up(F.sum(km), F.count(km), 2, D(12, 2), D(20, 2)).alias("avg_ride_distance_km"))
 
@@ -89,6 +95,7 @@ def _avg_delay(scale: int, out: DecimalType) -> F.Column:
 
 
 def avg_delay(rides: DataFrame) -> DataFrame:
+    """One row: mean delay of Completed bookings in minutes, to 4 places."""
     return rides.filter(status_is(COMPLETED)).agg(_avg_delay(4, D(14, 4)).alias("avg_delay_mins"))
 
 
@@ -116,20 +123,24 @@ def monthly_revenue_growth(rides: DataFrame) -> DataFrame:
 
 
 def weekday_revenue(rides: DataFrame) -> DataFrame:
+    """Bookings and revenue per weekday name."""
     return rides.groupBy("ride_day").agg(
         F.count(F.lit(1)).cast("bigint").alias("total_rides"), _revenue().alias("revenue")
     )
 
 
 def hourly_rides(rides: DataFrame) -> DataFrame:
+    """Bookings per hour of day; hours without bookings are absent."""
     return rides.groupBy("ride_hour").agg(F.count(F.lit(1)).cast("bigint").alias("ride_count"))
 
 
 def hourly_delay(rides: DataFrame) -> DataFrame:
+    """Mean delay of Completed bookings per hour of day, to 2 places."""
     return rides.filter(status_is(COMPLETED)).groupBy("ride_hour").agg(_avg_delay(2, D(14, 2)).alias("avg_delay"))
 
 
 def monthly_cancellation_rate(rides: DataFrame) -> DataFrame:
+    """Cancellation percentage per calendar month."""
     return rides.groupBy(month_key().alias("mnth")).agg(
         pct_half_up(count_where(status_is(CANCELLED)), F.count(F.lit(1)), 2, D(10, 2)).alias("cancellation_rate")
     )
@@ -155,6 +166,7 @@ def top_customers(rides: DataFrame, n: int = 7) -> DataFrame:
 
 
 def ride_frequency_distribution(rides: DataFrame) -> DataFrame:
+    """Number of customers per bookings-per-customer count."""
     return (
         _customer_counts(rides)
         .groupBy(F.col("n").cast("bigint").alias("ride_count"))
@@ -191,10 +203,12 @@ def customer_monthly_revenue(rides: DataFrame) -> DataFrame:
 
 
 def rides_by_driver(rides: DataFrame) -> DataFrame:
+    """Bookings per driver, all statuses."""
     return rides.groupBy("driver_id").agg(F.count(F.lit(1)).cast("bigint").alias("total_ride"))
 
 
 def top_drivers(rides: DataFrame, n: int = 7) -> DataFrame:
+    """The ``n`` highest-revenue drivers with a rank that has gaps at ties."""
     per_driver = rides.groupBy("driver_id").agg(_revenue().alias("driver_rev"))
     return _top_by_revenue(per_driver, "driver_id", "driver_rev", n, "drvr_rnk").select(
         "driver_id", "driver_rev", "drvr_rnk"
@@ -213,6 +227,7 @@ def driver_cancellation_rate(rides: DataFrame, ride_status: DataFrame) -> DataFr
 
 
 def driver_performance(rides: DataFrame) -> DataFrame:
+    """Completed bookings, revenue (2 places) and mean delay (4 places) per driver."""
     return (
         rides.filter(status_is(COMPLETED))
         .groupBy("driver_id")
@@ -243,6 +258,7 @@ def _per_vehicle(rides: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 
 def vehicle_economics(rides: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Bookings, revenue and mean distance per vehicle type on the rate card."""
     v = _per_vehicle(rides, vehicles)
     return v.select(
         "vehicle_type",
@@ -253,6 +269,7 @@ def vehicle_economics(rides: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 
 def fare_vs_revenue(rides: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Mean quoted fare against mean amount paid per vehicle type on the rate card."""
     v = _per_vehicle(rides, vehicles)
     return v.select(
         "vehicle_type",
@@ -262,6 +279,7 @@ def fare_vs_revenue(rides: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 
 def cancellation_reasons(ride_status: DataFrame) -> DataFrame:
+    """Status rows with either cancellation flag set, counted per reason."""
     either = (F.col("cancelled_by_customer") == 1) | (F.col("cancelled_by_driver") == 1)
     return (
         ride_status.filter(F.coalesce(either, F.lit(False)))
@@ -321,10 +339,12 @@ def driver_revenue_pareto(rides: DataFrame, share: int = 80) -> DataFrame:
 
 
 def exact_pct(part: F.Column, whole: F.Column) -> F.Column:
+    """``100 * part / whole`` as an exact decimal; NULL when ``whole`` is 0."""
     return F.when(whole != 0, part.cast(D(26, 3)) * F.lit(100) / whole.cast(D(22, 3)))
 
 
 def length_category_summary(rides: DataFrame) -> DataFrame:
+    """Bookings, revenue and mean distance per ride length category."""
     km = F.col("ride_distance_km")
     return rides.groupBy("ride_length_category").agg(
         F.count(F.lit(1)).cast("bigint").alias("total_rides"),
@@ -334,6 +354,7 @@ def length_category_summary(rides: DataFrame) -> DataFrame:
 
 
 def peak_hour_revenue(rides: DataFrame) -> DataFrame:
+    """Bookings, revenue and mean amount paid per peak-hour flag."""
     paid = F.col("final_paid_amount")
     return rides.groupBy("peak_hour_flag").agg(
         F.count(F.lit(1)).cast("bigint").alias("total_rides"),
@@ -343,6 +364,7 @@ def peak_hour_revenue(rides: DataFrame) -> DataFrame:
 
 
 def supply_demand_gap(rides: DataFrame) -> DataFrame:
+    """Requests, completions and their difference per hour of day."""
     completed = count_where(status_is(COMPLETED))
     return rides.groupBy("ride_hour").agg(
         F.count(F.lit(1)).cast("bigint").alias("total_requests"),

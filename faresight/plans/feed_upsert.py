@@ -27,6 +27,7 @@ DEFAULT_BUCKETS = 64
 
 
 def key_bucket(buckets: int) -> F.Column:
+    """Hash bucket of the booking id, in ``[0, buckets)``."""
     return F.pmod(F.xxhash64(F.col("booking_id")), F.lit(buckets)).cast("int")
 
 
@@ -97,6 +98,7 @@ def upsert(
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored table: the 16 ride columns and ``last_source``."""
     return spark.read.parquet(table_path).select(*RIDES_COLUMNS, "last_source")
 
 

@@ -45,18 +45,22 @@ def clean_ride_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def warehouse_clean_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with a missing home city labelled Unknown."""
     return cleaning.warehouse_clean_customers(read_table(spark, tables_dir, "customers"))
 
 
 def notebook_clean_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with signup reduced to its date and a missing city labelled Unknown."""
     return cleaning.notebook_clean_customers(read_table(spark, tables_dir, "customers"))
 
 
 def notebook_clean_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notebook-rule cleaning of raw rides, one row per booking."""
     return notebook.clean_rides(read_table(spark, tables_dir, "rides"))
 
 
 def notebook_joined_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notebook-cleaned rides beside their status details, with delay on every row."""
     return _joined(spark, tables_dir)
 
 
@@ -99,25 +103,30 @@ supply_demand_gap = _on_rides(reports.supply_demand_gap)
 
 
 def revenue_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per customer home city for bookings whose customer is known."""
     customers = cleaning.warehouse_clean_customers(read_table(spark, tables_dir, "customers"))
     return reports.revenue_by_city(_warehouse_rides(spark, tables_dir), customers)
 
 
 def driver_cancellation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per driver, the percentage of bookings with a status row that the driver cancelled."""
     return reports.driver_cancellation_rate(
         _warehouse_rides(spark, tables_dir), clean_ride_status(spark, tables_dir)
     )
 
 
 def vehicle_economics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings, revenue and mean distance per vehicle type on the rate card."""
     return reports.vehicle_economics(_warehouse_rides(spark, tables_dir), read_table(spark, tables_dir, "vehicles"))
 
 
 def fare_vs_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean quoted fare against mean amount paid per vehicle type on the rate card."""
     return reports.fare_vs_revenue(_warehouse_rides(spark, tables_dir), read_table(spark, tables_dir, "vehicles"))
 
 
 def cancellation_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of cancellations per stated reason."""
     return reports.cancellation_reasons(clean_ride_status(spark, tables_dir))
 
 
@@ -158,55 +167,68 @@ def joined_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows in each of the five raw tables."""
     return audit.row_counts(_raw(spark, tables_dir))
 
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row and data-column count of each raw table."""
     return audit.table_shape(_raw(spark, tables_dir))
 
 
 def column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schema listing of each raw table."""
     return audit.column_types(_raw(spark, tables_dir))
 
 
 def column_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL count of every data column of every raw table, zeros kept."""
     return audit.column_null_counts(_raw(spark, tables_dir))
 
 
 def nonzero_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns with missing values and their counts, per raw table."""
     return audit.nonzero_null_counts(_raw(spark, tables_dir))
 
 
 def duplicate_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surplus identical rows in each raw table."""
     return audit.duplicate_row_count(_raw(spark, tables_dir))
 
 
 def duplicate_key_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key values occurring more than once in each raw table."""
     return audit.duplicate_key_count(_raw(spark, tables_dir))
 
 
 def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary statistics of each numeric column of raw rides."""
     return audit.describe_numeric(read_table(spark, tables_dir, "rides"))
 
 
 def describe_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, distinct values, most frequent value and its frequency per text column of raw customers."""
     return audit.describe_text(read_table(spark, tables_dir, "customers"))
 
 
 def table_audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One long report per raw table: shape, types, NULL columns, copies and statistics."""
     return audit.table_audit_report(_raw(spark, tables_dir))
 
 
 def dedup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surplus identical rows of rides and ride_status before and after first-in-file deduplication."""
     raw = _raw(spark, tables_dir, "rides", "ride_status")
     return audit.dedup_report(raw, {n: cleaning.dedup_first(df) for n, df in raw.items()})
 
 
 def distinct_booking_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct booking ids in rides and in ride_status."""
     return audit.distinct_key_counts(_raw(spark, tables_dir, "rides", "ride_status"))
 
 
 def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first five raw rides in export order."""
     return audit.preview(read_table(spark, tables_dir, "rides"))
 
 
@@ -214,10 +236,12 @@ def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def primary_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key values of the raw tables that are NULL or repeated."""
     return validation.primary_key_violations(_raw(spark, tables_dir))
 
 
 def foreign_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer, driver and vehicle references of cleaned rides missing from their tables."""
     raw = _raw(spark, tables_dir, "customers", "drivers", "vehicles")
     return validation.foreign_key_violations(
         _warehouse_rides(spark, tables_dir), raw["customers"], raw["drivers"], raw["vehicles"]
@@ -232,6 +256,7 @@ def warehouse_key_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missing_ride_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys used by notebook-cleaned rides that ride_status, customers or drivers lack."""
     raw = _raw(spark, tables_dir)
     return validation.missing_ride_keys(
         notebook.clean_rides(raw["rides"]), raw["ride_status"], raw["customers"], raw["drivers"]
@@ -259,14 +284,17 @@ def signup_after_first_ride(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cancelled_payment_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw cancelled rides with a payment other than zero, a missing one included."""
     return validation.cancelled_payment_errors(read_table(spark, tables_dir, "rides"))
 
 
 def incomplete_payment_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw incomplete rides that paid at least the quoted fare."""
     return validation.incomplete_payment_errors(read_table(spark, tables_dir, "rides"))
 
 
 def double_cancellation_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw status rows where both the customer and the driver cancelled."""
     return validation.double_cancellation_errors(read_table(spark, tables_dir, "ride_status"))
 
 
@@ -335,14 +363,17 @@ def ride_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct booking customers per month."""
     return sketches.monthly_active_customers(read_table(spark, tables_dir, "rides"))
 
 
 def approx_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distance quartiles and 95th percentile per vehicle type."""
     return sketches.distance_quantiles(_warehouse_rides(spark, tables_dir))
 
 
 def approx_top_pickup_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickup locations holding at least one percent of bookings, with their counts."""
     return sketches.frequent_pickup_zones(_warehouse_rides(spark, tables_dir))
 
 

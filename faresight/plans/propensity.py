@@ -102,6 +102,7 @@ class PropensityRun:
 def train_and_score(
     rides: DataFrame, customers: DataFrame, drivers: DataFrame, train_share: float = 0.8
 ) -> PropensityRun:
+    """Train on the earliest bookings and score every booking; returns scores, model, cutoff and held-out AUC."""
     feats = materialize(booking_features(rides, customers, drivers), "propensity_features")
     cutoff = feats.agg(F.percentile_approx("booking_timestamp", train_share, 10_000).alias("c")).first()["c"]
     feats = feats.withColumn("is_train", F.col("booking_timestamp") < F.lit(cutoff))

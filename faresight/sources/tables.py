@@ -16,16 +16,19 @@ from faresight.schemas import RAW_TABLES
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of a table inside a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One stored table."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
 def read_tables(
     spark: SparkSession, tables_dir: str, names: tuple[str, ...] = RAW_TABLES
 ) -> dict[str, DataFrame]:
+    """Several stored tables by name."""
     return {name: read_table(spark, tables_dir, name) for name in names}
 
 

@@ -47,8 +47,10 @@ def run(spark: SparkSession, feed_path: str, root: str, max_files_per_trigger: i
 
 
 def landed(spark: SparkSession, layout: FeedStreamLayout) -> DataFrame:
+    """Every typed row the stream has committed to the landing table."""
     return spark.read.parquet(layout.landing)
 
 
 def quarantined(spark: SparkSession, layout: FeedStreamLayout) -> DataFrame:
+    """Every rejected line the stream has committed to the quarantine."""
     return spark.read.parquet(layout.quarantine)

@@ -54,6 +54,7 @@ class RideStreamLayout:
 
 
 def hourly_counts(rides: DataFrame) -> DataFrame:
+    """Requests and Completed bookings per clock hour of booking time."""
     ts = F.col("booking_timestamp")
     return (
         rides.filter(ts.isNotNull())
@@ -63,6 +64,7 @@ def hourly_counts(rides: DataFrame) -> DataFrame:
 
 
 def daily_completed(rides: DataFrame) -> DataFrame:
+    """Completed bookings and their revenue per booking date."""
     ts = F.col("booking_timestamp")
     return (
         rides.filter(ts.isNotNull() & status_is(COMPLETED))
@@ -119,6 +121,7 @@ def first_seen_rides(spark: SparkSession, layout: RideStreamLayout) -> DataFrame
 
 
 def hourly_demand(spark: SparkSession, layout: RideStreamLayout) -> DataFrame:
+    """Requests and completions per clock hour over all first-seen rides so far."""
     df = sinks.read_batches(spark, layout.hourly)
     return df.groupBy("hour_start").agg(
         F.sum("requests").cast("bigint").alias("requests"), F.sum("completed").cast("bigint").alias("completed")
@@ -126,6 +129,7 @@ def hourly_demand(spark: SparkSession, layout: RideStreamLayout) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, layout: RideStreamLayout) -> DataFrame:
+    """Completed rides and revenue per booking date over all first-seen rides so far."""
     df = sinks.read_batches(spark, layout.daily)
     return df.groupBy("ride_date").agg(
         F.sum("completed_rides").cast("bigint").alias("completed_rides"),

@@ -33,6 +33,7 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 
 def batch_folder(root: str, batch_id: int) -> str:
+    """Folder of one micro-batch's output."""
     return f"{root.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
