@@ -1,9 +1,13 @@
 """Merging the export feed into the stored, deduplicated rides table.
 
-The stored table is Parquet partitioned by a hash bucket of ``booking_id``.
-A booking always lives in the same bucket, so a merge rewrites only the
-buckets that the feed touches, never the whole table, and a booking can never
-be left behind in a bucket that was not rewritten.
+The stored table is Parquet partitioned by each booking's home month (the
+month of its booking time when it was first stored) and a hash bucket of
+``booking_id``. A booking never changes partition: a later version is written
+to the stored row's home even if its time moved. A merge therefore rewrites
+only the (month, bucket) partitions that receive feed rows, which for a daily
+feed are the recent months, never the whole table; and every rewritten
+partition holds at least the rows it receives, so no stale partition is left
+behind.
 
 Per booking, the last-arriving feed row (arrival date in the file name, then
 file name, then line) replaces the stored row or is inserted. Applying the
@@ -23,7 +27,11 @@ from faresight.sources import feed
 from faresight.sources.tables import is_directory, run_id
 
 BUCKET = "key_bucket"
-DEFAULT_BUCKETS = 64
+HOME = "home_month"
+PARTITIONS = [HOME, BUCKET]
+# Buckets per month; size them so one (month, bucket) partition is about a
+# file's worth of data (a few hundred MB).
+DEFAULT_BUCKETS = 16
 
 
 def key_bucket(buckets: int) -> F.Column:
@@ -31,12 +39,18 @@ def key_bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col("booking_id")), F.lit(buckets)).cast("int")
 
 
+def own_month() -> F.Column:
+    """Month of the booking time, ``none`` when it is missing."""
+    return F.coalesce(F.date_format("booking_timestamp", "yyyy-MM"), F.lit("none"))
+
+
 def initial_table(rides: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Raw rides reduced to one row per booking, newest timestamp first."""
     return (
         dedup_latest(rides)
         .select(*RIDES_COLUMNS)
         .withColumn("last_source", F.lit("table"))
+        .withColumn(HOME, own_month())
         .withColumn(BUCKET, key_bucket(buckets))
     )
 
@@ -57,21 +71,31 @@ def latest_feed_rows(feed_rows: DataFrame) -> DataFrame:
     )
 
 
-def merged_buckets(stored: DataFrame, latest: DataFrame, buckets: int) -> DataFrame:
-    """New contents of every bucket the feed touches."""
-    incoming = latest.withColumn(BUCKET, key_bucket(buckets))
-    touched = incoming.select(BUCKET).distinct()
-    kept = stored.join(touched, BUCKET, "left_semi").join(incoming.select("booking_id"), "booking_id", "left_anti")
-    return kept.unionByName(incoming)
+def merged_partitions(stored: DataFrame, latest: DataFrame, buckets: int) -> DataFrame:
+    """New contents of every (home month, bucket) partition the feed touches.
+
+    Feed rows of stored bookings go to the stored row's home; new bookings go
+    to their own month. Only the key and partition columns of the stored table
+    are read to find the homes."""
+    keys = latest.select("booking_id")
+    homes = stored.select("booking_id", HOME, BUCKET).join(keys, "booking_id", "left_semi")
+    incoming = (
+        latest.join(homes, "booking_id", "left")
+        .withColumn(HOME, F.coalesce(F.col(HOME), own_month()))
+        .withColumn(BUCKET, F.coalesce(F.col(BUCKET), key_bucket(buckets)))
+    )
+    touched = incoming.select(*PARTITIONS).distinct()
+    kept = stored.join(touched, PARTITIONS, "left_semi").join(keys, "booking_id", "left_anti")
+    return kept.unionByName(incoming.select(*stored.columns))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write bucket partitions, each bucket's rows clustered in one task so a
-    bucket gets one file per write rather than one per task."""
+    """Write (home month, bucket) partitions, each partition's rows clustered
+    in one task so it gets one file per write rather than one per task."""
     (
-        df.repartition(BUCKET).write.mode(mode)
+        df.repartition(*PARTITIONS).write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
+        .partitionBy(*PARTITIONS)
         .parquet(path)
     )
 
@@ -84,7 +108,7 @@ def upsert(
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Merge typed feed rows into the stored table at ``table_path``. This
-    run's staged buckets and rejected lines go to a new run folder under
+    run's staged partitions and rejected lines go to a new run folder under
     ``work_dir``. Returns the stored table as read back."""
     run = f"{work_dir.rstrip('/')}/{run_id()}"
     parsed = feed.parse_lines(feed_lines)
@@ -92,7 +116,7 @@ def upsert(
     latest = latest_feed_rows(feed.accepted(parsed))
     stored = spark.read.parquet(table_path)
     staging = f"{run}/staging"
-    write_table(merged_buckets(stored, latest, buckets), staging, mode="errorifexists")
+    write_table(merged_partitions(stored, latest, buckets), staging, mode="errorifexists")
     write_table(spark.read.parquet(staging), table_path)
     return read_table(spark, table_path)
 

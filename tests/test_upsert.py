@@ -58,3 +58,43 @@ def test_merge_matches_brute_force_and_is_idempotent(spark, data_root, scratch):
     assert len(runs) == 2
     quarantined = spark.read.parquet(os.path.join(work, "runs", runs[0], "quarantine"))
     assert quarantined.count() == feed.quarantine_feed(lines).count()
+
+
+def test_moved_booking_stays_home_and_untouched_partitions_keep_their_files(spark, scratch):
+    import datetime as dt
+    import glob
+
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    from faresight.schemas import RIDES_SCHEMA
+
+    work = tempfile.mkdtemp(dir=scratch)
+    table = os.path.join(work, "rides")
+    # Rides and feed lines made up for the test.
+    def ride(b, ts, order):
+        return (b, ts, "C1", "D1", "Mini", "A", "B", None, "Cash", 0, None, 10, 10, None, "Completed", None, order)
+
+    schema = StructType(RIDES_SCHEMA.fields + [StructField("source_order", LongType())])
+    rides = spark.createDataFrame(
+        [ride("B1", dt.datetime(2024, 1, 5, 10), 1), ride("B2", dt.datetime(2024, 3, 5, 10), 2)], schema
+    )
+    feed_upsert.ensure_table(spark, table, rides, buckets=2)
+    march = sorted(glob.glob(os.path.join(table, "home_month=2024-03", "*", "*.parquet")))
+    before = {f: os.path.getmtime(f) for f in march}
+    header = "Booking_ID,Booking_Timestamp,Customer_ID,Driver_ID,Vehicle_Type,Pickup_Location,Drop_Location,Ride_Distance_KM,Payment_Method,Peak_Hour_Flag,Surge_Multiplier,Estimated_Ride_Min,Actual_Ride_Min,Estimated_Fare,Booking_Status,Final_Paid_Amount"
+    lines = spark.createDataFrame(
+        [
+            ("ride_export_2024-02-10_s00.csv", 1, header),
+            ("ride_export_2024-02-10_s00.csv", 2, "B1,2024-02-09 08:00:00,C1,D1,Mini,A,B,,Cash,0,,10,10,,Cancelled,0"),
+            ("ride_export_2024-02-10_s00.csv", 3, "B3,2024-02-09 09:00:00,C2,D1,Mini,A,B,,Cash,0,,10,10,,Completed,5"),
+        ],
+        "file_name string, line_no int, line string",
+    )
+    result = {r.booking_id: r for r in feed_upsert.upsert(spark, table, lines, os.path.join(work, "runs"), buckets=2).collect()}
+    assert set(result) == {"B1", "B2", "B3"}
+    assert result["B1"].booking_status == "Cancelled" and result["B1"].last_source == "feed"
+    assert result["B1"].booking_timestamp == dt.datetime(2024, 2, 9, 8)
+    assert result["B2"].last_source == "table"
+    homes = {r.booking_id: r.home_month for r in spark.read.parquet(table).collect()}
+    assert homes == {"B1": "2024-01", "B2": "2024-03", "B3": "2024-02"}
+    assert {f: os.path.getmtime(f) for f in march} == before
