@@ -30,12 +30,3 @@ def duck_over(tables_dir, names=("rides", "ride_status", "customers", "drivers",
     for t in names:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
     return con
-
-
-def duck_over_frames(frames):
-    """DuckDB views over small pandas frames."""
-    con = duckdb.connect()
-    for name, pdf in frames.items():
-        con.register(f"_{name}_df", pdf)
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM _{name}_df")
-    return con
