@@ -15,7 +15,7 @@ from faresight.operators import audit, cleaning, insights, reports, sketches, va
 from faresight.plans import dashboard, feed_upsert, notebook, propensity, warehouse
 from faresight.schemas import RAW_TABLES
 from faresight.sources import feed
-from faresight.sources.tables import job_folder, read_table, read_tables, table_path
+from faresight.sources.tables import job_folder, read_table, read_tables, stored_once, table_path
 from faresight.streaming import feed_stream, rides_stream
 
 
@@ -24,11 +24,23 @@ def _raw(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, DataFra
 
 
 def _warehouse_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return warehouse.clean_rides(read_table(spark, tables_dir, "rides"))
+    """Warehouse-cleaned rides, cleaned once per version of the raw rides and
+    stored, as the warehouse publishes them for all its reports."""
+    rides = table_path(tables_dir, "rides")
+    return stored_once(
+        spark, "warehouse_rides", [rides], lambda: warehouse.clean_rides(read_table(spark, tables_dir, "rides"))
+    )
 
 
 def _joined(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return notebook.joined_rides(read_table(spark, tables_dir, "rides"), read_table(spark, tables_dir, "ride_status"))
+    """The notebook's joined frame, built once per version of its inputs."""
+    inputs = [table_path(tables_dir, "rides"), table_path(tables_dir, "ride_status")]
+    return stored_once(
+        spark,
+        "notebook_joined_rides",
+        inputs,
+        lambda: notebook.joined_rides(read_table(spark, tables_dir, "rides"), read_table(spark, tables_dir, "ride_status")),
+    )
 
 
 # --- cleaned tables -------------------------------------------------------

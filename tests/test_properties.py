@@ -42,12 +42,13 @@ def test_status_mix_adds_up_per_flag(spark, tables_dir):
 
 
 def test_results_do_not_depend_on_partitions_or_time_zone(spark, tables_dir):
-    before = sorted(jobs.monthly_revenue_growth(spark, tables_dir).collect(), key=str)
+    raw = spark.read.parquet(os.path.join(tables_dir, "rides.parquet"))
+    before = sorted(reports.monthly_revenue_growth(warehouse.clean_rides(raw)).collect(), key=str)
     old = (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.session.timeZone"))
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "3")
         spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
-        after = sorted(jobs.monthly_revenue_growth(spark, tables_dir).collect(), key=str)
+        after = sorted(reports.monthly_revenue_growth(warehouse.clean_rides(raw)).collect(), key=str)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old[0])
         spark.conf.set("spark.sql.session.timeZone", old[1])
@@ -57,10 +58,27 @@ def test_results_do_not_depend_on_partitions_or_time_zone(spark, tables_dir):
 UNPARTITIONED_WINDOW = re.compile(r"\bWindow \[.*\], \[\], \[")
 
 
+def _built_from_raw(spark, tables_dir, name):
+    from faresight.operators import cleaning
+    from faresight.sources.tables import read_tables
+
+    raw = read_tables(spark, tables_dir)
+    clean = warehouse.clean_rides(raw["rides"])
+    status = cleaning.clean_ride_status(raw["ride_status"])
+    return {
+        "warehouse_clean_rides": lambda: clean,
+        "notebook_joined_rides": lambda: notebook.joined_rides(raw["rides"], raw["ride_status"]),
+        "customer_monthly_revenue": lambda: reports.customer_monthly_revenue(clean),
+        "revenue_by_city": lambda: reports.revenue_by_city(clean, cleaning.warehouse_clean_customers(raw["customers"])),
+        "driver_cancellation_rate": lambda: reports.driver_cancellation_rate(clean, status),
+        "dedup_report": lambda: jobs.dedup_report(spark, tables_dir),
+    }[name]()
+
+
 @pytest.mark.parametrize("name", ["warehouse_clean_rides", "notebook_joined_rides", "customer_monthly_revenue",
                                   "revenue_by_city", "driver_cancellation_rate", "dedup_report"])
 def test_plans_have_no_python_and_no_single_task_window(spark, tables_dir, name):
-    df = getattr(jobs, name)(spark, tables_dir)
+    df = _built_from_raw(spark, tables_dir, name)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
     assert not UNPARTITIONED_WINDOW.search(plan)

@@ -30,3 +30,25 @@ def test_command_line_lists_every_job():
     names = job_names()
     assert "monthly_revenue_growth" in names and "dashboard_refresh" in names
     assert len(names) >= 79
+
+
+def test_stored_once_builds_once_per_input_version(spark, scratch):
+    import tempfile
+
+    folder = tempfile.mkdtemp(dir=scratch)
+    path = os.path.join(folder, "t.parquet")
+    spark.range(10).write.parquet(path)
+    builds = []
+
+    def build():
+        builds.append(1)
+        return spark.read.parquet(path).selectExpr("id * 2 AS x")
+
+    first = tables.stored_once(spark, "doubled", [path], build)
+    second = tables.stored_once(spark, "doubled", [path], build)
+    assert len(builds) == 1
+    assert sorted(r.x for r in second.collect()) == sorted(r.x for r in first.collect()) == list(range(0, 20, 2))
+    spark.range(10, 12).write.mode("append").parquet(path)
+    third = tables.stored_once(spark, "doubled", [path], build)
+    assert len(builds) == 2
+    assert third.count() == 12
