@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from faresight.operators import audit, cleaning, insights, reports, sketches, validation
 from faresight.plans import dashboard, feed_upsert, notebook, propensity, warehouse
-from faresight.schemas import RAW_TABLES
+from faresight.schemas import NOTEBOOK_FEATURES, RAW_TABLES, RIDES_COLUMNS
 from faresight.sources import feed
 from faresight.sources.tables import job_folder, read_table, read_tables, stored_once, table_path
 from faresight.streaming import feed_stream, rides_stream
@@ -67,8 +67,9 @@ def notebook_clean_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def notebook_clean_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Notebook-rule cleaning of raw rides, one row per booking."""
-    return notebook.clean_rides(read_table(spark, tables_dir, "rides"))
+    """Notebook-rule cleaning of raw rides, one row per booking, read from the
+    stored joined frame, which holds each cleaned ride once."""
+    return _joined(spark, tables_dir).select(*RIDES_COLUMNS, *NOTEBOOK_FEATURES)
 
 
 def notebook_joined_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,14 +265,15 @@ def warehouse_key_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Primary-key violations of the five warehouse-cleaned tables and broken
     customer, driver and vehicle references of cleaned rides: the check that
     must come back empty before the warehouse publishes."""
-    return warehouse.key_checks(warehouse.clean_tables(_raw(spark, tables_dir)))
+    tables = warehouse.clean_tables(_raw(spark, tables_dir))
+    return warehouse.key_checks(dict(tables, rides=_warehouse_rides(spark, tables_dir)))
 
 
 def missing_ride_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys used by notebook-cleaned rides that ride_status, customers or drivers lack."""
-    raw = _raw(spark, tables_dir)
+    raw = _raw(spark, tables_dir, "ride_status", "customers", "drivers")
     return validation.missing_ride_keys(
-        notebook.clean_rides(raw["rides"]), raw["ride_status"], raw["customers"], raw["drivers"]
+        notebook_clean_rides(spark, tables_dir), raw["ride_status"], raw["customers"], raw["drivers"]
     )
 
 
