@@ -51,6 +51,15 @@ def dedup_first(df: DataFrame, key: str = "booking_id") -> DataFrame:
     return _keep_first(df, key, _tie_breakers(df, [key]))
 
 
+def with_collation(df: DataFrame, columns: list[str], collation: str = "UNICODE_CI_AI") -> DataFrame:
+    """The given text columns under ``collation``; every later comparison,
+    status test and grouping on them follows it. ``UNICODE_CI_AI`` ignores
+    case and accents, so ``completed`` is a Completed ride and ``Bruckenau``
+    the same city as ``Brückenau``."""
+    present = [c for c in columns if c in df.columns]
+    return df.withColumns({c: F.collate(F.col(c), collation) for c in present})
+
+
 def drop_source_order(df: DataFrame) -> DataFrame:
     """The table without its export-position column."""
     return df.drop(SOURCE_ORDER)

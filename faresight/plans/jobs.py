@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from faresight.operators import audit, cleaning, insights, reports, sketches, validation
 from faresight.plans import dashboard, feed_upsert, notebook, propensity, warehouse
-from faresight.schemas import NOTEBOOK_FEATURES, RAW_TABLES, RIDES_COLUMNS
+from faresight.schemas import LABEL_COLUMNS, NOTEBOOK_FEATURES, RAW_TABLES, RIDES_COLUMNS
 from faresight.sources import feed
 from faresight.sources.tables import job_folder, read_table, read_tables, stored_once, table_path
 from faresight.streaming import feed_stream, rides_stream
@@ -277,14 +277,6 @@ def missing_ride_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Label columns whose spellings a report should agree on.
-LABEL_COLUMNS = {
-    "rides": ["vehicle_type", "pickup_location", "drop_location", "payment_method", "booking_status"],
-    "customers": ["customer_city"],
-    "drivers": ["driver_base_city"],
-}
-
-
 def text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labels stored under several spellings that differ only in case or
     white space, with each spelling's row count."""

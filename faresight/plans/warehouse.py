@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresight.operators import audit, cleaning, features, validation
-from faresight.schemas import RIDES_COLUMNS, WAREHOUSE_FEATURES
+from faresight.schemas import LABEL_COLUMNS, RIDES_COLUMNS, WAREHOUSE_FEATURES
 from faresight.sources.tables import run_id
 
 
@@ -38,11 +38,29 @@ def clean_rides(rides: DataFrame) -> DataFrame:
     )
 
 
-def clean_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All five tables after warehouse cleaning."""
+def clean_tables(
+    raw: dict[str, DataFrame], dedup_status: bool = True, collation: str | None = None
+) -> dict[str, DataFrame]:
+    """All five tables after warehouse cleaning.
+
+    ``collation`` (for example ``UNICODE_CI_AI``) makes label columns compare
+    without regard to case or accents, as a database with such a default
+    collation would. ``dedup_status=False`` keeps repeated status rows, which
+    then fail the primary-key check, as they would when a key is added to a
+    table that still holds them."""
+    if collation:
+        raw = {n: cleaning.with_collation(df, LABEL_COLUMNS.get(n, []), collation) for n, df in raw.items()}
+    status = (
+        cleaning.clean_ride_status(raw["ride_status"])
+        if dedup_status
+        else raw["ride_status"]
+        .transform(cleaning.fill_not_applicable)
+        .transform(cleaning.resolve_double_cancellation)
+        .transform(cleaning.drop_source_order)
+    )
     return {
         "rides": clean_rides(raw["rides"]),
-        "ride_status": cleaning.clean_ride_status(raw["ride_status"]),
+        "ride_status": status,
         "customers": cleaning.warehouse_clean_customers(raw["customers"]),
         "drivers": cleaning.drop_source_order(raw["drivers"]),
         "vehicles": cleaning.drop_source_order(raw["vehicles"]),
@@ -81,12 +99,14 @@ def run(
     raw: dict[str, DataFrame],
     output_dir: str | None = None,
     mode: str = "errorifexists",
+    dedup_status: bool = True,
+    collation: str | None = None,
 ) -> WarehouseRun:
     """Run the warehouse job. With ``output_dir`` it writes an untouched
     snapshot of raw rides, then the cleaned tables, each as Parquet, only if
     no key check fails. The cleaned rides are written once and read back, so
     the checks and the publication share one computation."""
-    tables = clean_tables(raw)
+    tables = clean_tables(raw, dedup_status=dedup_status, collation=collation)
     result = WarehouseRun(
         tables=tables,
         duplicate_keys_before=audit.duplicate_key_count(raw),

@@ -148,3 +148,12 @@ SOURCE_ORDER_TYPE = LongType()
 def data_columns(columns: list[str]) -> list[str]:
     """Columns that carry data, i.e. all but the export bookkeeping column."""
     return [c for c in columns if c != SOURCE_ORDER]
+
+
+# Text columns holding labels (as opposed to ids and free-text reasons), per
+# table; these are the columns a collation applies to.
+LABEL_COLUMNS = {
+    "rides": ["vehicle_type", "pickup_location", "drop_location", "payment_method", "booking_status"],
+    "customers": ["customer_city"],
+    "drivers": ["driver_base_city"],
+}
