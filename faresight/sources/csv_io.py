@@ -49,17 +49,21 @@ def with_source_order(lines: DataFrame) -> DataFrame:
     ).drop("_file_idx")
 
 
-def load_rides_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def load_rides_csv(
+    spark: SparkSession, path: str, blank_text_as_null: bool = True
+) -> tuple[DataFrame, DataFrame]:
     """Typed load of rides CSV files: ``(rides, rejected)``. Rides carry
-    ``source_order`` in file order; rejected lines carry their reason."""
-    parsed = feed.parse_lines(with_source_order(read_lines(spark, path)))
+    ``source_order`` in file order; rejected lines carry their reason. With
+    ``blank_text_as_null=False`` blank text stays an empty string."""
+    parsed = feed.parse_lines(with_source_order(read_lines(spark, path)), blank_text_as_null=blank_text_as_null)
     rides = parsed.filter(F.col("reason").isNull()).select(*RIDES_COLUMNS, SOURCE_ORDER)
     return rides, feed.rejected(parsed)
 
 
-def load_table_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+def load_table_csv(spark: SparkSession, path: str, schema, blank_text_as_null: bool = True) -> DataFrame:
     """Typed load of a dimension or status CSV with a header row. Blank,
-    ``\\N`` and ``NULL`` fields are NULL; doubled quotes are one quote."""
+    ``\\N`` and ``NULL`` fields are NULL (blank text stays an empty string
+    with ``blank_text_as_null=False``); doubled quotes are one quote."""
     raw = spark.read.csv(
         path,
         header=True,
@@ -79,6 +83,9 @@ def load_table_csv(spark: SparkSession, path: str, schema) -> DataFrame:
             typed = F.to_date(c, "yyyy-MM-dd")
         elif f.dataType.simpleString() == "string":
             typed = c
+            if not blank_text_as_null:
+                out.append(F.when(c.isNull() | (F.trim(c) == F.lit("")), F.lit("")).when(~blank, c).alias(f.name))
+                continue
         else:
             typed = F.trim(c).cast(f.dataType)
         out.append(F.when(~blank, typed).cast(f.dataType).alias(f.name))

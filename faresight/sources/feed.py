@@ -61,11 +61,13 @@ def _number(f: Column, dtype) -> Column:
     return s.try_cast(dtype)
 
 
-def typed_fields(fields: Column) -> tuple[dict[str, Column], dict[str, Column]]:
+def typed_fields(fields: Column, blank_text_as_null: bool = True) -> tuple[dict[str, Column], dict[str, Column]]:
     """Typed value and validity flags of each rides field of a field array.
 
-    Returns ``(values, checks)``; ``checks`` holds boolean columns
-    ``bad_number``, ``bad_timestamp`` and ``too_long``."""
+    With ``blank_text_as_null=False`` a blank text field stays an empty
+    string (``\\N`` and ``NULL`` are still missing), as a database load of the
+    file would keep it. Returns ``(values, checks)``; ``checks`` holds boolean
+    columns ``bad_number``, ``bad_timestamp`` and ``too_long``."""
     values: dict[str, Column] = {}
     bad_number: list[Column] = []
     bad_ts: list[Column] = []
@@ -74,7 +76,10 @@ def typed_fields(fields: Column) -> tuple[dict[str, Column], dict[str, Column]]:
         f = F.get(fields, i)
         missing = _is_null_token(f)
         if isinstance(field.dataType, StringType):
-            values[field.name] = F.when(~missing, f)
+            if blank_text_as_null:
+                values[field.name] = F.when(~missing, f)
+            else:
+                values[field.name] = F.when(F.trim(f) == F.lit(""), F.lit("")).when(~missing, f)
             too_long.append(~missing & (F.length(f) > F.lit(RIDES_TEXT_LIMITS[field.name])))
         elif isinstance(field.dataType, TimestampNTZType):
             ts = F.when(f.rlike(TIMESTAMP_PATTERN), f.try_cast(TimestampNTZType()))
@@ -98,7 +103,7 @@ def typed_fields(fields: Column) -> tuple[dict[str, Column], dict[str, Column]]:
     }
 
 
-def parse_lines(lines: DataFrame, header_line: int = 1) -> DataFrame:
+def parse_lines(lines: DataFrame, header_line: int = 1, blank_text_as_null: bool = True) -> DataFrame:
     """Parse a table of (``file_name``, ``line_no``, ``line``) into candidate
     rows: the typed rides columns plus ``reason`` (NULL when accepted).
     Header and empty lines are dropped."""
@@ -106,7 +111,7 @@ def parse_lines(lines: DataFrame, header_line: int = 1) -> DataFrame:
     parsed = lines.filter((F.col("line_no") != header_line) & (body != F.lit(""))).withColumn(
         "_fields", split_fields(body)
     )
-    values, checks = typed_fields(F.col("_fields"))
+    values, checks = typed_fields(F.col("_fields"), blank_text_as_null)
     reason = (
         F.when(F.size("_fields") != len(RIDES_COLUMNS), F.lit("field_count"))
         .when(checks["bad_number"], F.lit("bad_number"))

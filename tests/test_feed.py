@@ -28,8 +28,6 @@ def _number(text, dtype):
         return (v, False) if -(2**31) <= v < 2**31 else (None, True)
     scale = dtype.scale
     v = d.quantize(Decimal(1).scaleb(-scale), rounding=ROUND_HALF_UP)
-    if len(v.as_tuple().digits) - (0 if v.as_tuple().exponent >= 0 else 0) > dtype.precision and abs(v) >= Decimal(10) ** (dtype.precision - scale):
-        return None, True
     if abs(v) >= Decimal(10) ** (dtype.precision - scale):
         return None, True
     return v, False
@@ -112,3 +110,14 @@ def test_arrival_date(spark, name):
 
     got = spark.range(1).select(feed.arrival_date(F.lit(name)).alias("d")).first().d
     assert got == dt.date(2023, 1, 11)
+
+
+def test_blank_text_can_stay_empty(spark):
+    # A line made up for the test: blank pickup, \N drop, spaces-only distance.
+    line = "B1,2024-01-01 10:00:00,C1,D1,Mini,,\\N,   ,Cash,0,1.00,5,6,10.00,Completed,1"
+    df = spark.createDataFrame([("f.csv", 2, line)], "file_name string, line_no int, line string")
+    default = feed.parse_lines(df).first()
+    literal = feed.parse_lines(df, blank_text_as_null=False).first()
+    assert (default.pickup_location, default.drop_location) == (None, None)
+    assert (literal.pickup_location, literal.drop_location) == ("", None)
+    assert default.reason is None and literal.reason is None
