@@ -3,6 +3,8 @@
 Inputs are the outputs of the warehouse cleaning. Sums skip NULL amounts and
 are NULL when nothing is summed; NULL group keys form their own group.
 Rounded figures are rounded half away from zero from exact quotients.
+Reports come sorted for reading (by month, hour or day name, or by the
+headline figure, largest first); the sort runs over the grouped rows only.
 """
 
 from __future__ import annotations
@@ -119,30 +121,39 @@ def monthly_revenue_growth(rides: DataFrame) -> DataFrame:
         num_type=D(25, 3),
         den_type=D(20, 3),
     )
-    return with_prev.select("mnth", "revenue", growth.alias("mom_grwth_pct"))
+    return with_prev.select("mnth", "revenue", growth.alias("mom_grwth_pct")).orderBy("mnth")
 
 
 def weekday_revenue(rides: DataFrame) -> DataFrame:
     """Bookings and revenue per weekday name."""
-    return rides.groupBy("ride_day").agg(
-        F.count(F.lit(1)).cast("bigint").alias("total_rides"), _revenue().alias("revenue")
+    return (
+        rides.groupBy("ride_day")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("total_rides"), _revenue().alias("revenue"))
+        .orderBy("ride_day")
     )
 
 
 def hourly_rides(rides: DataFrame) -> DataFrame:
     """Bookings per hour of day; hours without bookings are absent."""
-    return rides.groupBy("ride_hour").agg(F.count(F.lit(1)).cast("bigint").alias("ride_count"))
+    return rides.groupBy("ride_hour").agg(F.count(F.lit(1)).cast("bigint").alias("ride_count")).orderBy("ride_hour")
 
 
 def hourly_delay(rides: DataFrame) -> DataFrame:
     """Mean delay of Completed bookings per hour of day, to 2 places."""
-    return rides.filter(status_is(COMPLETED)).groupBy("ride_hour").agg(_avg_delay(2, D(14, 2)).alias("avg_delay"))
+    return (
+        rides.filter(status_is(COMPLETED))
+        .groupBy("ride_hour")
+        .agg(_avg_delay(2, D(14, 2)).alias("avg_delay"))
+        .orderBy("ride_hour")
+    )
 
 
 def monthly_cancellation_rate(rides: DataFrame) -> DataFrame:
     """Cancellation percentage per calendar month."""
-    return rides.groupBy(month_key().alias("mnth")).agg(
-        pct_half_up(count_where(status_is(CANCELLED)), F.count(F.lit(1)), 2, D(10, 2)).alias("cancellation_rate")
+    return (
+        rides.groupBy(month_key().alias("mnth"))
+        .agg(pct_half_up(count_where(status_is(CANCELLED)), F.count(F.lit(1)), 2, D(10, 2)).alias("cancellation_rate"))
+        .orderBy("mnth")
     )
 
 
@@ -162,7 +173,11 @@ def top_customers(rides: DataFrame, n: int = 7) -> DataFrame:
     total = per_customer.agg(F.sum("rev").alias("_total"))
     top = _top_by_revenue(per_customer, "customer_id", "rev", n, "rev_rank")
     share = ratio_half_up(F.col("rev") * F.lit(100), F.col("_total"), 2, D(38, 2), num_type=D(24, 3), den_type=D(20, 3))
-    return top.crossJoin(F.broadcast(total)).select("customer_id", "rev", "rev_rank", share.alias("rev_share_pct"))
+    return (
+        top.crossJoin(F.broadcast(total))
+        .select("customer_id", "rev", "rev_rank", share.alias("rev_share_pct"))
+        .orderBy("rev_rank", F.col("customer_id").asc_nulls_first())
+    )
 
 
 def ride_frequency_distribution(rides: DataFrame) -> DataFrame:
@@ -171,6 +186,7 @@ def ride_frequency_distribution(rides: DataFrame) -> DataFrame:
         _customer_counts(rides)
         .groupBy(F.col("n").cast("bigint").alias("ride_count"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("number_of_cust"))
+        .orderBy("ride_count")
     )
 
 
@@ -188,6 +204,7 @@ def revenue_by_city(rides: DataFrame, customers: DataFrame) -> DataFrame:
         per_customer.join(customers.select("customer_id", "customer_city"), "customer_id")
         .groupBy("customer_city")
         .agg(F.sum("_rev").cast(REVENUE).alias("revenue"))
+        .orderBy(F.col("revenue").desc())
     )
 
 
@@ -204,14 +221,18 @@ def customer_monthly_revenue(rides: DataFrame) -> DataFrame:
 
 def rides_by_driver(rides: DataFrame) -> DataFrame:
     """Bookings per driver, all statuses."""
-    return rides.groupBy("driver_id").agg(F.count(F.lit(1)).cast("bigint").alias("total_ride"))
+    return rides.groupBy("driver_id").agg(F.count(F.lit(1)).cast("bigint").alias("total_ride")).orderBy(
+        F.col("total_ride").desc()
+    )
 
 
 def top_drivers(rides: DataFrame, n: int = 7) -> DataFrame:
     """The ``n`` highest-revenue drivers with a rank that has gaps at ties."""
     per_driver = rides.groupBy("driver_id").agg(_revenue().alias("driver_rev"))
-    return _top_by_revenue(per_driver, "driver_id", "driver_rev", n, "drvr_rnk").select(
-        "driver_id", "driver_rev", "drvr_rnk"
+    return (
+        _top_by_revenue(per_driver, "driver_id", "driver_rev", n, "drvr_rnk")
+        .select("driver_id", "driver_rev", "drvr_rnk")
+        .orderBy("drvr_rnk", F.col("driver_id").asc_nulls_first())
     )
 
 
@@ -223,7 +244,7 @@ def driver_cancellation_rate(rides: DataFrame, ride_status: DataFrame) -> DataFr
         pct_half_up(count_where(F.col("cancelled_by_driver") == 1), F.count(F.lit(1)), 2, D(10, 2)).alias(
             "driver_cancel_rate"
         )
-    )
+    ).orderBy(F.col("driver_cancel_rate").desc())
 
 
 def driver_performance(rides: DataFrame) -> DataFrame:
@@ -236,6 +257,7 @@ def driver_performance(rides: DataFrame) -> DataFrame:
             F.round(F.sum("final_paid_amount"), 2).cast(D(20, 2)).alias("revenue"),
             _avg_delay(4, D(14, 4)).alias("avg_delay"),
         )
+        .orderBy(F.col("revenue").desc())
     )
 
 
@@ -265,7 +287,7 @@ def vehicle_economics(rides: DataFrame, vehicles: DataFrame) -> DataFrame:
         F.col("n_ids").cast("bigint").alias("total_rides"),
         F.col("paid_sum").cast(REVENUE).alias("revenue"),
         mean_half_up(F.col("km_sum"), F.col("km_n"), 6, D(12, 6), D(20, 2)).alias("avg_distance"),
-    )
+    ).orderBy(F.col("revenue").desc())
 
 
 def fare_vs_revenue(rides: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -285,6 +307,7 @@ def cancellation_reasons(ride_status: DataFrame) -> DataFrame:
         ride_status.filter(F.coalesce(either, F.lit(False)))
         .groupBy("cancellation_reason")
         .agg(F.count(F.lit(1)).cast("bigint").alias("total_cancellations"))
+        .orderBy(F.col("total_cancellations").desc())
     )
 
 
@@ -335,7 +358,7 @@ def driver_revenue_pareto(rides: DataFrame, share: int = 80) -> DataFrame:
         ratio_half_up(F.col("_cum") * F.lit(100), F.col("_total"), 2, D(38, 2), num_type=D(26, 3), den_type=D(22, 3)).alias(
             "cumulative_revenue_pct"
         ),
-    )
+    ).orderBy(F.col("driver_revenue").desc())
 
 
 def exact_pct(part: F.Column, whole: F.Column) -> F.Column:
@@ -350,7 +373,7 @@ def length_category_summary(rides: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("total_rides"),
         _revenue().alias("revenue"),
         mean_half_up(F.sum(km), F.count(km), 6, D(12, 6), D(20, 2)).alias("avg_distance"),
-    )
+    ).orderBy(F.col("revenue").desc())
 
 
 def peak_hour_revenue(rides: DataFrame) -> DataFrame:
@@ -370,4 +393,4 @@ def supply_demand_gap(rides: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("total_requests"),
         completed.cast("bigint").alias("completed_rides"),
         (F.count(F.lit(1)) - completed).cast("bigint").alias("demand_supply_gap"),
-    )
+    ).orderBy(F.col("demand_supply_gap").desc())
