@@ -1,7 +1,8 @@
 """Notebook insights over the joined frame of cleaned rides and their status.
 
 These follow the notebook conventions: NULL group keys are dropped, an empty
-sum is 0, and unrounded figures are given to 6 decimal places.
+sum is 0, unrounded figures are given to 6 decimal places, and grouped
+results come sorted by their key.
 """
 
 from __future__ import annotations
@@ -68,6 +69,7 @@ def revenue_by_status(joined: DataFrame) -> DataFrame:
         joined.filter(F.col("booking_status").isNotNull())
         .groupBy("booking_status")
         .agg(_paid_sum().alias("revenue"))
+        .orderBy("booking_status")
     )
 
 
@@ -113,6 +115,7 @@ def delay_by_vehicle(joined: DataFrame) -> DataFrame:
         joined.filter(F.col("vehicle_type").isNotNull())
         .groupBy("vehicle_type")
         .agg(mean_half_up(F.sum(delay), F.count(delay), 6, D(20, 6), D(20, 0)).alias("avg_delay_min"))
+        .orderBy("vehicle_type")
     )
 
 
