@@ -317,6 +317,12 @@ def ride_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.quarantine_feed(read_table(spark, tables_dir, "ride_feed"))
 
 
+def ride_feed_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far behind their booking time accepted export lines arrive, per
+    arrival date and booking month."""
+    return feed.late_arrivals(feed.load_feed(read_table(spark, tables_dir, "ride_feed")))
+
+
 def ride_feed_inferred_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export lines loaded with types inferred from the data, NA tokens missing."""
     lines = read_table(spark, tables_dir, "ride_feed")

@@ -150,6 +150,30 @@ def arrival_date(file_name: Column) -> Column:
     return F.to_date(F.regexp_extract(file_name, r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
 
 
+def late_arrivals(feed_rows: DataFrame) -> DataFrame:
+    """``arrival_date``, ``booking_month``, ``feed_rows``, ``distinct_bookings``,
+    ``max_days_late`` over typed feed rows: how far behind their booking time
+    export lines arrive, which bounds how many recent months a merge of the
+    feed touches. Rows without a booking time form month NULL."""
+    arrival = arrival_date(F.col("file_name"))
+    ts = F.col("booking_timestamp")
+    return (
+        feed_rows.select(
+            arrival.alias("arrival_date"),
+            F.date_format(ts, "yyyy-MM").alias("booking_month"),
+            "booking_id",
+            F.datediff(arrival, F.to_date(ts)).alias("_days_late"),
+        )
+        .groupBy("arrival_date", "booking_month")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("feed_rows"),
+            F.countDistinct("booking_id").cast("bigint").alias("distinct_bookings"),
+            F.max("_days_late").cast("int").alias("max_days_late"),
+        )
+        .orderBy("arrival_date", "booking_month")
+    )
+
+
 # Tokens the notebook reader treats as missing, besides the empty field.
 NA_TOKENS = (
     "", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",

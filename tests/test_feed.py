@@ -121,3 +121,26 @@ def test_blank_text_can_stay_empty(spark):
     assert (default.pickup_location, default.drop_location) == (None, None)
     assert (literal.pickup_location, literal.drop_location) == ("", None)
     assert default.reason is None and literal.reason is None
+
+
+def test_late_arrivals_match_a_brute_force(spark, data_root):
+    lines = spark.read.parquet(os.path.join(data_root, "odd", "ride_feed.parquet"))
+    rows = feed.load_feed(lines).select("file_name", "booking_id", "booking_timestamp").collect()
+    expected = {}
+    for r in rows:
+        arrival = dt.date.fromisoformat(re.search(r"(\d{4}-\d{2}-\d{2})", r.file_name).group(1))
+        month = r.booking_timestamp.strftime("%Y-%m") if r.booking_timestamp else None
+        late = (arrival - r.booking_timestamp.date()).days if r.booking_timestamp else None
+        n, ids, worst = expected.get((arrival, month), (0, set(), None))
+        if r.booking_id is not None:
+            ids = ids | {r.booking_id}
+        if late is not None:
+            worst = late if worst is None else max(worst, late)
+        expected[(arrival, month)] = (n + 1, ids, worst)
+    got = feed.late_arrivals(feed.load_feed(lines)).collect()
+    assert {(r.arrival_date, r.booking_month): (r.feed_rows, r.distinct_bookings, r.max_days_late) for r in got} == {
+        k: (n, len(ids), worst) for k, (n, ids, worst) in expected.items()
+    }
+    assert [(r.arrival_date, r.booking_month or "") for r in got] == sorted(
+        (r.arrival_date, r.booking_month or "") for r in got
+    )
