@@ -7,9 +7,13 @@ that results can be compared without moving texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from faresight.llm.line_dedup import keep_lines, line_bitmaps
+from faresight.llm.mixing import mixed_copies
 from faresight.llm.ngram_join import near_duplicates
+from faresight.llm.quality_rules import quality_verdicts
+from faresight.llm.sharding import shuffled_shards
 from faresight.sources.tables import read_table
 
 
@@ -17,3 +21,45 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies of every document: sets of four-word shingles
     that share at least 85 %."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of the sources takes, with
+    sources weighted 5, 2, 1 in turn and repeated three times at most."""
+    copies = mixed_copies(read_table(spark, tables_dir, "documents"))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return copies.select(F.col("id").alias("doc_id"), "size", "source_size", "target", taken)
+
+
+def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it."""
+    return quality_verdicts(read_table(spark, tables_dir, "documents"))
+
+
+def shared_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that ten or more documents share: how
+    many lines it had and lost, and a checksum of what is left."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    kept = keep_lines(docs, line_bitmaps(docs))
+    text = F.coalesce("doc.text", F.lit(""))
+    return kept.select(
+        "doc.doc_id",
+        F.size(F.split(text, "\n", -1)).cast("long").alias("n_lines"),
+        F.col("n_dropped").cast("long").alias("n_dropped"),
+        F.sha2(F.coalesce("kept_text", F.lit("")).cast("binary"), 256).alias("kept_sha256"),
+    )
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document in 24 shards of shuffled documents whose
+    counts differ by one at most."""
+    shards = shuffled_shards(read_table(spark, tables_dir, "documents"), 24)
+    return shards.select(
+        "doc.doc_id",
+        (F.coalesce(F.octet_length("doc.text"), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.coalesce("doc.text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
