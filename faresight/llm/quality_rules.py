@@ -28,24 +28,37 @@ COMMON_WORDS = {
 CLASSES = ["a-z", r"\x20\x09-\x0D", "A-Z", ".,;:", "0-9", r"!-/<-@\[-`{-~"]
 
 
+# Up to so many repeated windows are looked up one by one.
+FEW = 50
+
+
 def _repeated_words(step: DataFrame) -> DataFrame:
     """Adds ``n_repeat_words``, the words in three-word windows found twice or more.
 
-    Windows are compared by hash. In sorted order, repeated ones are
-    neighbours; a word in several of them counts once.
+    ``hashes`` holds the hash of each word. Repeated windows are neighbours in
+    sorted order. A text with few of them has its windows looked up among
+    them; for other texts, windows are sorted together with their places. A
+    word that lies in several repeated windows counts once.
     """
-    word = lambda i: F.get("words", i)
-    places = F.when(F.size("words") > 2, F.sequence(F.lit(0), F.size("words") - 3)).otherwise(F.array().cast("array<int>"))
-    step = step.withColumn("windows", F.transform(places, lambda i: F.xxhash64(word(i), word(i + 1), word(i + 2))))
-    pairs = F.array_sort(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    tail = lambda x: F.slice(x, F.lit(2), F.greatest(F.size(x) - 1, F.lit(0)))
+    head = lambda x: F.slice(x, F.lit(1), F.greatest(F.size(x) - 1, F.lit(0)))
+    window = lambda word, i: F.xxhash64(word, F.get("hashes", i + 1), F.get("hashes", i + 2))
+    windows = F.slice(F.transform("hashes", window), F.lit(1), F.greatest(F.size("hashes") - 2, F.lit(0)))
+    step = step.withColumn("windows", windows)
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
-    step = step.withColumn("pairs", F.when(repeats, pairs))
-    same = lambda pair, j: F.get("pairs", j)["h"] == pair["h"]
-    found = F.filter("pairs", lambda pair, j: F.coalesce(same(pair, j - 1), F.lit(False)) | F.coalesce(same(pair, j + 1), F.lit(False)))
-    step = step.withColumn("places", F.array_sort(F.transform(found, lambda pair: pair["i"])))
-    new = F.transform("places", lambda i, j: F.least(F.lit(3), F.coalesce(F.get("places", j + 1) - i, F.lit(3))))
-    total = F.aggregate(new, F.lit(0), lambda a, b: a + b)
-    return step.withColumn("n_repeat_words", F.coalesce(total, F.lit(0)).cast("long")).drop("windows", "pairs", "places")
+    step = step.withColumn("sorted", F.when(repeats, F.sort_array("windows")))
+    twice = F.zip_with(head("sorted"), tail("sorted"), lambda a, b: F.when(a == b, a))
+    step = step.withColumn("twice", F.array_distinct(F.array_compact(twice)))
+    few = F.array_compact(F.transform("windows", lambda h, i: F.when(F.array_contains("twice", h), i)))
+    placed = F.array_sort(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    step = step.withColumn("placed", F.when(F.size("twice") > FEW, placed))
+    pairs = F.zip_with(head("placed"), tail("placed"), lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])))
+    many = F.array_sort(F.array_distinct(F.flatten(F.array_compact(pairs))))
+    step = step.withColumn("places", F.when(F.size("twice") > FEW, many).when(F.size("twice") > 0, few))
+    new = F.zip_with(head("places"), tail("places"), lambda a, b: F.least(b - a, F.lit(3)))
+    total = F.aggregate(new, F.lit(3), lambda a, b: a + b)
+    step = step.withColumn("n_repeat_words", F.coalesce(total, F.lit(0)).cast("long"))
+    return step.drop("windows", "sorted", "twice", "placed", "places")
 
 
 def _histograms(step: DataFrame) -> DataFrame:
@@ -56,12 +69,15 @@ def _histograms(step: DataFrame) -> DataFrame:
         counts.append(F.length(rest) - F.length(f"rest{i}"))
         rest = F.col(f"rest{i}")
     step = step.withColumn("classes", F.array(*counts, F.length(rest)).cast("array<double>"))
-    lists = F.create_map(*[x for k, v in COMMON_WORDS.items() for x in (F.lit(k), F.array(*map(F.lit, v)))])
-    step = step.withColumn("list", F.coalesce(lists[F.col("language")], F.array().cast("array<string>")))
-    step = step.withColumn("known", F.filter("words", lambda word: F.array_contains("list", word)))
-    each = F.transform("list", lambda word: F.size("known") - F.size(F.array_remove("known", word)))
-    common = F.concat(each, F.array(F.size("words") - F.size("known"))).cast("array<double>")
-    return step.withColumn("common", common).drop("list", "known", *[f"rest{i}" for i in range(2, len(CLASSES))])
+    # Words are counted by their hashes, which is faster than comparing text.
+    size, n = F.size("hashes"), max(map(len, COMMON_WORDS.values()))
+    lists = F.create_map(*[x for k, v in COMMON_WORDS.items() for x in (F.lit(k), F.array(*[F.xxhash64(F.lit(w)) for w in v]))])
+    step = step.withColumn("list", F.coalesce(lists[F.col("language")], F.array().cast("array<bigint>")))
+    found = [F.coalesce(size - F.size(F.array_remove("hashes", F.get("list", F.lit(i)))), F.lit(0)) for i in range(n)]
+    step = step.withColumn("found", F.array(*found))
+    known = F.aggregate("found", F.lit(0), lambda a, b: a + b)
+    step = step.withColumn("common", F.concat("found", F.array(size - known)).cast("array<double>"))
+    return step.drop("list", "found", *[f"rest{i}" for i in range(2, len(CLASSES))])
 
 
 def _reference(features: DataFrame, name: str) -> DataFrame:
@@ -85,8 +101,8 @@ def quality_verdicts(
     text_column: str = "text",
     language_column: str = "lang",
     min_words: int = 50,
-    max_class_distance: float = 0.35,
-    max_word_distance: float = 0.5,
+    max_class_distance: float = 0.3,
+    max_word_distance: float = 0.95,
     guard_words: int = 100,
 ) -> DataFrame:
     """Text statistics of every document and whether the rules keep it.
@@ -98,7 +114,9 @@ def quality_verdicts(
     twice or more), ``base_failed`` (fewer than ``min_words`` words, or more
     than half of them repeated), ``class_distance``, ``word_distance`` and
     ``kept``. Documents with fewer than ``guard_words`` words are kept unless
-    ``base_failed``. A null text has no words. Languages without a word list,
+    ``base_failed``; others must lie within both distances. ``max_word_distance``
+    is a part of the distance that a text without any common word has. A null
+    text has no words. Languages without a word list,
     null included, form one group that is judged by character classes alone.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
@@ -106,13 +124,14 @@ def quality_verdicts(
     trimmed = F.btrim("text", F.lit(WHITE))
     step = docs.select(F.col(id_column).alias("id"), text.alias("text"), language.alias("language"))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, WHITE_RUN))
-    step = _histograms(_repeated_words(step.withColumn("words", words)))
+    step = step.withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word)))
+    step = _histograms(_repeated_words(step))
     lines = F.filter(F.split("text", "\n", -1), lambda line: F.btrim(line, F.lit(WHITE)) != "")
     # rest1 is the text without a to z and white space, where symbols remain.
     features = step.withColumn("lines", lines).select(
         "id",
         "language",
-        F.size("words").cast("long").alias("n_words"),
+        F.size("hashes").cast("long").alias("n_words"),
         (F.length("text") - F.col("classes")[1]).cast("long").alias("word_chars"),
         (F.length("rest1") - F.length(F.regexp_replace("rest1", r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -126,6 +145,9 @@ def quality_verdicts(
         features = features.join(F.broadcast(_reference(features, name)), "language")
         for x in (name, f"all_{name}"):
             features = features.withColumn(f"{x}_sum", F.aggregate(x, F.lit(0.0), lambda s, y: s + y))
+    last = F.size("common") - 1
+    features = features.withColumn("none", F.transform("common", lambda _, i: F.when(i == last, 1.0).otherwise(0.0)))
+    features = features.withColumn("none_sum", F.lit(1.0))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = features.select(
         F.col("id").alias(id_column),
@@ -136,7 +158,7 @@ def quality_verdicts(
         "n_repeat_words",
         failed.alias("base_failed"),
         jensen_shannon("classes", "all_classes").alias("class_distance"),
-        jensen_shannon("common", "all_common").alias("word_distance"),
+        F.coalesce(jensen_shannon("common", "all_common") / F.nullif(jensen_shannon("none", "all_common"), F.lit(0.0)), F.lit(0.0)).alias("word_distance"),
     )
     near = (F.col("class_distance") <= max_class_distance) & (F.col("word_distance") <= max_word_distance)
     return judged.withColumn("kept", ~F.col("base_failed") & ((F.col("n_words") < guard_words) | near))

@@ -7,15 +7,28 @@ that results can be compared without moving texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from faresight.llm.line_dedup import keep_lines, line_bitmaps
 from faresight.llm.mixing import mixed_copies
 from faresight.llm.ngram_join import near_duplicates
+from faresight.llm.packing import packed
 from faresight.llm.quality_rules import quality_verdicts
 from faresight.llm.sharding import shuffled_shards
+from faresight.llm.storage import shared_path
+from faresight.llm.token_files import read_token_files, with_checksums, write_token_files
 from faresight.sources.tables import read_table
 
+# Ends every document in token files and sequences.
+END_ID = 2
+
+
+def tokenizer_file(name: str) -> str:
+    """A tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies of every document: sets of four-word shingles
@@ -63,3 +76,17 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def corpus_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position, length and checksum of every document in the token files of
+    the corpus, as read back from them."""
+    path = shared_path(spark, "token-files")
+    write_token_files(read_table(spark, tables_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"), END_ID)
+    return with_checksums(read_token_files(spark, path)).withColumnRenamed("id", "doc_id")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 4,096 tokens."""
+    docs = read_table(spark, tables_dir, "documents")
+    return packed(docs, tokenizer_file("word_bpe_49k.json"), END_ID).drop("ids")
