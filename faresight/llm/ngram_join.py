@@ -170,18 +170,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return shared.where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b")
 
 
-def near_duplicates(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80
-) -> DataFrame:
-    """The group of near duplicates of every document.
-
-    Returns one row per row of ``docs``: the id, ``n_shingles`` (the size of
-    its set) and ``component_id``, the smallest id that it reaches by links,
-    its own included. A text that is null, empty or only white space has no
-    shingles and links with nothing. Other columns of ``docs`` are ignored.
-    Rows with a null id take part, but never name a group that has other ids.
-    Rows that repeat an id each get their own row.
-    """
+def _groups(docs: DataFrame, id_column: str, text_column: str, words: int, percent: int) -> DataFrame:
+    """``id``, ``row`` (a hash of id and text), ``size`` of the set and ``root``,
+    which is equal for all documents of a group and null without shingles."""
     # Ids can be null or repeated, so a hash of id and text names a row.
     source = docs.select(
         F.col(id_column).alias("id"),
@@ -235,14 +226,47 @@ def near_duplicates(
         )
         labels = stored(labels, "labels")
 
-    grouped = signed.select("id", "size", "set_id").join(labels, F.col("set_id") == F.col("node"), "left")
+    grouped = signed.select("id", "row", "size", "set_id").join(labels, F.col("set_id") == F.col("node"), "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "set_id"))
+    return grouped.select("id", "row", "size", "root")
+
+
+def near_duplicates(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80
+) -> DataFrame:
+    """The group of near duplicates of every document.
+
+    Returns one row per row of ``docs``: the id, ``n_shingles`` (the size of
+    its set) and ``component_id``, the smallest id that it reaches by links,
+    its own included. A text that is null, empty or only white space has no
+    shingles and links with nothing. Other columns of ``docs`` are ignored.
+    Rows with a null id take part, but never name a group that has other ids.
+    Rows that repeat an id each get their own row.
+    """
+    grouped = _groups(docs, id_column, text_column, words, percent)
     smallest = grouped.where("root is not null").groupBy("root").agg(F.min("id").alias("component"))
     return grouped.join(smallest, "root", "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )
 
 
+def without_near_duplicates(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80
+) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates.
+
+    The one with the smallest id stays; a null id stays only in a group
+    without others. Texts without words all stay, but rows that are equal in
+    id and text stay once.
+    """
+    grouped = _groups(docs, id_column, text_column, words, percent)
+    first = F.min_by("row", F.struct(F.col("id").isNull(), "id", "row")).alias("row")
+    chosen = grouped.where("root is not null").groupBy("root").agg(first).select("row")
+    chosen = chosen.unionByName(grouped.where("root is null").select("row"))
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(id_column, text_column).alias("row"))
+    return rows.join(chosen, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
+
+
 def _close(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs whose sizes and bit sketches allow a link."""
     distance = F.udf(lambda a, b: sketch_distance(bytes(a), bytes(b)), "int")

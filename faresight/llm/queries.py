@@ -11,14 +11,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from faresight.llm.language_model import language_scores
 from faresight.llm.line_dedup import keep_lines, line_bitmaps
 from faresight.llm.mixing import mixed_copies
 from faresight.llm.ngram_join import near_duplicates
 from faresight.llm.packing import packed
+from faresight.llm.quality_classifier import quality_scores
 from faresight.llm.quality_rules import quality_verdicts
 from faresight.llm.sharding import shuffled_shards
 from faresight.llm.storage import shared_path
 from faresight.llm.token_files import read_token_files, with_checksums, write_token_files
+from faresight.llm.vector_search import top_inner_products
 from faresight.sources.tables import read_table
 
 # Ends every document in token files and sequences.
@@ -90,3 +93,23 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4,096 tokens."""
     docs = read_table(spark, tables_dir, "documents")
     return packed(docs, tokenizer_file("word_bpe_49k.json"), END_ID).drop("ids")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner product for every fiftieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each document is good text, and whether it is kept."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return quality_scores(docs).select("doc.doc_id", "score", "kept")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document, from a model of nine tenths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10
+    scores = language_scores(docs, fold != 0)
+    return scores.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
