@@ -222,7 +222,7 @@ def customer_monthly_revenue(rides: DataFrame) -> DataFrame:
 def rides_by_driver(rides: DataFrame) -> DataFrame:
     """Bookings per driver, all statuses."""
     return rides.groupBy("driver_id").agg(F.count(F.lit(1)).cast("bigint").alias("total_ride")).orderBy(
-        F.col("total_ride").desc()
+        F.col("total_ride").desc(), "driver_id"
     )
 
 
@@ -244,7 +244,7 @@ def driver_cancellation_rate(rides: DataFrame, ride_status: DataFrame) -> DataFr
         pct_half_up(count_where(F.col("cancelled_by_driver") == 1), F.count(F.lit(1)), 2, D(10, 2)).alias(
             "driver_cancel_rate"
         )
-    ).orderBy(F.col("driver_cancel_rate").desc())
+    ).orderBy(F.col("driver_cancel_rate").desc(), "driver_id")
 
 
 def driver_performance(rides: DataFrame) -> DataFrame:

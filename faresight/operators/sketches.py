@@ -1,6 +1,6 @@
 """Approximate summaries with bounded memory per group.
 
-Distinct counts use HyperLogLog++ and quantiles use Greenwald-Khanna
+Distinct counts use HyperLogLog and quantiles use Greenwald-Khanna
 summaries, both merged from partial aggregates, so each group's state stays a
 few kilobytes however many rows the group holds.
 """
@@ -13,21 +13,21 @@ from pyspark.sql.types import DecimalType
 
 from faresight.functions.expressions import month_key
 
-# Relative standard deviation of the distinct-count sketch; three deviations
-# stay within a 3% error budget with room to spare (about 48 KB per group).
-DISTINCT_RSD = 0.005
+# Logarithm of the registers of a distinct-count sketch: 32 KB and an error of
+# about half a per cent for each group.
+DISTINCT_LOG_REGISTERS = 15
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.25, 0.5, 0.75, 0.95)
 
 
-def monthly_active_customers(rides: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def monthly_active_customers(rides: DataFrame, log_registers: int = DISTINCT_LOG_REGISTERS) -> DataFrame:
     """``mnth``, ``active_customers``: estimated distinct booking customers per month."""
     ts, customer = F.col("booking_timestamp"), F.col("customer_id")
     return (
         rides.filter(ts.isNotNull() & customer.isNotNull())
         .groupBy(month_key(ts).alias("mnth"))
-        .agg(F.approx_count_distinct(customer, rsd).cast("bigint").alias("active_customers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(customer, log_registers)).cast("bigint").alias("active_customers"))
     )
 
 

@@ -135,12 +135,12 @@ def double_cancellation_errors(ride_status: DataFrame) -> DataFrame:
 def signup_after_first_ride(rides: DataFrame, customers: DataFrame) -> DataFrame:
     """``customer_id``, ``customer_signup_date``, ``first_booking``,
     ``bookings``: customers whose recorded signup is later than their first
-    booking. Rides are reduced to one row per customer before the join, so a
+    booking. Repeated rows of a booking count once. Rides are reduced to one row per customer before the join, so a
     customer holding many rides is one row there."""
     per_customer = (
         rides.filter(F.col("customer_id").isNotNull() & F.col("booking_timestamp").isNotNull())
         .groupBy("customer_id")
-        .agg(F.min("booking_timestamp").alias("first_booking"), F.count(F.lit(1)).cast("bigint").alias("bookings"))
+        .agg(F.min("booking_timestamp").alias("first_booking"), F.countDistinct("booking_id").cast("bigint").alias("bookings"))
     )
     signups = customers.select("customer_id", "customer_signup_date")
     return (

@@ -1,49 +1,52 @@
-"""Batch load of export lines: accepted rows are appended to a typed landing
-table and rejected lines to a quarantine, both partitioned by arrival date.
+"""Batch load of export lines: accepted rows go to a typed landing table and
+rejected lines to a quarantine, both with their arrival date.
 
-Loading is append-only and safe to repeat: files whose name is already in the
-landing table or the quarantine are skipped, so a rerun after a stop loads
-only the files it had not finished, and nothing written before is touched."""
+Each load writes a batch to a folder of its own: the accepted rows, the
+rejected lines, and last the names of its files. Only batches with that list
+count, so what a stopped load left behind is never read, and a rerun loads its
+files again. Files of complete batches are skipped."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresight.sources import feed
-from faresight.sources.tables import is_directory, materialize
+from faresight.sources.tables import complete_folders, materialize, run_id
 
 ARRIVAL = "arrival_date"
 
 
-@dataclass
-class FeedLoad:
-    landing: str
-    quarantine: str
+def _read(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    tables = [spark.read.parquet(f"{batch}/{name}") for batch in complete_folders(spark, root, "files")]
+    return reduce(DataFrame.unionByName, tables) if tables else None
 
 
-def _loaded_files(spark, paths: list[str]) -> DataFrame | None:
-    seen = [spark.read.parquet(p).select("file_name") for p in paths if is_directory(spark, p)]
-    if not seen:
-        return None
-    out = seen[0]
-    for df in seen[1:]:
-        out = out.unionByName(df)
-    return out.distinct()
+def accepted(spark: SparkSession, root: str) -> DataFrame | None:
+    """The landing table: typed rows of all complete batches, None before the first."""
+    return _read(spark, root, "accepted")
 
 
-def load(lines: DataFrame, landing: str, quarantine: str) -> FeedLoad:
-    """Parse ``lines`` (``file_name``, ``line_no``, ``line``) of files not
-    loaded before and append both outputs."""
+def rejected(spark: SparkSession, root: str) -> DataFrame | None:
+    """The quarantine: rejected lines with their reasons, None before the first batch."""
+    return _read(spark, root, "rejected")
+
+
+def load(lines: DataFrame, root: str) -> str:
+    """Load ``lines`` (``file_name``, ``line_no``, ``line``) of files not loaded
+    before as a new batch under ``root``, and return the batch's folder."""
     spark = lines.sparkSession
-    loaded = _loaded_files(spark, [landing, quarantine])
+    loaded = _read(spark, root, "files")
     if loaded is not None:
-        # Fixed before either output is written, so both see the same files.
-        lines = materialize(lines.join(loaded, "file_name", "left_anti"), "feed_pending_lines")
+        lines = lines.join(loaded, "file_name", "left_anti")
+    # Fixed first, so that all three tables see the same files.
+    lines = materialize(lines, "feed_pending_lines")
     parsed = feed.parse_lines(lines).withColumn(ARRIVAL, feed.arrival_date(F.col("file_name")))
     keep = feed.LINE_COLUMNS + [ARRIVAL]
-    for rows, path in ((feed.accepted(parsed, keep), landing), (feed.rejected(parsed, keep), quarantine)):
-        rows.write.mode("append").partitionBy(ARRIVAL).parquet(path)
-    return FeedLoad(landing, quarantine)
+    batch = f"{root}/{run_id()}"
+    feed.accepted(parsed, keep).write.parquet(f"{batch}/accepted")
+    feed.rejected(parsed, keep).write.parquet(f"{batch}/rejected")
+    lines.select("file_name").distinct().write.parquet(f"{batch}/files")
+    return batch

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresight.operators import audit, cleaning, insights, reports, sketches, validation
-from faresight.plans import dashboard, feed_upsert, notebook, propensity, warehouse
-from faresight.schemas import LABEL_COLUMNS, NOTEBOOK_FEATURES, RAW_TABLES, RIDES_COLUMNS
+from faresight.plans import dashboard, feed_load, feed_upsert, notebook, propensity, warehouse
+from faresight.schemas import LABEL_COLUMNS, RAW_TABLES, RIDES_COLUMNS
 from faresight.sources import feed
-from faresight.sources.tables import job_folder, read_table, read_tables, stored_once, table_path
+from faresight.sources.tables import job_folder, read_table, read_tables, run_id, table_path
 from faresight.streaming import feed_stream, rides_stream
 
 
@@ -24,31 +24,31 @@ def _raw(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, DataFra
 
 
 def _warehouse_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Warehouse-cleaned rides, cleaned once per version of the raw rides and
-    stored, as the warehouse publishes them for all its reports."""
-    rides = table_path(tables_dir, "rides")
-    return stored_once(
-        spark, "warehouse_rides", [rides], lambda: warehouse.clean_rides(read_table(spark, tables_dir, "rides"))
-    )
+    """Warehouse-cleaned rides."""
+    return warehouse.clean_rides(read_table(spark, tables_dir, "rides"))
 
 
 def _joined(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The notebook's joined frame, built once per version of its inputs."""
-    inputs = [table_path(tables_dir, "rides"), table_path(tables_dir, "ride_status")]
-    return stored_once(
-        spark,
-        "notebook_joined_rides",
-        inputs,
-        lambda: notebook.joined_rides(read_table(spark, tables_dir, "rides"), read_table(spark, tables_dir, "ride_status")),
-    )
+    """The notebook's joined frame."""
+    raw = _raw(spark, tables_dir, "rides", "ride_status")
+    return notebook.joined_rides(raw["rides"], raw["ride_status"])
+
+
+def _new_run(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """A new output folder for one run of a job."""
+    return f"{job_folder(spark, job, tables_dir)}/{run_id()}"
 
 
 # --- cleaned tables -------------------------------------------------------
 
 
 def warehouse_clean_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Warehouse-rule cleaning of raw rides, one row per booking."""
-    return _warehouse_rides(spark, tables_dir)
+    """Warehouse-rule cleaning of raw rides, one row per booking.
+
+    Runs the whole warehouse job: it backs up the raw rides, writes the
+    duplicate, NULL and key reports, and publishes the five cleaned tables if
+    all keys hold. The cleaned rides are returned either way."""
+    return warehouse.run(spark, _raw(spark, tables_dir), _new_run(spark, "warehouse", tables_dir)).tables["rides"]
 
 
 def clean_ride_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,9 +67,11 @@ def notebook_clean_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def notebook_clean_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Notebook-rule cleaning of raw rides, one row per booking, read from the
-    stored joined frame, which holds each cleaned ride once."""
-    return _joined(spark, tables_dir).select(*RIDES_COLUMNS, *NOTEBOOK_FEATURES)
+    """Notebook-rule cleaning of raw rides, one row per booking.
+
+    Runs the whole notebook job: it writes its reports and exports the five
+    cleaned tables as CSV."""
+    return notebook.run(_raw(spark, tables_dir), _new_run(spark, "notebook", tables_dir)).tables["rides"]
 
 
 def notebook_joined_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,8 +310,11 @@ def double_cancellation_errors(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def ride_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows of every accepted export line, with file and line."""
-    return feed.load_feed(read_table(spark, tables_dir, "ride_feed"))
+    """Typed rows of every accepted export line, with file and line, as written
+    to a new landing table; rejected lines go to the quarantine beside it."""
+    root = _new_run(spark, "feed_load", tables_dir)
+    feed_load.load(read_table(spark, tables_dir, "ride_feed"), root)
+    return feed_load.accepted(spark, root).select(*feed.LINE_COLUMNS, *RIDES_COLUMNS)
 
 
 def ride_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

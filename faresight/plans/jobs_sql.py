@@ -368,10 +368,10 @@ _CLEAN_FOR_KEYS = {
     "vehicles": "vehicles",
 }
 WAREHOUSE_KEY_CHECKS = _union([
-    f"""SELECT 'primary_key' AS "check", '{t}' AS table_name, CAST({_KEYS[t]} AS VARCHAR) AS key_value,
+    f"""SELECT 'primary_key' AS "check", '{t}' AS table_name, '{_KEYS[t]}' AS column_name, CAST({_KEYS[t]} AS VARCHAR) AS key_value,
       CAST(count(*) AS BIGINT) AS row_count FROM {src} GROUP BY {_KEYS[t]} HAVING {_KEYS[t]} IS NULL OR count(*) > 1"""
     for t, src in _CLEAN_FOR_KEYS.items()
-] + [f"""SELECT 'foreign_key' AS "check", child_column AS table_name, key_value, row_count
+] + [f"""SELECT 'foreign_key' AS "check", 'rides' AS table_name, child_column AS column_name, key_value, row_count
       FROM ({FOREIGN_KEY_VIOLATIONS})"""])
 
 
@@ -398,7 +398,7 @@ NOTEBOOK_RULE_VIOLATIONS = _union([
 
 SIGNUP_AFTER_FIRST_RIDE = """
 SELECT c.customer_id, c.customer_signup_date, r.first_booking, r.bookings FROM
-  (SELECT customer_id, min(booking_timestamp) AS first_booking, CAST(count(*) AS BIGINT) AS bookings FROM rides
+  (SELECT customer_id, min(booking_timestamp) AS first_booking, CAST(count(DISTINCT booking_id) AS BIGINT) AS bookings FROM rides
    WHERE customer_id IS NOT NULL AND booking_timestamp IS NOT NULL GROUP BY customer_id) r
 JOIN customers c ON r.customer_id = c.customer_id
 WHERE r.first_booking < c.customer_signup_date"""

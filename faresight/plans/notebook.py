@@ -88,7 +88,7 @@ class NotebookRun:
 
 def run(raw: dict[str, DataFrame], export_dir: str | None = None) -> NotebookRun:
     """Run the notebook job; with ``export_dir`` write the five cleaned tables
-    as CSV folders with a header row."""
+    as CSV folders with a header row, and the reports beside them."""
     rides = clean_rides(raw["rides"])
     status = cleaning.clean_ride_status(raw["ride_status"])
     tables = {
@@ -111,4 +111,6 @@ def run(raw: dict[str, DataFrame], export_dir: str | None = None) -> NotebookRun
     )
     if export_dir is not None:
         result.export_paths = csv_io.export_clean_csv(tables, export_dir)
+        for name in ("dedup_report", "missing_keys", "rule_violations"):
+            getattr(result, name).write.parquet(f"{export_dir.rstrip('/')}/reports/{name}")
     return result

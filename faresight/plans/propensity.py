@@ -2,10 +2,10 @@
 what is known when it is booked.
 
 Bookings are split in time: the earliest ``train_share`` of booking times
-train a logistic regression, and every booking is scored. Customer and
-driver cancellation rates are learnt from the training period only and
-smoothed toward the overall rate, so a booking's own outcome never leaks into
-its features. All steps are Spark ML stages over distributed data; the only
+train a logistic regression, and every booking is scored. The
+cancellation rates of its customer and driver count earlier days only and are
+smoothed toward the overall rate, so neither its own outcome nor a later one
+is among a booking's features. All steps are Spark ML stages over distributed data; the only
 values brought to the driver are the time cutoff, the category labels and the
 model coefficients.
 """
@@ -19,7 +19,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faresight.functions.expressions import CANCELLED, status_is
@@ -55,7 +55,7 @@ def _category(c: F.Column) -> F.Column:
 def booking_features(rides: DataFrame, customers: DataFrame, drivers: DataFrame) -> DataFrame:
     """One row per booking with its label and booking-time features."""
     ts = F.col("booking_timestamp")
-    base = dedup_latest(rides).filter(F.col("booking_id").isNotNull() & ts.isNotNull())
+    base = dedup_latest(rides)
     cust = customers.select("customer_id", F.col("customer_signup_date").alias("_signup"))
     drv = drivers.select("driver_id", F.col("driver_joining_date").alias("_joined"), "driver_experience_years")
     return (
@@ -84,10 +84,17 @@ def booking_features(rides: DataFrame, customers: DataFrame, drivers: DataFrame)
     )
 
 
-def _smoothed_rate(train: DataFrame, key: str, prior: DataFrame, name: str) -> DataFrame:
-    per_key = train.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_c"))
-    return per_key.crossJoin(F.broadcast(prior)).select(
-        key, ((F.col("_c") + F.lit(SMOOTHING) * F.col("_prior")) / (F.col("_n") + F.lit(SMOOTHING))).alias(name)
+def _earlier_rate(bookings: DataFrame, key: str, prior: DataFrame, name: str) -> DataFrame:
+    """For each key and day, the smoothed cancellation rate of the days before.
+
+    Bookings are counted by day first, so a key with many bookings is a few
+    rows, and joining the result by key and day spreads its bookings."""
+    daily = bookings.groupBy(key, "_day").agg(F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_c"))
+    before = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    past = lambda c: F.coalesce(F.sum(c).over(before), F.lit(0.0))
+    counted = daily.where(F.col(key).isNotNull() & F.col("_day").isNotNull()).select(key, "_day", past("_n").alias("_n"), past("_c").alias("_c"))
+    return counted.crossJoin(F.broadcast(prior)).select(
+        key, "_day", ((F.col("_c") + F.lit(SMOOTHING) * F.col("_prior")) / (F.col("_n") + F.lit(SMOOTHING))).alias(name)
     )
 
 
@@ -105,12 +112,13 @@ def train_and_score(
     """Train on the earliest bookings and score every booking; returns scores, model, cutoff and held-out AUC."""
     feats = materialize(booking_features(rides, customers, drivers), "propensity_features")
     cutoff = feats.agg(F.percentile_approx("booking_timestamp", train_share, 10_000).alias("c")).first()["c"]
-    feats = feats.withColumn("is_train", F.col("booking_timestamp") < F.lit(cutoff))
+    earlier = F.coalesce(F.col("booking_timestamp") < F.lit(cutoff), F.lit(False))
+    feats = feats.withColumn("is_train", earlier).withColumn("_day", F.to_date("booking_timestamp"))
     train = feats.filter("is_train")
     prior = train.agg(F.avg("label").alias("_prior"))
     feats = (
-        feats.join(_smoothed_rate(train, "customer_id", prior, "customer_cancel_rate"), "customer_id", "left")
-        .join(_smoothed_rate(train, "driver_id", prior, "driver_cancel_rate"), "driver_id", "left")
+        feats.join(_earlier_rate(feats, "customer_id", prior, "customer_cancel_rate"), ["customer_id", "_day"], "left")
+        .join(_earlier_rate(feats, "driver_id", prior, "driver_cancel_rate"), ["driver_id", "_day"], "left")
         .crossJoin(F.broadcast(prior))
     )
     filled = feats.select(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresight.operators import audit, cleaning, features, validation
-from faresight.schemas import LABEL_COLUMNS, RIDES_COLUMNS, WAREHOUSE_FEATURES
+from faresight.schemas import LABEL_COLUMNS, RIDES_COLUMNS, TABLE_KEYS, WAREHOUSE_FEATURES
 from faresight.sources.tables import run_id
 
 
@@ -70,13 +70,17 @@ def clean_tables(
 def key_checks(tables: dict[str, DataFrame]) -> DataFrame:
     """Primary keys of all five tables and the customer, driver and vehicle
     references of rides, as one table of violations: ``check``, ``table_name``,
-    ``key_value``, ``row_count``. Empty means every check passes."""
+    ``column_name``, ``key_value``, ``row_count``. Empty means every check passes."""
     pk = validation.primary_key_violations(tables).select(
-        F.lit("primary_key").alias("check"), "table_name", "key_value", "row_count"
+        F.lit("primary_key").alias("check"),
+        "table_name",
+        F.create_map(*[F.lit(x) for pair in TABLE_KEYS.items() for x in pair])[F.col("table_name")].alias("column_name"),
+        "key_value",
+        "row_count",
     )
     fk = validation.foreign_key_violations(
         tables["rides"], tables["customers"], tables["drivers"], tables["vehicles"]
-    ).select(F.lit("foreign_key").alias("check"), F.col("child_column").alias("table_name"), "key_value", "row_count")
+    ).select(F.lit("foreign_key").alias("check"), F.lit("rides").alias("table_name"), F.col("child_column").alias("column_name"), "key_value", "row_count")
     return pk.unionByName(fk)
 
 
@@ -103,8 +107,9 @@ def run(
     collation: str | None = None,
 ) -> WarehouseRun:
     """Run the warehouse job. With ``output_dir`` it writes an untouched
-    snapshot of raw rides, then the cleaned tables, each as Parquet, only if
-    no key check fails. The cleaned rides are written once and read back, so
+    snapshot of raw rides and the reports, then the cleaned tables, each as
+    Parquet, only if no key check fails. The list ``published`` is written
+    last; without it the tables of a run are incomplete and not for use. The cleaned rides are written once and read back, so
     the checks and the publication share one computation."""
     tables = clean_tables(raw, dedup_status=dedup_status, collation=collation)
     result = WarehouseRun(
@@ -124,10 +129,16 @@ def run(
     tables = dict(tables, rides=spark.read.parquet(staged))
     result.tables = tables
     result.violations = key_checks(tables)
+    reports = ("duplicate_keys_before", "duplicate_keys_after", "null_counts", "violations")
+    for name in reports:
+        getattr(result, name).write.mode(mode).parquet(f"{out}/reports/{name}")
+    result.violations = spark.read.parquet(f"{out}/reports/violations")
     if result.violations.isEmpty():
         for name, df in tables.items():
             path = f"{out}/{name}"
             df.write.mode(mode).parquet(path)
             result.output_paths[name] = path
+        listed = spark.createDataFrame(list(result.output_paths.items()), "table_name string, path string")
+        listed.coalesce(1).write.mode(mode).parquet(f"{out}/published")
         result.published = True
     return result

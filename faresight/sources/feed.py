@@ -22,7 +22,8 @@ from faresight.schemas import RIDES_COLUMNS, RIDES_SCHEMA, RIDES_TEXT_LIMITS
 # One CSV field after its separator: a quoted field that runs to the next
 # separator, or any run of non-separator characters. The line is prefixed
 # with one separator so that every field, the first included, follows one.
-FIELD_PATTERN = ',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# Possessive repeats never go back, so long fields need no deep recursion.
+FIELD_PATTERN = ',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 # Text that stands for a missing value.
 NULL_TOKENS = ("", "\\N", "NULL")
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
@@ -42,7 +43,7 @@ def split_fields(line: Column) -> Column:
 
     def unquote(f: Column) -> Column:
         quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
-        inner = F.regexp_replace(F.regexp_extract(f, '^"(.*)"$', 1), '""', '"')
+        inner = F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
         return F.when(quoted, inner).otherwise(f)
 
     return F.transform(raw, unquote)
@@ -187,19 +188,21 @@ _INFER_ORDER = ("bigint", "double", "timestamp_ntz")
 def infer_typed_lines(ride_feed: DataFrame, header_names: list[str]) -> DataFrame:
     """Notebook-style load: NA tokens become NULL and each column gets the
     narrowest of bigint, double, timestamp or string that every non-missing
-    value parses as. Lines with more fields than the header are left out;
-    shorter lines are padded with NULL. The type choice is one aggregate over
+    value parses as. Surplus fields of longer lines are kept in the list
+    ``extra_fields``; shorter lines are padded with NULL. The type choice is one aggregate over
     all lines; only that one-row result reaches the driver."""
     n = len(header_names)
     body = strip_line(F.col("line"))
     fields = ride_feed.filter((F.col("line_no") != 1) & (body != F.lit(""))).withColumn(
         "_fields", split_fields(body)
-    ).filter(F.size("_fields") <= n)
+    )
+    extra = F.when(F.size("_fields") > n, F.slice("_fields", n + 1, F.greatest(F.size("_fields") - n, F.lit(0))))
     text = fields.select(
         "file_name",
         "line_no",
         *[F.when(~F.coalesce(F.get("_fields", i), F.lit("")).isin(*NA_TOKENS), F.get("_fields", i)).alias(name)
           for i, name in enumerate(header_names)],
+        extra.alias("extra_fields"),
     )
     probes = []
     for name in header_names:
@@ -212,12 +215,13 @@ def infer_typed_lines(ride_feed: DataFrame, header_names: list[str]) -> DataFram
     for name in header_names:
         chosen = next((t for t in _INFER_ORDER if failures[f"{name}|{t}"] == 0), "string")
         out.append(F.col(name).cast(chosen).alias(name) if chosen != "string" else F.col(name))
-    return text.select("file_name", "line_no", *out)
+    return text.select("file_name", "line_no", *out, "extra_fields")
 
 
 def header_names(ride_feed: DataFrame) -> list[str]:
-    """Column names from the header line of the export files."""
-    row = ride_feed.filter(F.col("line_no") == 1).select(strip_line(F.col("line")).alias("h")).limit(1).first()
-    if row is None:
-        return [c for c in RIDES_COLUMNS]
-    return [f.strip() for f in row["h"].split(",")]
+    """Column names from the header line of the export files, which all files
+    must share."""
+    headers = ride_feed.filter(F.col("line_no") == 1).select(strip_line(F.col("line")).alias("h")).distinct().take(2)
+    if len(headers) > 1:
+        raise ValueError(f"export files have different headers: {headers[0].h!r} and {headers[1].h!r}")
+    return [f.strip() for f in headers[0].h.split(",")] if headers else list(RIDES_COLUMNS)

@@ -35,13 +35,16 @@ def read_tables(
 def state_root(spark: SparkSession) -> str:
     """Shared folder for stream checkpoints, staged tables and published output.
 
-    The cluster names it in ``spark.checkpoint.dir``; without that setting the
-    session's warehouse folder is used, which is shared storage on a cluster.
+    The cluster names it in ``spark.checkpoint.dir``. A session on one machine
+    can do without and then uses its warehouse folder; elsewhere that folder
+    may be local to each machine, so a missing setting is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_faresight"
     return configured.rstrip("/")
 
@@ -82,47 +85,14 @@ def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Cheap identity of the data under ``paths``: total size, file and
-    folder counts and modification time, each from one file-system call, so
-    a rewrite or an added file gives a new fingerprint."""
-    sc = spark.sparkContext
-    conf = sc._jsc.hadoopConfiguration()
-    parts = []
-    for p in paths:
-        path = sc._jvm.org.apache.hadoop.fs.Path(p)
-        fs = path.getFileSystem(conf)
-        summary = fs.getContentSummary(path)
-        status = fs.getFileStatus(path)
-        parts.append(
-            f"{p}|{summary.getLength()}|{summary.getFileCount()}|{summary.getDirectoryCount()}"
-            f"|{status.getModificationTime()}"
-        )
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
-
-
-def _complete_runs(spark: SparkSession, root: str) -> list[str]:
+def complete_folders(spark: SparkSession, root: str, marker: str) -> list[str]:
+    """Folders under ``root`` that hold the completely written table ``marker``,
+    which jobs write last, oldest first."""
     sc = spark.sparkContext
     path = sc._jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
-    runs = []
-    for status in fs.listStatus(path):
-        child = status.getPath()
-        if status.isDirectory() and fs.exists(sc._jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
-            runs.append(child.toString())
-    return sorted(runs)
-
-
-def stored_once(spark: SparkSession, name: str, inputs: list[str], build) -> DataFrame:
-    """The result of ``build()`` over ``inputs``, written once under the shared
-    state folder and read back by every later call while the inputs are
-    unchanged. Concurrent first calls each write their own complete copy;
-    readers take the first complete one, so a half-written copy is never read."""
-    root = job_folder(spark, name, *inputs, input_fingerprint(spark, inputs))
-    done = _complete_runs(spark, root)
-    if not done:
-        build().write.mode("errorifexists").parquet(f"{root}/{run_id()}")
-        done = _complete_runs(spark, root)
-    return spark.read.parquet(done[0])
+    folders = [status.getPath().toString() for status in fs.listStatus(path) if status.isDirectory()]
+    written = lambda folder: fs.exists(sc._jvm.org.apache.hadoop.fs.Path(f"{folder}/{marker}/_SUCCESS"))
+    return sorted(folder for folder in folders if written(folder))

@@ -144,3 +144,27 @@ def test_late_arrivals_match_a_brute_force(spark, data_root):
     assert [(r.arrival_date, r.booking_month or "") for r in got] == sorted(
         (r.arrival_date, r.booking_month or "") for r in got
     )
+
+
+def test_long_and_unusual_quoted_fields(spark):
+    """Export lines made up for the test."""
+    def line(place):
+        return f'B1,2024-01-01 10:00:00,C1,D1,Mini,"{place}",B,5.00,Cash,0,1.00,10,10,50.00,Completed,50.000'
+
+    places = ["x" * 1_000_000, "a\u0085b, c", "a\u2028b", 'say ""hi""']
+    rows = [("ride_export_2024-01-01_s00.csv", i + 2, line(p)) for i, p in enumerate(places)]
+    parsed = feed.parse_lines(spark.createDataFrame(rows, "file_name string, line_no int, line string"))
+    found = {r.line_no: (r.reason, r.pickup_location) for r in parsed.collect()}
+    assert found[2][0] == "too_long"
+    assert [found[i] for i in (3, 4, 5)] == [(None, "a\u0085b, c"), (None, "a\u2028b"), (None, 'say "hi"')]
+
+
+def test_surplus_fields_are_kept(spark):
+    """Export lines made up for the test."""
+    rows = [("f", 1, "a,b"), ("f", 2, "1,x"), ("f", 3, "2,y,left,over")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    loaded = feed.infer_typed_lines(lines, feed.header_names(lines))
+    assert {(r.a, r.b, tuple(r.extra_fields or ())) for r in loaded.collect()} == {(1, "x", ()), (2, "y", ("left", "over"))}
+    other = spark.createDataFrame([("g", 1, "a,c")], lines.schema)
+    with pytest.raises(ValueError):
+        feed.header_names(lines.union(other))

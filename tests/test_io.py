@@ -5,6 +5,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from faresight.operators.cleaning import dedup_first
 from faresight.plans import feed_load
 from faresight.schemas import CUSTOMERS_SCHEMA, DRIVERS_SCHEMA, RIDES_COLUMNS, RIDES_TEXT_LIMITS
@@ -60,17 +62,24 @@ def test_catalog_register_snapshot_replace_scan(spark, data_root):
     assert preview.count() == 5
 
 
-def test_batch_feed_load_is_rerunnable(spark, data_root, scratch):
+def test_batch_feed_load_is_rerunnable(spark, data_root, scratch, monkeypatch):
     lines = spark.read.parquet(os.path.join(data_root, "odd", "ride_feed.parquet"))
     out = tempfile.mkdtemp(dir=scratch)
     names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
-    first_half = lines.filter(F.col("file_name").isin(names[: len(names) // 2]))
-    feed_load.load(first_half, os.path.join(out, "landing"), os.path.join(out, "quarantine"))
+    feed_load.load(lines.filter(F.col("file_name").isin(names[: len(names) // 2])), out)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    for step in ("accepted", "rejected"):  # stopped before each of the writes
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+            patch.setattr(feed, step, stop)
+            feed_load.load(lines, out)
     for _ in range(2):
-        result = feed_load.load(lines, os.path.join(out, "landing"), os.path.join(out, "quarantine"))
-    landed = spark.read.parquet(result.landing).drop(feed_load.ARRIVAL)
+        feed_load.load(lines, out)
+    landed = feed_load.accepted(spark, out).drop(feed_load.ARRIVAL)
     assert rows_of(landed) == rows_of(feed.load_feed(lines))
-    assert spark.read.parquet(result.quarantine).count() == feed.quarantine_feed(lines).count()
+    assert rows_of(feed_load.rejected(spark, out).drop(feed_load.ARRIVAL)) == rows_of(feed.quarantine_feed(lines))
 
 
 def test_inferred_csv_load_keeps_line_order(spark, scratch):

@@ -37,3 +37,24 @@ def test_model_beats_chance_on_later_bookings(spark):
     assert scores.count() == 4000
     assert scores.filter("cancel_probability < 0 OR cancel_probability > 1").count() == 0
     assert scores.filter("is_train").count() < 4000
+
+
+def test_random_outcomes_teach_nothing(spark):
+    """Rates must not hold a booking's own outcome: with random outcomes the
+    scores of training bookings are no better than chance."""
+    rng = random.Random(5)
+    start = dt.datetime(2024, 1, 1)
+    rows = [
+        (f"B{i}", start + dt.timedelta(minutes=37 * i) if i % 400 else None, f"C{i % 700}", f"D{i % 300}", "Mini", "A", "B",
+         Decimal("5.00"), "Cash", 0, Decimal("1.00"), 10, 10, Decimal("50.00"), rng.choice(["Cancelled", "Completed"]), Decimal("50.000"), i)
+        for i in range(4000)
+    ]
+    rides = spark.createDataFrame(rows, StructType(RIDES_SCHEMA.fields + [StructField("source_order", LongType())]))
+    customers, drivers = (spark.createDataFrame([], s) for s in (CUSTOMERS_SCHEMA, DRIVERS_SCHEMA))
+    scores = propensity.train_and_score(rides, customers, drivers).scores.collect()
+    assert len(scores) == 4000
+    ranked = sorted((r for r in scores if r.is_train), key=lambda r: r.cancel_probability)
+    positive = [i for i, r in enumerate(ranked, 1) if r.cancelled]
+    n = len(positive)
+    auc = (sum(positive) - n * (n + 1) / 2) / (n * (len(ranked) - n))
+    assert 0.45 <= auc <= 0.55

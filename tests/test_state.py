@@ -2,6 +2,9 @@
 
 import os
 
+from pyspark.sql import functions as F
+
+from faresight.plans import jobs
 from faresight.__main__ import job_names
 from faresight.sources import tables
 
@@ -32,23 +35,30 @@ def test_command_line_lists_every_job():
     assert len(names) >= 79
 
 
-def test_stored_once_builds_once_per_input_version(spark, scratch):
+def test_jobs_read_the_given_tables(spark, data_root, scratch):
+    """A file replaced by another of the same size changes the result."""
     import tempfile
 
+    rides = tables.read_table(spark, os.path.join(data_root, "sf0.001"), "rides").limit(40)
     folder = tempfile.mkdtemp(dir=scratch)
-    path = os.path.join(folder, "t.parquet")
-    spark.range(10).write.parquet(path)
-    builds = []
-
-    def build():
-        builds.append(1)
-        return spark.read.parquet(path).selectExpr("id * 2 AS x")
-
-    first = tables.stored_once(spark, "doubled", [path], build)
-    second = tables.stored_once(spark, "doubled", [path], build)
-    assert len(builds) == 1
-    assert sorted(r.x for r in second.collect()) == sorted(r.x for r in first.collect()) == list(range(0, 20, 2))
-    spark.range(10, 12).write.mode("append").parquet(path)
-    third = tables.stored_once(spark, "doubled", [path], build)
-    assert len(builds) == 2
-    assert third.count() == 12
+    for prefix in ("RB-A", "RB-B"):
+        own = rides.withColumn("booking_id", F.concat(F.lit(prefix), F.col("source_order").cast("string")))
+        own.coalesce(1).write.mode("overwrite").parquet(f"{folder}/rides.parquet/part=1")
+        spark.catalog.refreshByPath(f"{folder}/rides.parquet")
+        shown = jobs.rides_by_driver(spark, folder)
+        assert shown.agg(F.sum("total_ride")).first()[0] == 40
+        found = jobs._warehouse_rides(spark, folder)
+        assert found.where(F.col("booking_id").startswith(prefix)).count() == 40
+
+
+def test_warehouse_and_notebook_jobs_write_their_outputs(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    for job, name, outputs in (
+        (jobs.warehouse_clean_rides, "warehouse", ["raw_rides_snapshot", "reports/null_counts", "reports/violations"]),
+        (jobs.notebook_clean_rides, "notebook", ["reports/dedup_report", "reports/missing_keys"]),
+    ):
+        rows = [job(spark, folder).count() for _ in range(2)]
+        assert rows[0] == rows[1] > 0
+        root = tables.job_folder(spark, name, folder)
+        for output in outputs:
+            assert len(tables.complete_folders(spark, root, output)) >= 2
