@@ -39,6 +39,8 @@ from faresight.llm.storage import stored
 
 # Shingles in the broadcast list of common ones: 8 bytes each.
 COMMON_SHINGLES = 1 << 17
+# Bits of the sketch that is compared while sets are paired.
+SHORT_BITS = 256
 # Sets compared with a hub before the remaining pairs are compared.
 HUB_ROUNDS = 2
 
@@ -89,9 +91,9 @@ def published(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndar
     return np.unique(np.concatenate(out))
 
 
-def bit_sketch(shingles: np.ndarray) -> bytes:
-    """Parity of the shingles that fall on each of n to 2n bits, for n shingles."""
-    bits = 1 << max(6, len(shingles).bit_length())
+def bit_sketch(shingles: np.ndarray, bits: int | None = None) -> bytes:
+    """Parity of the shingles that fall on each bit; n to 2n bits for n shingles."""
+    bits = bits or 1 << max(6, len(shingles).bit_length())
     odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
@@ -140,25 +142,29 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 out = []
                 for shingles in shingle_sets(texts, words):
                     if not len(shingles):
-                        out.append((0, None, None, None))
+                        out.append((0, None, None, None, None))
                         continue
                     set_id = int(mixed(np.array([mixed(shingles).sum() ^ np.uint64(len(shingles))])).view(np.int64)[0])
                     new = set_id not in seen
                     seen.add(set_id)
                     out.append(
                         (len(shingles), set_id, *(
-                            (published(shingles, percent, common.value).view(np.int64), bit_sketch(shingles)) if new else (None, None)
+                            (
+                                published(shingles, percent, common.value).view(np.int64),
+                                bit_sketch(shingles),
+                                np.frombuffer(bit_sketch(shingles, SHORT_BITS), np.int64),
+                            ) if new else (None, None, None)
                         ))
                     )
-                sizes, ids, tokens, sketches = zip(*out)
+                sizes, ids, tokens, sketches, short = zip(*out)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("id"), rows.column("row"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                     pa.array(tokens, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-                    ["id", "row", "size", "set_id", "tokens", "sketch"],
+                     pa.array(tokens, pa.list_(pa.int64())), pa.array(sketches, pa.binary()), pa.array(short, pa.list_(pa.int64()))],
+                    ["id", "row", "size", "set_id", "tokens", "sketch", "short"],
                 )
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"id {id_type}, row long, size long, set_id long, tokens array<long>, sketch binary")
+    return docs.mapInArrow(sign, f"id {id_type}, row long, size long, set_id long, tokens array<long>, sketch binary, short array<long>")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -196,7 +202,7 @@ def _groups(docs: DataFrame, id_column: str, text_column: str, words: int, perce
     )
     wanted = shared.select("set_id").distinct()
     chosen = signed.where("tokens is not null").join(wanted, "set_id", "left_semi")
-    chosen = chosen.groupBy("set_id").agg(F.min_by(F.struct("row", "size", "sketch"), "row").alias("s")).select("set_id", "s.*")
+    chosen = chosen.groupBy("set_id").agg(F.min_by(F.struct("row", "size", "sketch", "short"), "row").alias("s")).select("set_id", "s.*")
     sketches = stored(chosen, "sketches")
     sets = stored(_sets_of(source, sketches, words), "sets")
 
@@ -205,14 +211,20 @@ def _groups(docs: DataFrame, id_column: str, text_column: str, words: int, perce
     for step in range(HUB_ROUNDS + 1):
         members = shared.join(labels, shared.set_id == labels.node).select("token", "set_id", "root")
         if step < HUB_ROUNDS:
-            hub = F.min(F.struct(F.xxhash64("set_id", F.lit(step)), "set_id", "root")).over(by_token)
+            # First one hub for most of a group, then another for each segment.
+            choice = F.xxhash64("set_id", "token") if step else F.xxhash64("set_id")
+            hub = F.min(F.struct(choice, "set_id", "root")).over(by_token)
             apart = members.withColumn("hub", hub).where("root != hub.root")
             pairs = apart.select(F.col("set_id").alias("x"), F.col("hub.set_id").alias("y"))
         else:
             split = members.withColumn("low", F.min("root").over(by_token)).withColumn("high", F.max("root").over(by_token))
             split = split.where("low != high").select("token", "set_id", "root")
-            other = split.select("token", F.col("set_id").alias("y"), F.col("root").alias("other"))
-            pairs = split.join(other, "token").where("root < other").select(F.col("set_id").alias("x"), "y")
+            split = split.join(sketches.select("set_id", "size", "short"), "set_id")
+            other = split.select("token", *[F.col(c).alias(f"other_{c}") for c in ("set_id", "root", "size", "short")])
+            apart = sum(F.bit_count(F.col("short")[i].bitwiseXOR(F.col("other_short")[i])) for i in range(SHORT_BITS // 64))
+            near = apart * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
+            pairs = split.join(other, "token").where((F.col("root") < F.col("other_root")) & near)
+            pairs = pairs.select(F.col("set_id").alias("x"), F.col("other_set_id").alias("y"))
         pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
