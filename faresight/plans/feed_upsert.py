@@ -4,35 +4,59 @@ The stored table is Parquet partitioned by each booking's home month (the
 month of its booking time when it was first stored) and a hash bucket of
 ``booking_id``. A booking never changes partition: a later version is written
 to the stored row's home even if its time moved. A merge therefore rewrites
-only the (month, bucket) partitions that receive feed rows, which for a daily
-feed are the recent months, never the whole table; and every rewritten
-partition holds at least the rows it receives, so no stale partition is left
-behind.
-
-Per booking, the last-arriving feed row (arrival date in the file name, then
-file name, then line) replaces the stored row or is inserted. Applying the
-same feed again gives the same table, so a rerun after a stop is safe: the
-new bucket contents are first staged in full, then swapped in with a dynamic
-partition overwrite.
+only the partitions that receive feed rows, which for a daily feed are the
+recent months.
+
+Nothing that was written is ever changed. Each merge writes the new contents
+of its partitions to a folder of its own and, last of all, a manifest that
+lists the folder of every partition. Readers use the newest complete manifest,
+so a merge that stops on its way leaves the table as it was, and its files are
+merged by the next run::
+
+    <table>/rides/run=<run>/home_month=<month>/key_bucket=<n>/
+    <table>/runs/<run>/{parsed,quarantine,incoming,files,manifest}/
+
+Every booking keeps the place of the line it came from: the arrival date in the
+file name, then file name, then line. Only a later line replaces it, so files
+may arrive in any order. The runs of one table must follow each other; folders
+that no manifest in use lists can be removed by hand.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructType
 
 from faresight.operators.cleaning import dedup_latest
-from faresight.schemas import RIDES_COLUMNS
+from faresight.schemas import RIDES_COLUMNS, RIDES_SCHEMA
 from faresight.sources import feed
-from faresight.sources.tables import is_directory, run_id
+from faresight.sources.tables import complete_folders, content_hash
 
 BUCKET = "key_bucket"
 HOME = "home_month"
 PARTITIONS = [HOME, BUCKET]
-# Buckets per month; size them so one (month, bucket) partition is about a
-# file's worth of data (a few hundred MB).
+# Buckets per month; Spark splits a partition that is larger than a file's
+# worth of data over several files.
 DEFAULT_BUCKETS = 16
 
+STORED_COLUMNS = [*RIDES_COLUMNS, "last_source", "file_name", "line_no", *PARTITIONS]
+STORED_SCHEMA = (
+    StructType([RIDES_SCHEMA[c] for c in RIDES_COLUMNS])
+    .add("last_source", StringType())
+    .add("file_name", StringType())
+    .add("line_no", IntegerType())
+    .add(HOME, StringType())
+    .add(BUCKET, IntegerType())
+)
+FILES_SCHEMA = "file_name string, content string"
+MANIFEST_SCHEMA = f"{HOME} string, {BUCKET} int, run string"
+
+# The run that holds each partition, by home month and bucket.
+Manifest = dict[tuple[str, int], str]
+
 
 def key_bucket(buckets: int) -> F.Column:
     """Hash bucket of the booking id, in ``[0, buckets)``."""
@@ -44,12 +68,19 @@ def own_month() -> F.Column:
     return F.coalesce(F.date_format("booking_timestamp", "yyyy-MM"), F.lit("none"))
 
 
+def line_place(file_name: str = "file_name", line_no: str = "line_no") -> F.Column:
+    """Place of an export line in the order of arrival."""
+    return F.struct(feed.arrival_date(F.col(file_name)), F.col(file_name), F.col(line_no))
+
+
 def initial_table(rides: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Raw rides reduced to one row per booking, newest timestamp first."""
     return (
         dedup_latest(rides)
         .select(*RIDES_COLUMNS)
         .withColumn("last_source", F.lit("table"))
+        .withColumn("file_name", F.lit(None).cast("string"))
+        .withColumn("line_no", F.lit(None).cast("int"))
         .withColumn(HOME, own_month())
         .withColumn(BUCKET, key_bucket(buckets))
     )
@@ -57,76 +88,124 @@ def initial_table(rides: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame
 
 def latest_feed_rows(feed_rows: DataFrame) -> DataFrame:
     """The last-arriving feed row of every booking with a non-NULL id."""
-    order = Window.partitionBy("booking_id").orderBy(
-        feed.arrival_date(F.col("file_name")).desc_nulls_last(),
-        F.col("file_name").desc(),
-        F.col("line_no").desc(),
-    )
-    return (
-        feed_rows.filter(F.col("booking_id").isNotNull())
-        .withColumn("_rank", F.row_number().over(order))
-        .filter("_rank = 1")
-        .select(*RIDES_COLUMNS)
-        .withColumn("last_source", F.lit("feed"))
-    )
+    row = F.struct(*RIDES_COLUMNS, F.lit("feed").alias("last_source"), "file_name", F.col("line_no").cast("int").alias("line_no"))
+    known = feed_rows.filter(F.col("booking_id").isNotNull())
+    return known.groupBy(F.col("booking_id").alias("_key")).agg(F.max_by(row, line_place()).alias("_row")).select("_row.*")
 
 
-def merged_partitions(stored: DataFrame, latest: DataFrame, buckets: int) -> DataFrame:
-    """New contents of every (home month, bucket) partition the feed touches.
+def incoming_rows(stored: DataFrame, latest: DataFrame, buckets: int) -> DataFrame:
+    """Feed rows that are new or later than the stored row, with their home.
 
-    Feed rows of stored bookings go to the stored row's home; new bookings go
-    to their own month. Only the key and partition columns of the stored table
-    are read to find the homes."""
-    keys = latest.select("booking_id")
-    homes = stored.select("booking_id", HOME, BUCKET).join(keys, "booking_id", "left_semi")
-    incoming = (
+    Rows of stored bookings go to the stored row's home; new bookings go to
+    their own month. Only keys and places of the stored table are read."""
+    homes = stored.select(
+        "booking_id", *PARTITIONS, F.col("file_name").alias("_file"), F.col("line_no").alias("_line")
+    ).join(latest.select("booking_id"), "booking_id", "left_semi")
+    return (
         latest.join(homes, "booking_id", "left")
+        .filter(F.col("_file").isNull() | (line_place("_file", "_line") <= line_place()))
         .withColumn(HOME, F.coalesce(F.col(HOME), own_month()))
         .withColumn(BUCKET, F.coalesce(F.col(BUCKET), key_bucket(buckets)))
+        .select(*STORED_COLUMNS)
     )
-    touched = incoming.select(*PARTITIONS).distinct()
-    kept = stored.join(touched, PARTITIONS, "left_semi").join(keys, "booking_id", "left_anti")
-    return kept.unionByName(incoming.select(*stored.columns))
-
-
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write (home month, bucket) partitions, each partition's rows clustered
-    in one task so it gets one file per write rather than one per task."""
-    (
-        df.repartition(*PARTITIONS).write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(path)
-    )
 
 
-def upsert(
-    spark: SparkSession,
-    table_path: str,
-    feed_lines: DataFrame,
-    work_dir: str,
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """Merge typed feed rows into the stored table at ``table_path``. This
-    run's staged partitions and rejected lines go to a new run folder under
-    ``work_dir``. Returns the stored table as read back."""
-    run = f"{work_dir.rstrip('/')}/{run_id()}"
-    parsed = feed.parse_lines(feed_lines)
-    feed.rejected(parsed).write.mode("errorifexists").parquet(f"{run}/quarantine")
+def file_contents(feed_lines: DataFrame) -> DataFrame:
+    """``file_name`` and a hash of all lines of each export file."""
+    return feed_lines.groupBy("file_name").agg(content_hash("line_no", "line").alias("content"))
+
+
+def _newest(spark: SparkSession, table_path: str) -> str | None:
+    """Folder of the newest complete run."""
+    return max(complete_folders(spark, f"{table_path}/runs", "manifest"), default=None)
+
+
+def _manifest(spark: SparkSession, run_folder: str) -> Manifest:
+    """One entry for each partition of the table."""
+    rows = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{run_folder}/manifest").collect()
+    return {(r[HOME], r[BUCKET]): r.run for r in rows}
+
+
+def _partitions(spark: SparkSession, table_path: str, manifest: Manifest) -> DataFrame:
+    """The stored rows of the partitions in ``manifest``; no others are listed."""
+    if not manifest:
+        return spark.createDataFrame([], STORED_SCHEMA)
+    root = f"{table_path}/rides"
+    paths = [f"{root}/run={run}/{HOME}={month}/{BUCKET}={bucket}" for (month, bucket), run in manifest.items()]
+    return spark.read.schema(STORED_SCHEMA).option("basePath", root).parquet(*paths).select(*STORED_COLUMNS)
+
+
+def _next_run(newest: str | None) -> str:
+    """A name for the next run; names sort in the order of the runs."""
+    number = int(newest.rsplit("/", 1)[-1].split("-")[0]) + 1 if newest else 1
+    return f"{number:010d}-{uuid.uuid4().hex}"
+
+
+def _publish(spark: SparkSession, table_path: str, run: str, rows: DataFrame, files: DataFrame, manifest: Manifest) -> None:
+    """Write the partitions in ``rows``, the files merged so far and then the
+    manifest, which puts the run into effect."""
+    # Rows of a partition meet in one task, or in several if there are many.
+    rows.hint("rebalance", *PARTITIONS).write.partitionBy(*PARTITIONS).parquet(f"{table_path}/rides/run={run}")
+    files.coalesce(1).write.parquet(f"{table_path}/runs/{run}/files")
+    touched = spark.read.schema(STORED_SCHEMA).parquet(f"{table_path}/rides/run={run}").select(*PARTITIONS).distinct().collect()
+    current = manifest | {(r[HOME], r[BUCKET]): run for r in touched}
+    listed = spark.createDataFrame([(*place, name) for place, name in current.items()], MANIFEST_SCHEMA)
+    listed.coalesce(1).write.parquet(f"{table_path}/runs/{run}/manifest")
+
+
+def ensure_table(spark: SparkSession, table_path: str, rides: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Create the stored table from raw rides unless it is complete already."""
+    if _newest(spark, table_path) is None:
+        _publish(spark, table_path, _next_run(None), initial_table(rides, buckets), spark.createDataFrame([], FILES_SCHEMA), {})
+
+
+def upsert(spark: SparkSession, table_path: str, feed_lines: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Merge the export files that are new or changed since the last merge into
+    the table at ``table_path``, and return the table. Rejected lines go to the
+    quarantine, see ``read_quarantine``. Without new files nothing is written."""
+    newest = _newest(spark, table_path)
+    if newest is None:
+        raise ValueError(f"no stored rides table at {table_path}")
+    merged = spark.read.schema(FILES_SCHEMA).parquet(f"{newest}/files")
+    files = file_contents(feed_lines)
+    new = files.join(merged, (files.file_name.eqNullSafe(merged.file_name)) & (files.content == merged.content), "left_anti")
+    run = _next_run(newest)
+    folder = f"{table_path}/runs/{run}"
+    if new.isEmpty():
+        return read_table(spark, table_path)
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    names = new.select(F.col("file_name").alias("_new"))
+    lines = feed_lines.join(F.broadcast(names), F.col("file_name").eqNullSafe(F.col("_new")), "left_semi")
+    parsed = stored(feed.parse_lines(lines), "parsed")
+    stored(feed.rejected(parsed), "quarantine")
+    manifest = _manifest(spark, newest)
     latest = latest_feed_rows(feed.accepted(parsed))
-    stored = spark.read.parquet(table_path)
-    staging = f"{run}/staging"
-    write_table(merged_partitions(stored, latest, buckets), staging, mode="errorifexists")
-    write_table(spark.read.parquet(staging), table_path)
+    incoming = stored(incoming_rows(_partitions(spark, table_path, manifest), latest, buckets), "incoming")
+
+    touched = {(r[HOME], r[BUCKET]) for r in incoming.select(*PARTITIONS).distinct().collect()}
+    before = _partitions(spark, table_path, {place: name for place, name in manifest.items() if place in touched})
+    kept = before.join(incoming.select("booking_id"), "booking_id", "left_anti").select(*STORED_COLUMNS)
+    older = merged.join(new.select("file_name"), "file_name", "left_anti")
+    _publish(spark, table_path, run, kept.unionByName(incoming), older.unionByName(new), manifest)
     return read_table(spark, table_path)
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored table: the 16 ride columns and ``last_source``."""
-    return spark.read.parquet(table_path).select(*RIDES_COLUMNS, "last_source")
-
-
-def ensure_table(spark: SparkSession, table_path: str, rides: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Create the stored table from raw rides unless it already exists."""
-    if not is_directory(spark, table_path):
-        write_table(initial_table(rides, buckets), table_path, mode="errorifexists")
+    manifest = _manifest(spark, _newest(spark, table_path))
+    return _partitions(spark, table_path, manifest).select(*RIDES_COLUMNS, "last_source")
+
+
+def read_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rejected lines of all merged files, with the reason. A file that was
+    merged again after a change is there with each version."""
+    runs = f"{table_path}/runs"
+    merges = set(complete_folders(spark, runs, "manifest")) & set(complete_folders(spark, runs, "quarantine"))
+    schema = "file_name string, line_no int, line string, reason string"
+    if not merges:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{run}/quarantine" for run in sorted(merges)])

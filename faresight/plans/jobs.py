@@ -15,7 +15,7 @@ from faresight.operators import audit, cleaning, insights, reports, sketches, va
 from faresight.plans import dashboard, feed_load, feed_upsert, notebook, propensity, warehouse
 from faresight.schemas import LABEL_COLUMNS, RAW_TABLES, RIDES_COLUMNS
 from faresight.sources import feed
-from faresight.sources.tables import job_folder, read_table, read_tables, run_id, table_path
+from faresight.sources.tables import content_hash, job_folder, read_table, read_tables, run_id, table_path
 from faresight.streaming import feed_stream, rides_stream
 
 
@@ -369,11 +369,14 @@ def ride_feed_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ride_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored, deduplicated rides table after merging the export feed."""
-    root = job_folder(spark, "feed_upsert", table_path(tables_dir, "rides"), table_path(tables_dir, "ride_feed"))
-    table = f"{root}/rides"
-    feed_upsert.ensure_table(spark, table, read_table(spark, tables_dir, "rides"))
-    return feed_upsert.upsert(spark, table, read_table(spark, tables_dir, "ride_feed"), f"{root}/runs")
+    """The stored, deduplicated rides table after merging the export feed.
+
+    Each version of the raw rides starts a stored table of its own."""
+    rides = read_table(spark, tables_dir, "rides")
+    version = rides.agg(content_hash(*rides.columns).alias("version")).first().version
+    root = job_folder(spark, "feed_upsert", table_path(tables_dir, "rides"), version, table_path(tables_dir, "ride_feed"))
+    feed_upsert.ensure_table(spark, root, rides)
+    return feed_upsert.upsert(spark, root, read_table(spark, tables_dir, "ride_feed"))
 
 
 # --- approximate summaries, model and scheduled refresh ------------------------

@@ -10,7 +10,8 @@ import hashlib
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faresight.schemas import RAW_TABLES
 
@@ -50,7 +51,7 @@ def state_root(spark: SparkSession) -> str:
 
 
 # Version of the layout of job folders; a new layout starts from fresh state.
-STATE_LAYOUT = 3
+STATE_LAYOUT = 4
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
@@ -59,6 +60,13 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{state_root(spark)}/v{STATE_LAYOUT}/{job}/{digest}"
 
 
+def content_hash(*columns: str) -> Column:
+    """Aggregate that tells tables with different rows apart, whatever the
+    order of their rows. It reads the values, not the dates or sizes of files."""
+    total = F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))
+    return F.concat_ws("-", F.count(F.lit(1)), total)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing folder, on any Hadoop file system."""
     sc = spark.sparkContext
