@@ -28,7 +28,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from faresight.operators.cleaning import dedup_latest
 from faresight.schemas import RIDES_COLUMNS, RIDES_SCHEMA
@@ -38,9 +38,9 @@ from faresight.sources.tables import complete_folders, content_hash
 BUCKET = "key_bucket"
 HOME = "home_month"
 PARTITIONS = [HOME, BUCKET]
-# Buckets per month; Spark splits a partition that is larger than a file's
-# worth of data over several files.
-DEFAULT_BUCKETS = 16
+# Rides for each bucket, over all months. A month of a few years of rides then
+# has about a million rows in each bucket.
+BUCKET_RIDES = 25_000_000
 
 STORED_COLUMNS = [*RIDES_COLUMNS, "last_source", "file_name", "line_no", *PARTITIONS]
 STORED_SCHEMA = (
@@ -73,7 +73,7 @@ def line_place(file_name: str = "file_name", line_no: str = "line_no") -> F.Colu
     return F.struct(feed.arrival_date(F.col(file_name)), F.col(file_name), F.col(line_no))
 
 
-def initial_table(rides: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def initial_table(rides: DataFrame, buckets: int) -> DataFrame:
     """Raw rides reduced to one row per booking, newest timestamp first."""
     return (
         dedup_latest(rides)
@@ -127,12 +127,15 @@ def _manifest(spark: SparkSession, run_folder: str) -> Manifest:
 
 
 def _partitions(spark: SparkSession, table_path: str, manifest: Manifest) -> DataFrame:
-    """The stored rows of the partitions in ``manifest``; no others are listed."""
+    """The stored rows of the partitions in ``manifest``. The condition is on
+    partition columns alone, so files of others are not read."""
     if not manifest:
         return spark.createDataFrame([], STORED_SCHEMA)
     root = f"{table_path}/rides"
-    paths = [f"{root}/run={run}/{HOME}={month}/{BUCKET}={bucket}" for (month, bucket), run in manifest.items()]
-    return spark.read.schema(STORED_SCHEMA).option("basePath", root).parquet(*paths).select(*STORED_COLUMNS)
+    runs = [f"{root}/run={run}" for run in sorted(set(manifest.values()))]
+    rows = spark.read.schema(StructType([*STORED_SCHEMA.fields, StructField("run", StringType())])).option("basePath", root).parquet(*runs)
+    wanted = [f"{run}/{month}/{bucket}" for (month, bucket), run in manifest.items()]
+    return rows.where(F.concat_ws("/", "run", *PARTITIONS).isin(wanted)).select(*STORED_COLUMNS)
 
 
 def _next_run(newest: str | None) -> str:
@@ -153,13 +156,15 @@ def _publish(spark: SparkSession, table_path: str, run: str, rows: DataFrame, fi
     listed.coalesce(1).write.parquet(f"{table_path}/runs/{run}/manifest")
 
 
-def ensure_table(spark: SparkSession, table_path: str, rides: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Create the stored table from raw rides unless it is complete already."""
+def ensure_table(spark: SparkSession, table_path: str, rides: DataFrame, buckets: int | None = None) -> None:
+    """Create the stored table from raw rides unless it is complete already,
+    with as many buckets a month as the number of rides asks for."""
     if _newest(spark, table_path) is None:
+        buckets = buckets or 1 + rides.count() // BUCKET_RIDES
         _publish(spark, table_path, _next_run(None), initial_table(rides, buckets), spark.createDataFrame([], FILES_SCHEMA), {})
 
 
-def upsert(spark: SparkSession, table_path: str, feed_lines: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def upsert(spark: SparkSession, table_path: str, feed_lines: DataFrame) -> DataFrame:
     """Merge the export files that are new or changed since the last merge into
     the table at ``table_path``, and return the table. Rejected lines go to the
     quarantine, see ``read_quarantine``. Without new files nothing is written."""
@@ -183,6 +188,7 @@ def upsert(spark: SparkSession, table_path: str, feed_lines: DataFrame, buckets:
     parsed = stored(feed.parse_lines(lines), "parsed")
     stored(feed.rejected(parsed), "quarantine")
     manifest = _manifest(spark, newest)
+    buckets = 1 + max((bucket for _, bucket in manifest), default=0)
     latest = latest_feed_rows(feed.accepted(parsed))
     incoming = stored(incoming_rows(_partitions(spark, table_path, manifest), latest, buckets), "incoming")
 

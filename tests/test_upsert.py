@@ -45,7 +45,7 @@ def test_merge_matches_brute_force_and_is_idempotent(spark, data_root, scratch):
     work = tempfile.mkdtemp(dir=scratch)
     table = os.path.join(work, "rides")
     feed_upsert.ensure_table(spark, table, rides, buckets=8)
-    result = feed_upsert.upsert(spark, table, lines, buckets=8)
+    result = feed_upsert.upsert(spark, table, lines)
 
     expected = _expected(rides.toPandas(), feed.load_feed(lines).toPandas())
     got = {r.booking_id: tuple(r) for r in result.collect()}
@@ -55,7 +55,7 @@ def test_merge_matches_brute_force_and_is_idempotent(spark, data_root, scratch):
         assert tuple(_norm(v) for v in row) == tuple(_norm(v) for v in expected[k]), k
 
     first, files = rows_of(result), _files(table)
-    assert rows_of(feed_upsert.upsert(spark, table, lines, buckets=8)) == first
+    assert rows_of(feed_upsert.upsert(spark, table, lines)) == first
     assert _files(table) == files, "a run without new files writes nothing"
     assert rows_of(feed_upsert.read_quarantine(spark, table)) == rows_of(feed.quarantine_feed(lines))
 
@@ -101,7 +101,7 @@ def test_moved_booking_stays_home_and_other_partitions_are_not_rewritten(spark,
     table, rides = _stored_rides(spark, scratch)
     feed_upsert.ensure_table(spark, table, rides, buckets=2)
     before = _files(table)
-    result = {r.booking_id: r for r in feed_upsert.upsert(spark, table, _export(spark, FEBRUARY), buckets=2).collect()}
+    result = {r.booking_id: r for r in feed_upsert.upsert(spark, table, _export(spark, FEBRUARY)).collect()}
     assert set(result) == {"B1", "B2", "B3"}
     assert result["B1"].booking_status == "Cancelled" and result["B1"].last_source == "feed"
     assert result["B1"].booking_timestamp == dt.datetime(2024, 2, 9, 8)
