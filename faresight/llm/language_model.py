@@ -1,22 +1,18 @@
-"""Language-model scores from a Bloom filter of quantised pair counts.
+"""Language-model scores from the counts of words and word pairs.
 
-Counts of single words are exact. Counts of word pairs are kept in one Bloom
-filter of fixed size, which every worker gets: a pair seen c times is entered
-once for each level up to log2(c), so probing level after level until one is
-missing gives its count to a factor of two. A word's probability mixes its
-share after the word before with its share in the corpus. Several mixtures
-score each text, and their mean counts, so a text of familiar phrases gains
-from the pairs and any other text loses next to nothing.
+All counts are exact. A word's probability mixes its share after the word
+before with its share in the corpus. Several mixtures score each text, and
+their mean counts, so a text of familiar phrases gains from the pairs and any
+other text loses next to nothing.
 
 Texts are dealt into chunks that fit in memory. Each chunk sends its different
 words and pairs with their counts, packed into arrays, to the task that adds
-up their range of hashes, and gets back the totals of its own words.
+up their range of hashes, and gets back the totals of its own. No task holds
+the counts of the whole corpus, so they can grow with it.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
@@ -25,12 +21,6 @@ from faresight.llm.hashing import mixed, word_hashes
 from faresight.llm.storage import stored
 
 CHUNK_BYTES = 24 << 20
-# Size of the filter, which is broadcast: 32 MB.
-FILTER_BITS = 1 << 28
-PROBES = 5
-# Pairs seen less often than this are not entered; where even these would
-# fill more than half of the filter's bits, the next levels go too.
-MIN_PAIRS = 2
 # Weights of the pairs in the mixtures.
 WEIGHTS = (0.0, 0.05, 0.2, 0.5, 0.8, 0.95)
 END = np.uint64(0x5EED)
@@ -48,39 +38,6 @@ def pairs_of(tokens: np.ndarray) -> np.ndarray:
     return mixed(mixed(before) + tokens)
 
 
-def places(pairs: np.ndarray, level: int, bits: int) -> np.ndarray:
-    """The bits of each pair at a level, a row for each probe."""
-    keys = mixed(pairs + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
-    step = mixed(keys) | np.uint64(1)
-    return np.stack([(keys + np.uint64(i) * step) % np.uint64(bits) for i in range(PROBES)]).astype(np.int64)
-
-
-def build_filter(pairs: np.ndarray, counts: np.ndarray, bits: int) -> np.ndarray:
-    """A packed filter of the counts, each rounded down to a power of two."""
-    levels = np.floor(np.log2(np.maximum(counts, 1))).astype(int)
-    least = int(math.log2(MIN_PAIRS))
-    while levels.max(initial=0) > least and PROBES * np.maximum(levels - least + 1, 0).sum() > 0.7 * bits:
-        least += 1
-    out = np.zeros(bits, bool)
-    for level in range(least, levels.max(initial=-1) + 1):
-        # The first level holds every pair that is entered.
-        out[places(pairs[levels >= level], level - least, bits).ravel()] = True
-    return np.append(np.packbits(out), np.uint8(least))
-
-
-def probe(filter_: np.ndarray, pairs: np.ndarray, bits: int) -> np.ndarray:
-    """The count of each pair as a power of two, 0 if it is not in the filter."""
-    found, open_ = np.zeros(len(pairs)), np.arange(len(pairs))
-    for level in range(64):
-        at = places(pairs[open_], level, bits)
-        hit = ((filter_[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).all(axis=0)
-        open_ = open_[hit]
-        if not len(open_):
-            return found
-        found[open_] = 2.0 ** (level + int(filter_[-1]))
-    return found
-
-
 def _packed(keys: np.ndarray, counts: np.ndarray, ranges: int) -> tuple[list[bytes], list[bytes]]:
     """Sorted keys and their counts, cut into equal ranges of the hashes."""
     edges = np.array([(r << 64) // ranges for r in range(1, ranges)], np.uint64)
@@ -89,7 +46,7 @@ def _packed(keys: np.ndarray, counts: np.ndarray, ranges: int) -> tuple[list[byt
 
 
 COUNTED = "chunk long, range long, words binary, word_counts binary, pairs binary, pair_counts binary"
-MERGED = "chunk long, range long, words binary, totals binary, filter binary, tokens long, distinct long"
+MERGED = "chunk long, range long, words binary, totals binary, pair_totals binary, tokens long, distinct long"
 
 
 def _count(ranges: int):
@@ -98,7 +55,8 @@ def _count(ranges: int):
         training = np.repeat(table.column("training").to_numpy(zero_copy_only=False), sizes)
         words, place = np.unique(tokens, return_inverse=True)
         found = np.bincount(place, weights=training, minlength=len(words))
-        pairs, times = np.unique(pairs_of(tokens)[training], return_counts=True)
+        pairs, place = np.unique(pairs_of(tokens), return_inverse=True)
+        times = np.bincount(place, weights=training, minlength=len(pairs))
         columns = [*_packed(words, found, ranges), *_packed(pairs, times, ranges)]
         chunk = table.column("chunk")[0].as_py()
         schema = pa.schema([("chunk", pa.int64()), ("range", pa.int64()), *[(n, pa.binary()) for n in ("words", "word_counts", "pairs", "pair_counts")]])
@@ -107,28 +65,25 @@ def _count(ranges: int):
     return count
 
 
-def _totals(keys: list[bytes], counts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _totals(keys: list[bytes], counts: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
+    """The total of each different key, and those of the keys in each list."""
     every, place = np.unique(np.frombuffer(b"".join(keys), np.uint64), return_inverse=True)
-    return every, np.bincount(place, weights=np.frombuffer(b"".join(counts), np.uint32), minlength=len(every)).astype(np.int64)
+    totals = np.bincount(place, weights=np.frombuffer(b"".join(counts), np.uint32), minlength=len(every)).astype(np.int64)
+    ends = np.cumsum([len(own) // 8 for own in keys])
+    return totals, [own.tobytes() for own in np.split(totals[place], ends[:-1])]
 
 
-def _merge(bits: int):
-    def merge(table: pa.Table) -> pa.Table:
-        read = lambda name: table.column(name).to_pylist()
-        words, totals = _totals(read("words"), read("word_counts"))
-        back = [totals[np.searchsorted(words, np.frombuffer(own, np.uint64))].tobytes() for own in read("words")]
-        filter_ = build_filter(*_totals(read("pairs"), read("pair_counts")), bits).tobytes()
-        first = lambda x: [x, *[None] * (table.num_rows - 1)]
-        schema = pa.schema([("chunk", pa.int64()), ("range", pa.int64()), ("words", pa.binary()), ("totals", pa.binary()), ("filter", pa.binary()), ("tokens", pa.int64()), ("distinct", pa.int64())])
-        columns = [read("chunk"), read("range"), read("words"), back, first(filter_), first(int(totals.sum())), first(int((totals > 0).sum()))]
-        return pa.table(columns, schema=schema)
+def _merge(table: pa.Table) -> pa.Table:
+    read = lambda name: table.column(name).to_pylist()
+    totals, of_words = _totals(read("words"), read("word_counts"))
+    _, of_pairs = _totals(read("pairs"), read("pair_counts"))
+    first = lambda x: pa.array([x, *[None] * (table.num_rows - 1)], pa.int64())
+    columns = [table.column("chunk"), table.column("range"), table.column("words"), pa.array(of_words), pa.array(of_pairs)]
+    names = ["chunk", "range", "words", "totals", "pair_totals", "tokens", "distinct"]
+    return pa.table([*columns, first(int(totals.sum())), first(int((totals > 0).sum()))], names=names)
 
-    return merge
 
-
-def language_scores(
-    docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text", filter_bits: int = FILTER_BITS
-) -> DataFrame:
+def language_scores(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Log10 probability of every text under a model of the ``training`` rows.
 
     Tokens are the words of a text, A to Z in lower case, and one end; a null
@@ -137,10 +92,8 @@ def language_scores(
     those texts), ``base_score`` (from the words' own counts, plus 0.1 each)
     and ``score`` (with the pairs). A null ``training`` counts as false.
     """
-    spark = docs.sparkSession
     total = docs.agg(F.sum(F.octet_length(text_column).cast("long"))).first()[0] or 0
     chunks = max(1, -(-total // CHUNK_BYTES))
-    bits = max(64, filter_bits // chunks // 8 * 8)
     texts = docs.select(
         F.col(id_column).alias("id"),
         F.col(text_column).cast("binary").alias("text"),
@@ -148,11 +101,8 @@ def language_scores(
         F.pmod(F.xxhash64(id_column, text_column), F.lit(chunks)).cast("long").alias("chunk"),
     )
     counted = texts.groupBy("chunk").applyInArrow(_count(chunks), COUNTED)
-    merged = stored(counted.groupBy("range").applyInArrow(_merge(bits), MERGED), "word-counts")
-    # One filter for each range; together they have filter_bits bits.
-    parts = merged.where("filter is not null").select("range", "filter", "tokens", "distinct").toArrow().sort_by("range")
-    filters = spark.sparkContext.broadcast([np.frombuffer(x, np.uint8) for x in parts["filter"].to_pylist()])
-    n, distinct = (sum(parts[name].to_pylist()) for name in ("tokens", "distinct"))
+    merged = stored(counted.groupBy("range").applyInArrow(_merge, MERGED), "word-counts")
+    n, distinct = (x or 0 for x in merged.agg(F.sum("tokens"), F.sum("distinct")).first())
 
     def judge(table: pa.Table, own: pa.Table) -> pa.Table:
         tokens, sizes = tokens_of(table.column("text").to_pylist())
@@ -161,9 +111,9 @@ def language_scores(
         totals = np.frombuffer(b"".join(own.column("totals").to_pylist()), np.int64)
         count = totals[np.searchsorted(words, tokens)]
         share = (count + 0.1) / (n + 0.1 * (distinct + 1))
-        pairs, place = np.unique(pairs_of(tokens), return_inverse=True)
-        cuts = np.searchsorted(pairs, np.array([(r << 64) // chunks for r in range(1, chunks)], np.uint64))
-        seen = np.concatenate([probe(f, p, bits) for f, p in zip(filters.value, np.split(pairs, cuts))])[place]
+        # The totals of the chunk's pairs are in order of the pairs' hashes.
+        _, place = np.unique(pairs_of(tokens), return_inverse=True)
+        seen = np.frombuffer(b"".join(own.column("pair_totals").to_pylist()), np.int64)[place]
         before = np.concatenate([[totals[np.searchsorted(words, END)]], count[:-1]])
         after = np.minimum(seen / np.maximum(before, 1), 1)
         starts = np.cumsum(sizes) - sizes
@@ -177,5 +127,5 @@ def language_scores(
 
     kind = texts.schema["id"].dataType.simpleString()
     schema = f"id {kind}, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    own = merged.select("chunk", "range", "words", "totals")
+    own = merged.select("chunk", "range", "words", "totals", "pair_totals")
     return texts.groupBy("chunk").cogroup(own.groupBy("chunk")).applyInArrow(judge, schema).withColumnRenamed("id", id_column)

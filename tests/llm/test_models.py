@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 import plain
-from faresight.llm.language_model import build_filter, language_scores, probe
+from faresight.llm import language_model
+from faresight.llm.language_model import WEIGHTS, language_scores
 from faresight.llm.quality_classifier import quality_scores
 from faresight.llm.vector_search import top_inner_products
 from faresight.sources.tables import read_table
@@ -44,13 +45,24 @@ def test_top_k_with_few_vectors(spark):
     assert top_inner_products(vectors.limit(0), vectors.limit(0), 5).isEmpty()
 
 
-def test_filter_gives_counts_to_a_factor_of_two():
-    pairs = np.random.default_rng(2).integers(0, 2**63, 5000).astype(np.uint64)
-    counts = np.arange(5000) % 70 + 1
-    bits = 1 << 20
-    found = probe(build_filter(pairs, counts, bits), pairs, bits)
-    expected = np.where(counts < 2, 0, 2.0 ** np.floor(np.log2(counts)))
-    assert (found >= expected).all() and (found != expected).mean() < 0.01
+@pytest.mark.parametrize("chunk_bytes", [20_000, 1 << 30])
+def test_every_pair_counts_at_any_size(monkeypatch, small_docs, chunk_bytes):
+    """Scores equal those from exact pair counts, however many chunks the texts fill."""
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", chunk_bytes)
+    tokens = {r.doc_id: [*plain.WORD.findall(plain.lower(r.text or "")), "\n"] for r in small_docs.collect()}
+    trained = [t for i, t in tokens.items() if i % 10]
+    words = Counter(x for t in trained for x in t)
+    pairs = Counter(p for t in trained for p in zip(["\n", *t], t))
+    n, v = sum(words.values()), len(words)
+
+    def score(text):
+        share = [(words[x] + 0.1) / (n + 0.1 * (v + 1)) for x in text]
+        after = [pairs[a, b] / max(words[a], 1) for a, b in zip(["\n", *text], text)]
+        sums = [sum(math.log10(w * p + (1 - w) * s) for p, s in zip(after, share)) for w in WEIGHTS]
+        return max(sums) + math.log10(sum(10 ** (x - max(sums)) for x in sums) / len(sums))
+
+    found = {r.doc_id: r.score for r in language_scores(small_docs, F.col("doc_id") % 10 != 0).collect()}
+    assert found == pytest.approx({i: score(t) for i, t in tokens.items()})
 
 
 @pytest.mark.parametrize("table", ["small_docs", "odd_docs"])
