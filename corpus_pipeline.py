@@ -26,19 +26,30 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     return quality_scores(docs).where("kept").select("doc.*")
 
 
-def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave one copy of each line that ten or more documents share.
+def _without_shared_lines(docs: DataFrame, **options) -> DataFrame:
+    """Leave one copy of each line that ``line_bitmaps`` finds with these options.
 
     All documents stay, with ``n_chars`` as the length of what is left.
     """
-    kept = keep_lines(docs, line_bitmaps(docs, keep_first=True))
+    kept = keep_lines(docs, line_bitmaps(docs, keep_first=True, **options))
     new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
     return kept.select(*[new.get(name, F.col("doc").getField(name)).alias(name) for name in docs.columns])
 
 
+def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Leave one copy of each line that ten or more documents share."""
+    return _without_shared_lines(docs)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return without_near_duplicates(docs)
+    """Keep one document of each group of near duplicates, and one copy of each
+    line of more than 50 words that the documents left still share.
+
+    The long lines come second: a near duplicate that had lost them would no
+    longer resemble its group, and the rest of it would stay.
+    """
+    left = stored(without_near_duplicates(docs), "different-documents")
+    return _without_shared_lines(left, min_docs=2, min_words=51)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

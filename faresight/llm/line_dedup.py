@@ -72,13 +72,14 @@ def line_bitmaps(
     min_docs: int = 10,
     min_chars: int = 1,
     keep_first: bool = False,
+    min_words: int = 0,
 ) -> DataFrame:
     """Keep bitmaps of the documents that lose lines.
 
     A line's key is the line without white space at its ends, A to Z in lower
-    case. Keys of at least ``min_chars`` characters that ``min_docs`` documents
-    or more hold lose all their lines, or with ``keep_first`` all but the first
-    line of one document. The result has ``row`` (a hash of id and text),
+    case. Keys of at least ``min_chars`` characters and ``min_words`` words that
+    ``min_docs`` documents or more hold lose all their lines, or with
+    ``keep_first`` all but the first line of one document. The result has ``row`` (a hash of id and text),
     ``n_dropped`` and ``keep``; documents that lose nothing have no row. Equal
     rows count as one document. Null texts have no lines to lose.
     """
@@ -86,6 +87,10 @@ def line_bitmaps(
     lines = texts.select("row", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
     key = F.translate(F.btrim("text", F.lit(WHITE)), CAPITALS, CAPITALS.lower())
     lines = lines.select("row", "line", key.alias("key")).where(F.length("key") >= min_chars)
+    if min_words:
+        # The length of so many words with white space between them is quicker to test.
+        lines = lines.where(F.length("key") >= 2 * min_words - 1)
+        lines = lines.where(F.regexp_count("key", F.lit(r"[^\x20\x09-\x0D]+")) >= min_words)
     hashes = [F.xxhash64("key").alias("hash_a"), F.xxhash64(F.lit(1), "key").alias("hash_b")]
     lines = stored(lines.select(*hashes, "row", "line"), "lines")
 

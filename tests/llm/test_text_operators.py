@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 import plain
 from faresight.llm import hashing
 from faresight.llm.line_dedup import keep_lines, line_bitmaps
@@ -83,6 +84,20 @@ def test_first_shared_line_can_stay(spark):
     assert all("own line" in t for t in texts)
 
 
+def test_long_lines_are_lost_from_two_documents_on(spark):
+    passage = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    shared = f"{passage('Long', 51)}\n{passage('short', 50)}\n"
+    rows = [(i, shared + passage(f"own{i}x", 90), 0) for i in range(2)]
+    # A near copy of the first document goes as a whole.
+    rows.append((2, rows[0][1] + " end", 0))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    for stage in (corpus_pipeline.drop_shared_lines, corpus_pipeline.drop_near_duplicates):
+        docs = stage(spark, docs, "").cache()
+    left = {r.doc_id: r.text for r in docs.collect()}
+    assert set(left) == {0, 1}
+    assert [sum(x in t for t in left.values()) for x in ("Long50", "short49", "x89")] == [1, 2, 2]
+
+
 def test_mix_keeps_targets_and_limits(docs):
     rows = mixed_copies(docs).collect()
     sizes = {}
