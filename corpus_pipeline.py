@@ -29,9 +29,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def _without_shared_lines(docs: DataFrame, **options) -> DataFrame:
     """Leave one copy of each line that ``line_bitmaps`` finds with these options.
 
-    All documents stay, with ``n_chars`` as the length of what is left.
+    Documents that lose all their words go; the others stay, with ``n_chars``
+    as the length of what is left.
     """
     kept = keep_lines(docs, line_bitmaps(docs, keep_first=True, **options))
+    has_words = lambda text: F.coalesce(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    kept = kept.where(has_words("kept_text") | ~has_words("doc.text"))
     new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
     return kept.select(*[new.get(name, F.col("doc").getField(name)).alias(name) for name in docs.columns])
 

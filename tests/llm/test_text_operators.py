@@ -98,6 +98,14 @@ def test_long_lines_are_lost_from_two_documents_on(spark):
     assert [sum(x in t for t in left.values()) for x in ("Long50", "short49", "x89")] == [1, 2, 2]
 
 
+def test_documents_that_lose_all_words_go(spark):
+    rows = [(i, "One line\nand another", 0) for i in range(12)] + [(12, " \n", 0), (13, None, 0), (14, "One line\nof my own", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.drop_shared_lines(spark, docs, "").collect()}
+    assert len(left) in (3, 4) and left[12] == " \n" and left[13] is None and "of my own" in left[14]
+    assert sum((text or "").count("One line") for text in left.values()) == 1
+
+
 def test_mix_keeps_targets_and_limits(docs):
     rows = mixed_copies(docs).collect()
     sizes = {}
