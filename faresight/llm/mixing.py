@@ -144,12 +144,19 @@ def _balance(seed: int, last: bool):
     return balance
 
 
-def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", **options
+) -> DataFrame:
     """The documents of the mix, each as often as it is taken, with the columns of ``docs``.
 
-    Rows with equal id and text share their copies evenly, rounded half up.
+    Rows with equal id, text and source share the total of their copies as
+    evenly as whole numbers allow.
     """
-    copies = mixed_copies(docs, id_column, text_column, **options).groupBy("row").agg(F.round(F.avg("copies")).cast("int").alias("copies"))
-    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(id_column, text_column).alias("row"))
-    taken = rows.join(copies.where("copies > 0"), "row")
+    copies = mixed_copies(docs, id_column, text_column, source_column, **options)
+    copies = copies.groupBy(F.xxhash64("row", "source").alias("same")).agg(F.sum("copies").alias("total"), F.count("*").alias("n"))
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.xxhash64(id_column, text_column), source_column).alias("same"))
+    taken = rows.join(copies.where("total > 0"), "same")
+    place = F.row_number().over(Window.partitionBy("same").orderBy(F.xxhash64(F.col("doc").cast("string"))))
+    share = F.floor(F.col("total") / F.col("n")) + (place <= F.col("total") % F.col("n")).cast("int")
+    taken = taken.select("doc", share.cast("int").alias("copies")).where("copies > 0")
     return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select("doc.*")

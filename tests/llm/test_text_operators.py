@@ -120,8 +120,15 @@ def test_mix_keeps_targets_and_limits(docs):
     assert order(rows) == order(mixed_copies(docs.repartition(5)).collect())
     taken = mixed_documents(docs)
     assert taken.columns == docs.columns
-    if not docs.isEmpty() and "row" not in docs.columns:
-        assert taken.count() == sum(r.copies for r in rows)
+    assert taken.count() == sum(r.copies for r in rows)
+
+
+def test_mix_takes_repeated_rows_as_often_as_wanted(spark):
+    rows = [(1, "one two three", "a")] * 40 + [(1, "one two three", "b")] * 30 + [(i, "four five", "c") for i in range(2, 50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    wanted = {r.source: r.n for r in mixed_copies(docs).groupBy("source").agg(F.sum("copies").alias("n")).collect()}
+    assert 40 < wanted["a"] < 120 and wanted["a"] % 40 and 0 < wanted["b"] % 30
+    assert {r.source: r["count"] for r in mixed_documents(docs).groupBy("source").count().collect()} == wanted
 
 
 @pytest.mark.parametrize("bucket_bytes", [10_000, 1 << 24])
