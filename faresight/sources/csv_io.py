@@ -1,8 +1,8 @@
 """CSV files in and out.
 
-Export files are read whole, one task per file, and split into numbered lines,
-which keeps each line's position in its file; the lines then go through the
-same typed parser as the export feed. Writes keep text exactly as stored.
+Export files are read in blocks and their lines numbered across them, which
+keeps each line's position in its file; the lines then go through the same
+typed parser as the export feed. Writes keep text exactly as stored.
 """
 
 from __future__ import annotations
@@ -25,16 +25,23 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``line_no`` (1-based), ``line`` of every line of the text
-    files under ``path``. Each file is one task; a trailing newline does not
-    make an extra line."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
-        F.col("value"),
+    files under ``path``. Large files are read in blocks by several tasks; a
+    trailing newline does not make an extra line."""
+    block = ["file_path", "file_block_start", "file_block_length"]
+    read = spark.read.text(path, lineSep="\n").select(
+        *[F.col(f"_metadata.{name}").alias(name) for name in block],
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("read_order"),
     )
-    lines = files.select(
-        "file_name", F.posexplode(F.split(F.regexp_replace("value", "\n\\z", ""), "\n")).alias("pos", "line")
+    earlier = Window.partitionBy("file_path").orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
+    counts = read.groupBy(*block).agg(F.count("*").alias("n"))
+    starts = counts.select(*block, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("lines_before"))
+    place = F.row_number().over(Window.partitionBy(*block).orderBy("read_order"))
+    # The files are read twice; blocks cut differently must not give wrong numbers.
+    before = F.coalesce("lines_before", F.raise_error(F.lit("files were split differently while their lines were numbered")).cast("long"))
+    return read.withColumn("place", place).join(starts, block, "left").select(
+        F.element_at(F.split("file_path", "/"), -1).alias("file_name"), (before + F.col("place")).cast("int").alias("line_no"), "line"
     )
-    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
 def with_source_order(lines: DataFrame) -> DataFrame:

@@ -15,6 +15,26 @@ from faresight.sources import catalog, csv_io, feed
 from helpers import rows_of
 
 
+def test_lines_of_one_file_are_numbered_across_tasks(spark, scratch):
+    out = tempfile.mkdtemp(dir=scratch)
+    files = {"a.csv": [f"line {i}" * (i % 5) for i in range(3000)] + ["", "end\r"], "b.csv": ["ä", "", "x"]}
+    for name, lines in files.items():
+        with open(os.path.join(out, name), "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(lines) + "\n" * (name == "a.csv"))
+    changed = {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        rows = csv_io.read_lines(spark, out).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    expected = [(name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1)]
+    assert sorted((r.file_name, r.line_no, r.line) for r in rows) == expected
+    assert len({r.task for r in rows if r.file_name == "a.csv"}) > 1
+
+
 def test_rides_csv_round_trip_keeps_file_order(spark, data_root, scratch):
     rides = spark.read.parquet(os.path.join(data_root, "odd", "rides.parquet"))
     out = tempfile.mkdtemp(dir=scratch)
