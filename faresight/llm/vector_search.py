@@ -1,99 +1,94 @@
 """Exact top-k inner products by a uniform threshold, in three phases.
 
 The score of a query and a vector is the sum of its parts over blocks of
-dimensions. Each block is a list of partial scores, held next to the vectors.
-
-1. Every task reads the best few entries of each list and scores them in full.
-   The k-th best of these scores over all tasks is a safe cutoff: the true
-   k-th best can't be lower.
-2. The cutoffs go to all tasks. A vector whose parts all lie below the cutoff
-   divided by the number of lists can't reach the cutoff, so only vectors with
-   a part at or above it are collected.
-3. Their remaining parts are added up, and those that reach the cutoff are
-   ranked.
-
-Queries and vectors are packed into blocks of rows. Each pair of blocks is one
-piece of work, so neither side has to fit into memory.
+dimensions, each of which is a list of partial scores.
+
+1. Every query meets an eighth of the vectors. The k-th best score found there
+   is a safe cutoff: the true k-th best can't be lower.
+2. The cutoffs go to all tasks. Vectors too short to reach the cutoff of a
+   query are passed over. Of the rest, a vector whose parts all lie below the
+   cutoff divided by the number of lists can't reach it either, so only
+   vectors with a part at or above that share are collected.
+3. Their parts are added up, and those that reach the cutoff are ranked.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from faresight.llm.storage import stored
+from faresight.llm.vectors import (
+    ENTRY,
+    QUERIES_IN_BLOCK,
+    VECTORS_IN_BLOCK,
+    combined,
+    entries,
+    fields,
+    finite,
+    highest,
+    in_blocks,
+    inner_products,
+    whole,
+)
 
-VECTORS_IN_BLOCK = 4096
-QUERIES_IN_BLOCK = 1024
 LISTS = 4
-# Sums below this are exact in double precision.
-EXACT = 2.0**53
+# One block of vectors in so many gives the cutoffs.
+FIRST_SHARE = 8
+# Queries whose scores are held at a time.
+SLICE = 256
+LOWEST = -(2**62)
 
 
-def _blocks(rows: DataFrame, per_block: int, name: str) -> DataFrame:
-    """Rows (id, vector) packed into blocks, each a row of two arrays."""
-    n = max(1, -(-rows.count() // per_block))
-    return (
-        rows.groupBy(F.pmod(F.xxhash64("id"), F.lit(n)).alias("block"))
-        .agg(F.collect_list(F.struct("id", "vector")).alias("rows"))
-        .select(F.col("rows.id").alias(f"{name}_ids"), F.col("rows.vector").alias(f"{name}_vectors"))
-    )
+def _blocks_of(batches):
+    for batch in batches:
+        for row in range(batch.num_rows):
+            queries, vectors = fields(batch.column("queries"), row), fields(batch.column("vectors"), row)
+            for at in range(0, len(queries["id"]), SLICE):
+                yield {name: values[at : at + SLICE] for name, values in queries.items()}, vectors
 
 
-def _matrix(vectors) -> np.ndarray:
-    return np.stack([np.asarray(v, np.float64) for v in vectors])
+def _first(k: int):
+    """Phase 1: the best scores among the vectors of a block."""
 
+    def parts(batches):
+        for queries, vectors in _blocks_of(batches):
+            scores = inner_products(queries["vector"], vectors["vector"])
+            yield entries(queries["id"], vectors["id"], scores, highest(scores, vectors["id"], k + 1))
 
-def list_scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Partial scores by list, query and vector, as exact integers."""
-    edges = np.linspace(0, queries.shape[1], LISTS + 1).astype(int)
-    largest = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * queries.shape[1]
-    kind = np.float64 if largest < EXACT else np.int64
-    q, v = queries.astype(kind), vectors.astype(kind)
-    return np.stack([(q[:, a:b] @ v[:, a:b].T).astype(np.int64) for a, b in zip(edges, edges[1:])])
-
-
-def _entries(query_ids, vector_ids, scores, chosen) -> pd.DataFrame:
-    q, v = np.nonzero(chosen & (query_ids[:, None] != vector_ids[None, :]))
-    return pd.DataFrame({"query_id": query_ids[q], "vec_id": vector_ids[v], "score": scores[q, v]})
-
+    return lambda batches: combined(parts(batches), k)
 
-def _best(entries: pd.DataFrame, k: int) -> pd.DataFrame:
-    ordered = entries.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
-    return ordered.groupby("query_id").head(k)
 
+def within_reach(queries: np.ndarray, vectors: np.ndarray, cutoffs: np.ndarray) -> np.ndarray:
+    """Queries whose cutoff the longest of ``vectors`` could reach."""
+    longest = np.sqrt((vectors**2).sum(axis=1).max(initial=0))
+    return np.sqrt((queries**2).sum(axis=1)) * longest * (1 + 1e-9) >= cutoffs
 
-def _first_lists(k: int):
-    """Phase 1: full scores of the best entries of each list."""
 
-    def phase(frames):
-        for frame in frames:
-            for row in frame.itertuples():
-                parts = list_scores(_matrix(row.query_vectors), _matrix(row.vector_vectors))
-                top = min(k + 1, parts.shape[2])  # one may be the query itself
-                chosen = np.zeros(parts.shape[1:], bool)
-                for part in parts:
-                    np.put_along_axis(chosen, np.argpartition(-part, top - 1, axis=1)[:, :top], True, axis=1)
-                yield _best(_entries(np.asarray(row.query_ids), np.asarray(row.vector_ids), parts.sum(axis=0), chosen), k)
-
-    return phase
+def sufficient(queries: np.ndarray, vectors: np.ndarray, cutoffs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Scores, and which vectors have a part that allows the cutoff and reach it."""
+    edges = np.linspace(0, queries.shape[1], LISTS + 1).astype(int)
+    scores = np.zeros((len(queries), len(vectors)), np.int64)
+    possible = np.zeros(scores.shape, bool)
+    share = -(-cutoffs // LISTS)[:, None]
+    for a, b in zip(edges, edges[1:]):
+        part = inner_products(queries[:, a:b], vectors[:, a:b])
+        possible |= part >= share
+        scores += part
+    return scores, possible & (scores >= cutoffs[:, None])
 
 
 def _sufficient(k: int):
-    """Phases 2 and 3: entries with a part that allows the cutoff, then those
-    whose full score reaches it."""
+    """Phases 2 and 3: entries that can reach the cutoff, then those that do."""
 
-    def phase(frames):
-        for frame in frames:
-            for row in frame.itertuples():
-                parts = list_scores(_matrix(row.query_vectors), _matrix(row.vector_vectors))
-                cutoffs = np.asarray(row.query_cutoffs, np.int64)[:, None]
-                possible = (parts >= -(-cutoffs // LISTS)).any(axis=0)
-                scores = np.where(possible, parts.sum(axis=0), 0)
-                yield _best(_entries(np.asarray(row.query_ids), np.asarray(row.vector_ids), scores, possible & (scores >= cutoffs)), k)
+    def parts(batches):
+        for queries, vectors in _blocks_of(batches):
+            near = within_reach(queries["vector"], vectors["vector"], queries["cutoff"])
+            if near.any():
+                scores, chosen = sufficient(queries["vector"][near], vectors["vector"], queries["cutoff"][near])
+                yield entries(queries["id"][near], vectors["id"], scores, chosen)
 
-    return phase
+    return lambda batches: combined(parts(batches), k)
 
 
 def top_inner_products(
@@ -106,35 +101,27 @@ def top_inner_products(
     query doesn't find its own id. Vectors that are null or hold null or
     non-finite components take no part, nor do rows without an id. Of rows that
     repeat an id, each different vector counts once. All vectors must have as
-    many components; scores must fit in 64 bits.
+    many components, and scores must fit in 62 bits.
     """
-    schema = "query_id long, vec_id long, score long"
 
     def usable(rows: DataFrame) -> DataFrame:
-        finite = F.forall(vector_column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        whole = F.transform(vector_column, lambda x: F.floor(x.cast("double") * scale).cast("double"))
-        kept = rows.where(F.col(id_column).isNotNull() & F.col(vector_column).isNotNull() & finite)
-        return kept.select(F.col(id_column).cast("long").alias("id"), whole.alias("vector")).distinct()
-
-    blocks = stored(_blocks(usable(vectors), VECTORS_IN_BLOCK, "vector"), "vector-blocks")
-    wanted = stored(_blocks(usable(queries), QUERIES_IN_BLOCK, "query"), "query-blocks")
-    pairs = blocks.repartition(max(1, blocks.count())).crossJoin(wanted)
+        kept = rows.where(F.col(id_column).isNotNull() & finite(vector_column))
+        return kept.select(F.col(id_column).cast("long").alias("id"), whole(vector_column, scale).alias("vector")).distinct()
 
+    tasks = 4 * vectors.sparkSession.sparkContext.defaultParallelism
+    blocks = stored(in_blocks(usable(vectors), VECTORS_IN_BLOCK, "vectors"), "vector-blocks")
+    wanted = stored(usable(queries), "queries")
     place = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    first = pairs.mapInPandas(_first_lists(k), schema).distinct()
-    cutoffs = first.withColumn("rank", F.row_number().over(place)).where(F.col("rank") == k)
-    cutoffs = stored(cutoffs.select("query_id", F.col("score").alias("cutoff")), "cutoffs")
+
+    some = blocks.where(F.col("vectors_block") % FIRST_SHARE == 0).select("vectors").repartition(tasks)
+    pairs = some.crossJoin(stored(in_blocks(wanted, QUERIES_IN_BLOCK, "queries"), "query-blocks").select("queries"))
+    first = pairs.mapInArrow(_first(k), ENTRY).distinct().withColumn("rank", F.row_number().over(place))
+    cutoffs = first.where(F.col("rank") == k).select("query_id", "score")
 
     # A query that saw fewer than k vectors has no cutoff: all are sufficient.
-    flat = wanted.select(F.monotonically_increasing_id().alias("block"), F.explode(F.arrays_zip("query_ids", "query_vectors")).alias("q"))
-    flat = flat.select("block", F.col("q.query_ids").alias("id"), F.col("q.query_vectors").alias("vector"))
-    flat = flat.join(cutoffs, flat.id == cutoffs.query_id, "left")
-    lowest = F.lit(-(2**62))
-    flat = flat.groupBy("block").agg(F.collect_list(F.struct("id", "vector", F.coalesce("cutoff", lowest).alias("cutoff"))).alias("q"))
-    with_cutoffs = flat.select(
-        F.col("q.id").alias("query_ids"), F.col("q.vector").alias("query_vectors"), F.col("q.cutoff").alias("query_cutoffs")
-    )
-    pairs = blocks.repartition(max(1, blocks.count())).crossJoin(stored(with_cutoffs, "query-blocks"))
-    found = pairs.mapInPandas(_sufficient(k), schema).distinct()
-    ranked = found.withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    limited = wanted.join(cutoffs, wanted.id == cutoffs.query_id, "left")
+    limited = limited.select("id", "vector", F.coalesce("score", F.lit(LOWEST)).alias("cutoff"))
+    limited = stored(in_blocks(stored(limited, "cutoffs"), QUERIES_IN_BLOCK, "queries"), "query-blocks")
+    pairs = blocks.select("vectors").repartition(tasks).crossJoin(limited.select("queries"))
+    found = pairs.mapInArrow(_sufficient(k), ENTRY).distinct().withColumn("rank", F.row_number().over(place))
+    return found.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
