@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresight.operators import audit, cleaning, insights, reports, sketches, validation
-from faresight.plans import dashboard, feed_load, feed_upsert, notebook, propensity, warehouse
+from faresight.plans import dashboard, export_load, feed_load, feed_upsert, notebook, propensity, warehouse
 from faresight.schemas import LABEL_COLUMNS, RAW_TABLES, RIDES_COLUMNS
 from faresight.sources import feed
 from faresight.sources.tables import content_hash, job_folder, read_table, read_tables, run_id, table_path
@@ -273,9 +273,9 @@ def warehouse_key_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_ride_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys used by notebook-cleaned rides that ride_status, customers or drivers lack."""
-    raw = _raw(spark, tables_dir, "ride_status", "customers", "drivers")
+    raw = _raw(spark, tables_dir, "rides", "ride_status", "customers", "drivers")
     return validation.missing_ride_keys(
-        notebook_clean_rides(spark, tables_dir), raw["ride_status"], raw["customers"], raw["drivers"]
+        notebook.clean_rides(raw["rides"]), raw["ride_status"], raw["customers"], raw["drivers"]
     )
 
 
@@ -306,6 +306,17 @@ def double_cancellation_errors(spark: SparkSession, tables_dir: str) -> DataFram
     return validation.double_cancellation_errors(read_table(spark, tables_dir, "ride_status"))
 
 
+# --- CSV hand-over ---------------------------------------------------------------
+
+
+def clean_export_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The notebook's cleaned rides as the warehouse loads them from CSV files.
+
+    All five cleaned tables are exported and loaded into typed tables; rows
+    that don't fit go to a quarantine, and a report counts both."""
+    return export_load.run(spark, _raw(spark, tables_dir), _new_run(spark, "export_load", tables_dir)).tables["rides"]
+
+
 # --- export feed ---------------------------------------------------------------
 
 

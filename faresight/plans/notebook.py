@@ -57,8 +57,9 @@ def rule_violations(rides: DataFrame, ride_status: DataFrame, stage: str) -> Dat
     )
 
 
-def rule_report(raw_rides: DataFrame, raw_status: DataFrame) -> DataFrame:
+def rule_report(raw_rides: DataFrame, raw_status: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:
     """``stage``, ``rule``, ``violations`` before and after the overpayment repair.
+    ``cleaned`` are the cleaned rides, if they are at hand.
 
     Before the repair the payment rules have run but not the repair; after it,
     the rides are fully cleaned and the status table is cleaned."""
@@ -69,7 +70,7 @@ def rule_report(raw_rides: DataFrame, raw_status: DataFrame) -> DataFrame:
         .transform(cleaning.impute_completed_payment)
     )
     no_order = F.lit(None).cast("bigint")
-    after_rides = clean_rides(raw_rides).withColumn("source_order", no_order)
+    after_rides = (cleaned or clean_rides(raw_rides)).withColumn("source_order", no_order)
     after_status = cleaning.clean_ride_status(raw_status).withColumn("source_order", no_order)
     return rule_violations(before, raw_status, "before_repair").unionByName(
         rule_violations(after_rides, after_status, "after_repair")
@@ -86,28 +87,38 @@ class NotebookRun:
     export_paths: dict[str, str] = field(default_factory=dict)
 
 
-def run(raw: dict[str, DataFrame], export_dir: str | None = None) -> NotebookRun:
-    """Run the notebook job; with ``export_dir`` write the five cleaned tables
-    as CSV folders with a header row, and the reports beside them."""
-    rides = clean_rides(raw["rides"])
-    status = cleaning.clean_ride_status(raw["ride_status"])
-    tables = {
-        "rides": rides,
-        "ride_status": status,
+def clean_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """All five tables after notebook cleaning."""
+    return {
+        "rides": clean_rides(raw["rides"]),
+        "ride_status": cleaning.clean_ride_status(raw["ride_status"]),
         "customers": cleaning.notebook_clean_customers(raw["customers"]),
         "drivers": cleaning.drop_source_order(raw["drivers"]),
         "vehicles": cleaning.drop_source_order(raw["vehicles"]),
     }
+
+
+def run(raw: dict[str, DataFrame], export_dir: str | None = None) -> NotebookRun:
+    """Run the notebook job; with ``export_dir`` write the five cleaned tables
+    as CSV folders with a header row, and the reports beside them. The cleaned
+    rides are then written once, and the export, the reports and the result
+    read them back."""
+    tables = clean_tables(raw)
+    if export_dir is not None:
+        cleaned = f"{export_dir.rstrip('/')}/rides"
+        tables["rides"].write.parquet(cleaned)
+        tables["rides"] = raw["rides"].sparkSession.read.schema(tables["rides"].schema).parquet(cleaned)
+    rides = tables["rides"]
     deduped = {
         "rides": cleaning.dedup_first(raw["rides"]),
         "ride_status": cleaning.dedup_first(raw["ride_status"]),
     }
     result = NotebookRun(
         tables=tables,
-        joined=insights.rides_with_status(rides, status),
+        joined=insights.rides_with_status(rides, tables["ride_status"]),
         dedup_report=audit.dedup_report({k: raw[k] for k in deduped}, deduped),
         missing_keys=validation.missing_ride_keys(rides, raw["ride_status"], raw["customers"], raw["drivers"]),
-        rule_violations=rule_report(raw["rides"], raw["ride_status"]),
+        rule_violations=rule_report(raw["rides"], raw["ride_status"], rides),
     )
     if export_dir is not None:
         result.export_paths = csv_io.export_clean_csv(tables, export_dir)

@@ -96,7 +96,7 @@ RIDES_COLUMNS = [f.name for f in RIDES_SCHEMA.fields]
 RIDE_STATUS_COLUMNS = [f.name for f in RIDE_STATUS_SCHEMA.fields]
 STATUS_DETAIL_COLUMNS = RIDE_STATUS_COLUMNS[1:]
 
-# Text limits of the rides columns (characters).
+# Text limits of the columns (characters).
 RIDES_TEXT_LIMITS = {
     "booking_id": 20,
     "customer_id": 20,
@@ -107,6 +107,13 @@ RIDES_TEXT_LIMITS = {
     "payment_method": 50,
     "booking_status": 20,
 }
+TEXT_LIMITS = {
+    "rides": RIDES_TEXT_LIMITS,
+    "ride_status": {"booking_id": 20, "cancellation_reason": 255, "incomplete_reason": 255},
+    "customers": {"customer_id": 20, "customer_city": 100},
+    "drivers": {"driver_id": 20, "driver_base_city": 100},
+    "vehicles": {"vehicle_type": 50},
+}
 
 # Numeric columns of raw rides that a numeric profile covers.
 RIDES_NUMERIC_COLUMNS = [

@@ -13,9 +13,11 @@ otherwise it is rejected with the first failing reason, in this order:
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegerType, StringType, TimestampNTZType
+from pyspark.sql.types import DateType, DecimalType, IntegerType, StringType, StructType, TimestampNTZType
 
 from faresight.schemas import RIDES_COLUMNS, RIDES_SCHEMA, RIDES_TEXT_LIMITS
 
@@ -26,12 +28,29 @@ from faresight.schemas import RIDES_COLUMNS, RIDES_SCHEMA, RIDES_TEXT_LIMITS
 FIELD_PATTERN = ',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 # Text that stands for a missing value.
 NULL_TOKENS = ("", "\\N", "NULL")
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 REJECT_REASONS = ("field_count", "bad_number", "bad_timestamp", "too_long")
 LINE_COLUMNS = ["file_name", "line_no"]
 
 
+@dataclass(frozen=True)
+class LineLayout:
+    """How the lines of a table are written: the columns to take, the names of
+    all fields in their order, the longest texts allowed, the fields that stand
+    for a missing value, and what a timestamp looks like."""
+
+    schema: StructType = RIDES_SCHEMA
+    names: tuple[str, ...] = tuple(RIDES_COLUMNS)
+    text_limits: dict[str, int] = field(default_factory=lambda: RIDES_TEXT_LIMITS)
+    missing: tuple[str, ...] = NULL_TOKENS
+    timestamp_pattern: str = TIMESTAMP_PATTERN
+
+
+RIDES_LAYOUT = LineLayout()
+
+
 def strip_line(line: Column) -> Column:
     """The line without one trailing carriage return."""
     return F.regexp_replace(line, "\r\\z", "")
@@ -49,10 +68,6 @@ def split_fields(line: Column) -> Column:
     return F.transform(raw, unquote)
 
 
-def _is_null_token(f: Column) -> Column:
-    return F.trim(f).isin(*NULL_TOKENS)
-
-
 def _number(f: Column, dtype) -> Column:
     """Typed value of a numeric field; integers accept a decimal like 12.0,
     rounded half up."""
@@ -62,66 +77,56 @@ def _number(f: Column, dtype) -> Column:
     return s.try_cast(dtype)
 
 
-def typed_fields(fields: Column, blank_text_as_null: bool = True) -> tuple[dict[str, Column], dict[str, Column]]:
-    """Typed value and validity flags of each rides field of a field array.
+def typed_fields(
+    fields: Column, blank_text_as_null: bool = True, layout: LineLayout = RIDES_LAYOUT
+) -> tuple[dict[str, Column], dict[str, Column]]:
+    """Typed value and validity flags of each column, from an array of fields.
 
-    With ``blank_text_as_null=False`` a blank text field stays an empty
-    string (``\\N`` and ``NULL`` are still missing), as a database load of the
-    file would keep it. Returns ``(values, checks)``; ``checks`` holds boolean
-    columns ``bad_number``, ``bad_timestamp`` and ``too_long``."""
+    Text is kept as it is, outer spaces included; a number or time of spaces
+    only is missing. With ``blank_text_as_null=False`` an empty text field
+    stays an empty string, as a database load of the file would keep it.
+    Returns ``(values, checks)``; ``checks`` holds boolean columns
+    ``bad_number``, ``bad_timestamp`` and ``too_long``."""
     values: dict[str, Column] = {}
-    bad_number: list[Column] = []
-    bad_ts: list[Column] = []
-    too_long: list[Column] = []
-    for i, field in enumerate(RIDES_SCHEMA.fields):
-        f = F.get(fields, i)
-        missing = _is_null_token(f)
-        if isinstance(field.dataType, StringType):
-            if blank_text_as_null:
-                values[field.name] = F.when(~missing, f)
-            else:
-                values[field.name] = F.when(F.trim(f) == F.lit(""), F.lit("")).when(~missing, f)
-            too_long.append(~missing & (F.length(f) > F.lit(RIDES_TEXT_LIMITS[field.name])))
-        elif isinstance(field.dataType, TimestampNTZType):
-            ts = F.when(f.rlike(TIMESTAMP_PATTERN), f.try_cast(TimestampNTZType()))
-            values[field.name] = F.when(~missing, ts)
-            bad_ts.append(~missing & ts.isNull())
+    checks = {name: F.lit(False) for name in REJECT_REASONS[1:]}
+    for column in layout.schema.fields:
+        f = F.get(fields, layout.names.index(column.name))
+        missing = f.isin(*layout.missing)
+        if isinstance(column.dataType, StringType):
+            if not blank_text_as_null:
+                missing = missing & (f != F.lit(""))
+            value, reason = f, "too_long"
+            bad = F.length(f) > F.lit(layout.text_limits[column.name])
         else:
-            num = _number(f, field.dataType)
-            values[field.name] = F.when(~missing, num)
-            bad_number.append(~missing & num.isNull())
-
-    def any_of(cs: list[Column]) -> Column:
-        out = cs[0]
-        for c in cs[1:]:
-            out = out | c
-        return out
-
-    return values, {
-        "bad_number": any_of(bad_number),
-        "bad_timestamp": any_of(bad_ts),
-        "too_long": any_of(too_long),
-    }
+            missing = missing | (F.trim(f) == F.lit(""))
+            if isinstance(column.dataType, (TimestampNTZType, DateType)):
+                pattern = DATE_PATTERN if isinstance(column.dataType, DateType) else layout.timestamp_pattern
+                value, reason = F.when(f.rlike(pattern), f.try_cast(column.dataType)), "bad_timestamp"
+            else:
+                value, reason = _number(f, column.dataType), "bad_number"
+            bad = value.isNull()
+        values[column.name] = F.when(~missing, value)
+        checks[reason] = checks[reason] | (~missing & bad)
+    return values, checks
 
 
-def parse_lines(lines: DataFrame, header_line: int = 1, blank_text_as_null: bool = True) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, header_line: int = 1, blank_text_as_null: bool = True, layout: LineLayout = RIDES_LAYOUT
+) -> DataFrame:
     """Parse a table of (``file_name``, ``line_no``, ``line``) into candidate
-    rows: the typed rides columns plus ``reason`` (NULL when accepted).
+    rows: the typed columns plus ``reason`` (NULL when accepted).
     Header and empty lines are dropped."""
     body = strip_line(F.col("line"))
     parsed = lines.filter((F.col("line_no") != header_line) & (body != F.lit(""))).withColumn(
         "_fields", split_fields(body)
     )
-    values, checks = typed_fields(F.col("_fields"), blank_text_as_null)
-    reason = (
-        F.when(F.size("_fields") != len(RIDES_COLUMNS), F.lit("field_count"))
-        .when(checks["bad_number"], F.lit("bad_number"))
-        .when(checks["bad_timestamp"], F.lit("bad_timestamp"))
-        .when(checks["too_long"], F.lit("too_long"))
-    )
+    values, checks = typed_fields(F.col("_fields"), blank_text_as_null, layout)
+    reason = F.when(F.size("_fields") != len(layout.names), F.lit("field_count"))
+    for name, failed in checks.items():
+        reason = reason.when(failed, F.lit(name))
     return parsed.select(
-        *[c for c in lines.columns if c != "_fields"],
-        *[values[c].cast(RIDES_SCHEMA[c].dataType).alias(c) for c in RIDES_COLUMNS],
+        *lines.columns,
+        *[values[c.name].cast(c.dataType).alias(c.name) for c in layout.schema.fields],
         reason.alias("reason"),
     )
 

@@ -42,7 +42,7 @@ def brute_force(line):
     values, bad_num, bad_ts, too_long = {}, False, False, False
     for f, field in zip(fields, RIDES_SCHEMA.fields):
         t = field.dataType.simpleString()
-        if f.strip(" ") in NULLS:
+        if f in NULLS or (t != "string" and not f.strip(" ")):
             values[field.name] = None
         elif t == "string":
             values[field.name] = f
@@ -72,6 +72,9 @@ ODD_LINES = [
     "B6,2024-01-01 10:00:00,C1,D1,Mini,A,B,n/a,Cash,0,1.00,5,6,10.00,Cancelled,0",
     "B7,2024-01-01 10:00:00,C1,D1,Mini,A,B,1.00,Cash,0,1.00,5,6",
     ",,,,,,,,,,,,,,,",
+    "B9,2024-01-01 10:00:00,   , NULL ,Mini,  ," + " " * 100 + ",  ,Cash,  ,1.00,5,6,10.00,  ,  ",
+    "B10,2024-01-01 10:00:00,C1,D1,Mini," + " " * 101 + ",B,1.00,Cash,0,1.00,5,6,10.00,Cancelled,0",
+    "B11,   ,C1,D1,Mini,A,B, NULL ,Cash,0,1.00,5,6,10.00,Cancelled,0",
     "B8,2024-01-01 10:00:00,C1,D1,Mini,A,B,1.005,NULL,0,1.00,12.5,6,10.00,Completed,1.0005",
 ]
 

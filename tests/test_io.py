@@ -1,16 +1,19 @@
 """CSV export and load round trips, catalog tables and the batch feed load."""
 
+import csv
 import os
 import tempfile
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
 import pytest
 
 from faresight.operators.cleaning import dedup_first
-from faresight.plans import feed_load
-from faresight.schemas import CUSTOMERS_SCHEMA, DRIVERS_SCHEMA, RIDES_COLUMNS, RIDES_TEXT_LIMITS
+from faresight.plans import export_load, feed_load, notebook
+from faresight.schemas import RIDES_COLUMNS, RIDES_TEXT_LIMITS, TABLE_SCHEMAS, TEXT_LIMITS
 from faresight.sources import catalog, csv_io, feed
+from faresight.sources.tables import read_tables
 
 from helpers import rows_of
 
@@ -40,7 +43,7 @@ def test_rides_csv_round_trip_keeps_file_order(spark, data_root, scratch):
     out = tempfile.mkdtemp(dir=scratch)
     # Every row is written, in export order, to one file.
     csv_io.export_clean_csv({"rides": rides.orderBy("source_order").drop("source_order").coalesce(1)}, out)
-    loaded, rejected = csv_io.load_rides_csv(spark, os.path.join(out, "rides_clean"))
+    loaded, rejected = csv_io.load_csv(spark, os.path.join(out, "rides_clean"), "rides")
     too_long = None
     for c, n in RIDES_TEXT_LIMITS.items():
         cond = F.coalesce(F.length(c) > n, F.lit(False))
@@ -57,15 +60,83 @@ def test_rides_csv_round_trip_keeps_file_order(spark, data_root, scratch):
     assert rows_of(first) == rows_of(dedup_first(fits).select(*RIDES_COLUMNS))
 
 
-def test_dimension_csv_round_trip(spark, data_root, scratch):
+@pytest.mark.parametrize("name", ["ride_status", "customers", "drivers", "vehicles"])
+def test_dimension_csv_round_trip(spark, data_root, scratch, name):
     out = tempfile.mkdtemp(dir=scratch)
-    for name, schema in (("customers", CUSTOMERS_SCHEMA), ("drivers", DRIVERS_SCHEMA)):
-        df = spark.read.parquet(os.path.join(data_root, "odd", f"{name}.parquet")).drop("source_order")
-        csv_io.export_clean_csv({name: df}, out)
-        back = csv_io.load_table_csv(spark, os.path.join(out, f"{name}_clean"), schema).drop("source_order")
-        # Empty text reads back as missing, as in any CSV reader.
-        expected = df.select(*[F.when(F.col(c).cast("string") != "", F.col(c)).alias(c) for c in df.columns])
-        assert rows_of(back) == rows_of(expected)
+    df = spark.read.parquet(os.path.join(data_root, "odd", f"{name}.parquet")).drop("source_order")
+    csv_io.export_clean_csv({name: df}, out)
+    loaded, rejected = csv_io.load_csv(spark, os.path.join(out, f"{name}_clean"), name)
+    # Empty text reads back as missing, as in any CSV reader.
+    expected = df.select(*[F.when(F.col(c).cast("string") != "", F.col(c)).alias(c) for c in df.columns])
+    fits = lambda r: all(len(r[c] or "") <= n for c, n in TEXT_LIMITS[name].items())
+    assert rows_of(loaded.drop("source_order")) == [r for r in rows_of(expected) if fits(dict(zip(df.columns, r)))]
+    assert rejected.count() == len([r for r in expected.collect() if not fits(r)])
+
+
+# Customers made up for the test: quotes, commas, line breaks and spaces.
+CITIES = ["Rome", "a\nb", 'say "x",\n\n"', '"', '\n', "  x ", "NULL", "\\N", "back\\slash", "é, \r\nü", '""\n""', "end\r", "x" * 101, "a\nb" * 40, " ", "\u2028"]
+
+
+@pytest.mark.parametrize("block", [64, 100_000])
+def test_quoted_line_breaks_survive_any_split(spark, scratch, block):
+    """Two folders with files of one name, read in blocks of a few lines."""
+    out = tempfile.mkdtemp(dir=scratch)
+    rows = [(f"C{i}", None, city) for i, city in enumerate(CITIES * 3)]
+    for folder, part in (("b", rows[20:]), ("a", rows[:20])):
+        os.makedirs(os.path.join(out, folder))
+        with open(os.path.join(out, folder, "customers.csv"), "w", encoding="utf-8", newline="") as f:
+            writer = csv.writer(f, lineterminator="\n", quoting=csv.QUOTE_ALL)
+            writer.writerows([("Customer_ID", "customer_signup_date", "customer_city"), *part])
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(block))
+        loaded, rejected = csv_io.load_csv(spark, f"{out}/*", "customers", missing=("",))
+        found, bad = loaded.orderBy("source_order").collect(), rejected.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert [tuple(r)[:3] for r in found] == [r for r in rows if len(r[2]) <= 100]
+    assert [r.reason for r in bad] == ["too_long"] * len([r for r in rows if len(r[2]) > 100])
+
+
+def test_a_quote_that_stays_open_takes_no_other_rows(spark, scratch, monkeypatch):
+    """Made-up rates; the second line lacks its closing quote."""
+    monkeypatch.setattr(csv_io, "MOST_LINES", 5)
+    out = tempfile.mkdtemp(dir=scratch)
+    lines = ["vehicle_type,base_fare,per_km_rate", '"Mini,1,2', *[f"V{i},{i},1.5" for i in range(20)], '"Last,3,4', "End,1,1"]
+    with open(os.path.join(out, "v.csv"), "w") as f:
+        f.write("\n".join(lines))
+    loaded, _ = csv_io.load_csv(spark, out, "vehicles")
+    assert {f"V{i}" for i in range(20)} | {"End"} <= {r.vehicle_type for r in loaded.collect()}
+
+
+def test_files_need_the_columns_of_the_table(spark, scratch):
+    out = tempfile.mkdtemp(dir=scratch)
+    spark.range(1).write.option("header", True).csv(f"{out}/x")
+    with pytest.raises(ValueError):
+        csv_io.load_csv(spark, f"{out}/x", "vehicles")
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_cleaned_tables_load_from_their_export(spark, data_root, scratch, name):
+    raw = read_tables(spark, os.path.join(data_root, name))
+    # Places made up for the test.
+    places = F.when(F.col("source_order") % 7 == 0, F.lit('Gate "2",\n North ')).when(F.col("source_order") % 7 == 1, F.lit("NULL"))
+    raw["rides"] = raw["rides"].withColumn("pickup_location", F.coalesce(places, "pickup_location"))
+    result = export_load.run(spark, raw, tempfile.mkdtemp(dir=scratch))
+    report = {r.table_name: (r.loaded_rows, r.rejected_rows) for r in result.report.collect()}
+    for table, df in notebook.clean_tables(raw).items():
+        limits = TEXT_LIMITS[table]
+        expected = [r.asDict() for r in df.select(*TABLE_SCHEMAS[table].names).collect()]
+        fits = [r for r in expected if all(len(r[c] or "") <= n for c, n in limits.items())]
+        for r in fits:
+            for c in limits:
+                r[c] = r[c] or None
+            if table == "rides" and r["ride_distance_km"] is not None:
+                r["ride_distance_km"] = r["ride_distance_km"].quantize(Decimal("0.01"), ROUND_HALF_UP)
+        key = lambda r: str(sorted(r.items()))
+        assert sorted([r.asDict() for r in result.tables[table].collect()], key=key) == sorted(fits, key=key)
+        assert result.tables[table].schema == TABLE_SCHEMAS[table]
+        assert report[table] == (len(fits), len(expected) - len(fits)) and result.rejected[table].count() == len(expected) - len(fits)
 
 
 def test_catalog_register_snapshot_replace_scan(spark, data_root):
