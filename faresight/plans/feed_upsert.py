@@ -33,7 +33,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from faresight.operators.cleaning import dedup_latest
 from faresight.schemas import RIDES_COLUMNS, RIDES_SCHEMA
 from faresight.sources import feed
-from faresight.sources.tables import complete_folders, content_hash
+from faresight.sources.tables import complete_folders
 
 BUCKET = "key_bucket"
 HOME = "home_month"
@@ -110,11 +110,6 @@ def incoming_rows(stored: DataFrame, latest: DataFrame, buckets: int) -> DataFra
     )
 
 
-def file_contents(feed_lines: DataFrame) -> DataFrame:
-    """``file_name`` and a hash of all lines of each export file."""
-    return feed_lines.groupBy("file_name").agg(content_hash("line_no", "line").alias("content"))
-
-
 def _newest(spark: SparkSession, table_path: str) -> str | None:
     """Folder of the newest complete run."""
     return max(complete_folders(spark, f"{table_path}/runs", "manifest"), default=None)
@@ -172,7 +167,7 @@ def upsert(spark: SparkSession, table_path: str, feed_lines: DataFrame) -> DataF
     if newest is None:
         raise ValueError(f"no stored rides table at {table_path}")
     merged = spark.read.schema(FILES_SCHEMA).parquet(f"{newest}/files")
-    files = file_contents(feed_lines)
+    files = feed.file_contents(feed_lines)
     new = files.join(merged, (files.file_name.eqNullSafe(merged.file_name)) & (files.content == merged.content), "left_anti")
     run = _next_run(newest)
     folder = f"{table_path}/runs/{run}"
@@ -184,7 +179,7 @@ def upsert(spark: SparkSession, table_path: str, feed_lines: DataFrame) -> DataF
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     names = new.select(F.col("file_name").alias("_new"))
-    lines = feed_lines.join(F.broadcast(names), F.col("file_name").eqNullSafe(F.col("_new")), "left_semi")
+    lines = feed_lines.join(names, F.col("file_name").eqNullSafe(F.col("_new")), "left_semi")
     parsed = stored(feed.parse_lines(lines), "parsed")
     stored(feed.rejected(parsed), "quarantine")
     manifest = _manifest(spark, newest)

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faresight.operators import audit, cleaning, insights, reports, sketches, validation
-from faresight.plans import dashboard, export_load, feed_load, feed_upsert, notebook, propensity, warehouse
+from faresight.functions.expressions import CANCELLED, COMPLETED, INCOMPLETE
+from faresight.operators import audit, cleaning, history, insights, labels, reports, sketches, validation
+from faresight.plans import dashboard, export_load, feed_load, feed_upsert, notebook, propensity, refresh, warehouse
 from faresight.schemas import LABEL_COLUMNS, RAW_TABLES, RIDES_COLUMNS
 from faresight.sources import feed
 from faresight.sources.tables import content_hash, job_folder, read_table, read_tables, run_id, table_path
@@ -321,11 +322,15 @@ def clean_export_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ride_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows of every accepted export line, with file and line, as written
-    to a new landing table; rejected lines go to the quarantine beside it."""
-    root = _new_run(spark, "feed_load", tables_dir)
-    feed_load.load(read_table(spark, tables_dir, "ride_feed"), root)
-    return feed_load.accepted(spark, root).select(*feed.LINE_COLUMNS, *RIDES_COLUMNS)
+    """Typed rows of every accepted export line, with file and line.
+
+    Files that are new or changed since the last call are appended to a landing
+    table, their rejected lines to the quarantine beside it."""
+    lines = read_table(spark, tables_dir, "ride_feed")
+    root = job_folder(spark, "feed_load", table_path(tables_dir, "ride_feed"))
+    feed_load.load(lines, root)
+    landed = feed_load.accepted(spark, root).join(lines.select("file_name").distinct(), "file_name", "left_semi")
+    return landed.select(*feed.LINE_COLUMNS, *RIDES_COLUMNS)
 
 
 def ride_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -390,6 +395,34 @@ def ride_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_upsert.upsert(spark, root, read_table(spark, tables_dir, "ride_feed"))
 
 
+def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings and revenue of each month before and after a refresh.
+
+    Merges the export feed into the stored rides, cleans all five tables and
+    publishes them together if every key holds."""
+    merged = ride_feed_upsert(spark, tables_dir).select(*RIDES_COLUMNS)
+    others = _raw(spark, tables_dir, *[name for name in RAW_TABLES if name != "rides"])
+    cleaned = refresh.refresh(spark, job_folder(spark, "refresh", tables_dir), merged, others)
+    return refresh.restated_months(_warehouse_rides(spark, tables_dir), cleaned["rides"])
+
+
+def booking_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each booking across the raw export and the later feed."""
+    later = feed.load_feed(read_table(spark, tables_dir, "ride_feed"))
+    return history.booking_history(read_table(spark, tables_dir, "rides"), later)
+
+
+def conformed_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rides with one spelling for each label. Vehicle types are spelled as
+    on the rate card. Customers with conformed cities are written beside."""
+    raw = _raw(spark, tables_dir, "rides", "customers", "vehicles")
+    customers = labels.conform(raw["customers"], {"customer_city": "city"})
+    customers.write.parquet(f"{_new_run(spark, 'conformed', tables_dir)}/customers")
+    statuses = spark.createDataFrame([("booking_status", s) for s in (COMPLETED, CANCELLED, INCOMPLETE)], "kind string, spelling string")
+    types = raw["vehicles"].select(F.lit("vehicle_type").alias("kind"), F.col("vehicle_type").alias("spelling"))
+    return labels.conform(raw["rides"], labels.RIDES_LABELS, types.unionByName(statuses))
+
+
 # --- approximate summaries, model and scheduled refresh ------------------------
 
 

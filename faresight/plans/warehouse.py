@@ -105,9 +105,10 @@ def run(
     mode: str = "errorifexists",
     dedup_status: bool = True,
     collation: str | None = None,
+    snapshot: bool = True,
 ) -> WarehouseRun:
     """Run the warehouse job. With ``output_dir`` it writes an untouched
-    snapshot of raw rides and the reports, then the cleaned tables, each as
+    snapshot of raw rides (unless ``snapshot`` is off) and the reports, then the cleaned tables, each as
     Parquet, only if no key check fails. The list ``published`` is written
     last; without it the tables of a run are incomplete and not for use. The cleaned rides are written once and read back, so
     the checks and the publication share one computation."""
@@ -122,8 +123,9 @@ def run(
     if output_dir is None:
         return result
     out = output_dir.rstrip("/")
-    result.snapshot_path = f"{out}/raw_rides_snapshot"
-    raw["rides"].write.mode(mode).parquet(result.snapshot_path)
+    if snapshot:
+        result.snapshot_path = f"{out}/raw_rides_snapshot"
+        raw["rides"].write.mode(mode).parquet(result.snapshot_path)
     staged = f"{out}/_staging/{run_id()}/rides"
     tables["rides"].write.mode("errorifexists").parquet(staged)
     tables = dict(tables, rides=spark.read.parquet(staged))

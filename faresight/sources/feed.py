@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType, StringType, StructType, TimestampNTZType
 
 from faresight.schemas import RIDES_COLUMNS, RIDES_SCHEMA, RIDES_TEXT_LIMITS
+from faresight.sources.tables import content_hash
 
 # One CSV field after its separator: a quoted field that runs to the next
 # separator, or any run of non-separator characters. The line is prefixed
@@ -156,6 +157,11 @@ def arrival_date(file_name: Column) -> Column:
     return F.to_date(F.regexp_extract(file_name, r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
 
 
+def file_contents(feed_lines: DataFrame) -> DataFrame:
+    """``file_name`` and a hash of all lines of each export file."""
+    return feed_lines.groupBy("file_name").agg(content_hash("line_no", "line").alias("content"))
+
+
 def late_arrivals(feed_rows: DataFrame) -> DataFrame:
     """``arrival_date``, ``booking_month``, ``feed_rows``, ``distinct_bookings``,
     ``max_days_late`` over typed feed rows: how far behind their booking time

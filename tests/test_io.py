@@ -171,6 +171,13 @@ def test_batch_feed_load_is_rerunnable(spark, data_root, scratch, monkeypatch):
     landed = feed_load.accepted(spark, out).drop(feed_load.ARRIVAL)
     assert rows_of(landed) == rows_of(feed.load_feed(lines))
     assert rows_of(feed_load.rejected(spark, out).drop(feed_load.ARRIVAL)) == rows_of(feed.quarantine_feed(lines))
+    assert feed_load.load(lines, out) is None, "nothing new, nothing written"
+
+    # A file that changes takes the place of its earlier version, also back and forth.
+    changed = lines.where(~((F.col("file_name") == names[0]) & (F.col("line_no") % 2 == 0)))
+    for version in (changed, lines, changed):
+        feed_load.load(version, out)
+        assert rows_of(feed_load.accepted(spark, out).drop(feed_load.ARRIVAL)) == rows_of(feed.load_feed(version))
 
 
 def test_inferred_csv_load_keeps_line_order(spark, scratch):
