@@ -56,3 +56,23 @@ def run(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> ExportLoad
     """Clean, export and load the five raw tables in a new folder ``root``."""
     tables = notebook.clean_tables(raw)
     return load_tables(spark, csv_io.export_clean_csv(tables, f"{root}/export"), root)
+
+
+# Columns that hold dates or times; no other type is inferred for them.
+TIME_COLUMNS = ("booking_timestamp", "customer_signup_date", "driver_joining_date")
+
+
+def run_inferred(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> DataFrame:
+    """Write the raw tables as CSV files in a new folder ``root`` and load them
+    without declared types.
+
+    The loaded tables lie in ``<root>/loaded`` with ``source_order``. Returns
+    ``table_name``, ``column_name``, ``inferred_type``, ``row_count`` and
+    ``missing_count`` of every column."""
+    found = []
+    for name, path in csv_io.export_clean_csv(raw, f"{root}/export").items():
+        rows, columns = csv_io.load_csv_typed_by_content(spark, path, TIME_COLUMNS)
+        rows.write.parquet(f"{root}/loaded/{name}")
+        found += [(name, *column) for column in columns]
+    schema = "table_name string, column_name string, inferred_type string, row_count bigint, missing_count bigint"
+    return spark.createDataFrame(found, schema)

@@ -8,14 +8,16 @@ Nothing is collected; every job is a lazy plan until its caller acts on it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresight.functions.expressions import CANCELLED, COMPLETED, INCOMPLETE
-from faresight.operators import audit, cleaning, history, insights, labels, reports, sketches, validation
-from faresight.plans import dashboard, export_load, feed_load, feed_upsert, notebook, propensity, refresh, warehouse
+from faresight.operators import audit, cleaning, customers, history, insights, labels, reports, sketches, validation
+from faresight.plans import dashboard, export_load, feed_load, feed_upsert, forecast, notebook, propensity, refresh, warehouse
 from faresight.schemas import LABEL_COLUMNS, RAW_TABLES, RIDES_COLUMNS
-from faresight.sources import feed
+from faresight.sources import catalog, feed
 from faresight.sources.tables import content_hash, job_folder, read_table, read_tables, run_id, table_path
 from faresight.streaming import feed_stream, rides_stream
 
@@ -120,8 +122,8 @@ supply_demand_gap = _on_rides(reports.supply_demand_gap)
 
 def revenue_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per customer home city for bookings whose customer is known."""
-    customers = cleaning.warehouse_clean_customers(read_table(spark, tables_dir, "customers"))
-    return reports.revenue_by_city(_warehouse_rides(spark, tables_dir), customers)
+    city = cleaning.warehouse_clean_customers(read_table(spark, tables_dir, "customers"))
+    return reports.revenue_by_city(_warehouse_rides(spark, tables_dir), city)
 
 
 def driver_cancellation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -416,13 +418,49 @@ def conformed_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rides with one spelling for each label. Vehicle types are spelled as
     on the rate card. Customers with conformed cities are written beside."""
     raw = _raw(spark, tables_dir, "rides", "customers", "vehicles")
-    customers = labels.conform(raw["customers"], {"customer_city": "city"})
-    customers.write.parquet(f"{_new_run(spark, 'conformed', tables_dir)}/customers")
+    cities = labels.conform(raw["customers"], {"customer_city": "city"})
+    cities.write.parquet(f"{_new_run(spark, 'conformed', tables_dir)}/customers")
     statuses = spark.createDataFrame([("booking_status", s) for s in (COMPLETED, CANCELLED, INCOMPLETE)], "kind string, spelling string")
     types = raw["vehicles"].select(F.lit("vehicle_type").alias("kind"), F.col("vehicle_type").alias("spelling"))
     return labels.conform(raw["rides"], labels.RIDES_LABELS, types.unionByName(statuses))
 
 
+# --- planning and self-service ---------------------------------------------------
+
+
+def dashboard_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary table behind an interactive dashboard, written and read back."""
+    city = cleaning.warehouse_clean_customers(read_table(spark, tables_dir, "customers"))
+    path = f"{_new_run(spark, 'mart', tables_dir)}/mart"
+    customers.dashboard_mart(_warehouse_rides(spark, tables_dir), city).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each starting month's customers who still book in later months."""
+    return customers.customer_retention(_warehouse_rides(spark, tables_dir))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected booking requests per vehicle type and hour of the last week of 2024."""
+    first_seen = streaming_first_seen_rides(spark, tables_dir)
+    return forecast.demand_forecast(first_seen, read_table(spark, tables_dir, "vehicles"), dt.datetime(2024, 12, 25))
+
+
+def catalog_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and repeated keys of the tables that SQL users find by name: the raw
+    tables, the deduplicated rides and a copy of the raw ones."""
+    folder = job_folder(spark, "catalog", tables_dir)
+    names = catalog.publish(spark, _raw(spark, tables_dir), f"ride_exports_{folder[-8:]}", folder)
+    return catalog.key_counts(spark, names)
+
+
+def inferred_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is found in the columns of the raw tables when they are loaded from
+    CSV files without declared types."""
+    return export_load.run_inferred(spark, _raw(spark, tables_dir), _new_run(spark, "inferred_load", tables_dir))
+
+
 # --- approximate summaries, model and scheduled refresh ------------------------
 
 
@@ -453,4 +491,4 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.refresh(spark, tables_dir, job_folder(spark, "dashboard", tables_dir))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "DataFrame", "SparkSession"}]
+__all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "dt", "DataFrame", "SparkSession"}]

@@ -418,3 +418,41 @@ keyed AS (SELECT *, lower(trim(regexp_replace(raw_value, '\\s+', ' ', 'g'))) AS
 SELECT table_name, column_name, spelling_key, raw_value, row_count FROM keyed
 WHERE (table_name, column_name, spelling_key) IN (
   SELECT table_name, column_name, spelling_key FROM keyed GROUP BY 1, 2, 3 HAVING count(*) > 1)"""
+
+DASHBOARD_MART = f"""
+SELECT strftime(booking_timestamp, '%Y-%m') AS mnth, c.customer_city, vehicle_type, booking_status, peak_hour_flag,
+  ride_length_category, count(*) AS rides, CAST(sum(final_paid_amount) AS DECIMAL(20, 3)) AS revenue,
+  CAST(sum(estimated_fare) AS DECIMAL(20, 2)) AS quoted_fare, CAST(sum(ride_distance_km) AS DECIMAL(18, 2)) AS distance_km,
+  CAST(sum(delay_min) AS BIGINT) AS delay_min, count(delay_min) AS delay_rides,
+  CAST(sum(operational_loss) AS DECIMAL(20, 2)) AS operational_loss,
+  CAST(sum(cancellation_loss) AS DECIMAL(20, 2)) AS cancellation_loss
+FROM {_R} r LEFT JOIN ({WAREHOUSE_CLEAN_CUSTOMERS}) c ON r.customer_id = c.customer_id
+GROUP BY ALL
+"""
+
+CUSTOMER_RETENTION = f"""
+WITH r AS (
+  SELECT customer_id, date_trunc('month', booking_timestamp) AS m, final_paid_amount FROM {_R}
+  WHERE customer_id IS NOT NULL AND booking_timestamp IS NOT NULL
+), cohort AS (SELECT customer_id, min(m) AS c FROM r GROUP BY customer_id
+), sizes AS (SELECT c, count(*) AS n FROM cohort GROUP BY c)
+SELECT strftime(c, '%Y-%m') AS cohort_mnth, CAST(date_diff('month', c, m) AS INTEGER) AS months_since, n AS cohort_size,
+  count(DISTINCT customer_id) AS active_customers,
+  {_half_up('count(DISTINCT customer_id) * 100', 'n', 2, 'DECIMAL(10, 2)')} AS retention_pct,
+  CAST(sum(final_paid_amount) AS DECIMAL(20, 3)) AS revenue
+FROM r JOIN cohort USING (customer_id) JOIN sizes USING (c)
+GROUP BY c, m, n
+"""
+
+CATALOG_PUBLICATION = """
+WITH keys AS (
+  SELECT 'ridec' AS table_name, booking_id AS k FROM rides
+  UNION ALL SELECT 'rides', k FROM (SELECT DISTINCT booking_id AS k FROM rides)
+  UNION ALL SELECT 'ride_status', booking_id FROM ride_status
+  UNION ALL SELECT 'customers', customer_id FROM customers
+  UNION ALL SELECT 'drivers', driver_id FROM drivers
+  UNION ALL SELECT 'vehicles', vehicle_type FROM vehicles
+), counts AS (SELECT table_name, k, count(*) AS n FROM keys GROUP BY ALL)
+SELECT table_name, CAST(sum(n) AS BIGINT) AS row_count, count(*) FILTER (k IS NOT NULL AND n > 1) AS repeated_keys
+FROM counts GROUP BY table_name
+"""

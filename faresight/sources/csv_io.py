@@ -124,6 +124,54 @@ def load_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return feed.infer_typed_lines(lines, feed.header_names(lines))
 
 
+def load_csv_typed_by_content(
+    spark: SparkSession, path: str, times: tuple[str, ...] = ()
+) -> tuple[DataFrame, list[tuple[str, str, int, int]]]:
+    """Load CSV files whose types nobody declared.
+
+    Returns the rows with ``source_order``, and for each column its name, type
+    (``integer``, ``decimal``, ``timestamp`` or ``text``), rows and missing
+    values. A column is a number if all its values are written as one; the
+    columns in ``times`` are timestamps, and text there that is none stops the
+    load. Missing-value tokens are read as missing, all other text as it is."""
+    names = spark.read.option("header", True).csv(path).columns
+    lines = with_source_order(read_records(spark, path)).where("line_no > 1")
+    fields = lines.select(feed.split_fields(feed.strip_line(F.col("line"))).alias("f"), SOURCE_ORDER)
+    text = fields.select(
+        *[F.when(~F.get("f", i).isin(*feed.NA_TOKENS), F.get("f", i)).alias(name) for i, name in enumerate(names)], SOURCE_ORDER
+    )
+    counts = [F.count("*").alias("rows")]
+    for i, name in enumerate(names):
+        value = F.col(f"`{name}`")
+        decimals = F.length(F.regexp_extract(value, r"\.([0-9]*)", 1))
+        counts += [
+            F.count(value).alias(f"present{i}"),
+            F.count_if(~value.rlike(r"^-?[0-9]+\z")).alias(f"no_integer{i}"),
+            F.count_if(~value.rlike(r"^-?[0-9]+(\.[0-9]*)?\z")).alias(f"no_decimal{i}"),
+            F.coalesce(F.max(F.length(value)), F.lit(0)).alias(f"longest{i}"),
+            F.coalesce(F.max(decimals), F.lit(0)).alias(f"decimals{i}"),
+        ]
+    seen = text.agg(*counts).first()
+    typed, found = [], []
+    for i, name in enumerate(names):
+        value = F.col(f"`{name}`")
+        if name in times:
+            kind, unread = "timestamp", F.raise_error(F.concat(F.lit(f"{name} is no time: "), value))
+            value = F.when(value.isNotNull(), F.coalesce(value.try_cast("timestamp_ntz"), unread.cast("timestamp_ntz")))
+        elif not seen[f"present{i}"] or seen[f"no_decimal{i}"]:
+            kind = "text"
+        elif seen[f"no_integer{i}"]:
+            # Longer numbers than a decimal holds exactly become doubles.
+            kind = "decimal"
+            value = value.cast(f"decimal(38,{seen[f'decimals{i}']})" if seen[f"longest{i}"] <= 38 else "double")
+        else:
+            kind = "integer"
+            value = value.cast("bigint" if seen[f"longest{i}"] <= 18 else "decimal(38,0)" if seen[f"longest{i}"] <= 38 else "double")
+        typed.append(value.alias(name))
+        found.append((name, kind, seen["rows"], seen["rows"] - seen[f"present{i}"]))
+    return text.select(*typed, SOURCE_ORDER), found
+
+
 def export_clean_csv(tables: dict[str, DataFrame], out_dir: str, mode: str = "errorifexists") -> dict[str, str]:
     """Write each table as a CSV folder ``<out_dir>/<name>_clean`` with a
     header row, text written exactly as stored, without ``source_order``."""

@@ -2,14 +2,16 @@
 
 import csv
 import os
+import re
 import tempfile
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
 import pytest
+from pyspark.errors import PySparkException
 
-from faresight.operators.cleaning import dedup_first
+from faresight.operators.cleaning import dedup_first, dedup_latest
 from faresight.plans import export_load, feed_load, notebook
 from faresight.schemas import RIDES_COLUMNS, RIDES_TEXT_LIMITS, TABLE_SCHEMAS, TEXT_LIMITS
 from faresight.sources import catalog, csv_io, feed
@@ -139,18 +141,63 @@ def test_cleaned_tables_load_from_their_export(spark, data_root, scratch, name):
         assert report[table] == (len(fits), len(expected) - len(fits)) and result.rejected[table].count() == len(expected) - len(fits)
 
 
-def test_catalog_register_snapshot_replace_scan(spark, data_root):
-    raw = {n: spark.read.parquet(os.path.join(data_root, "sf0.001", f"{n}.parquet")) for n in ("rides", "vehicles")}
-    names = catalog.register_tables(spark, raw, "rides_db")
-    assert names == ["rides_db.rides", "rides_db.vehicles"]
-    backup = catalog.snapshot_table(spark, "rides_db.rides", "rides_db.rides_raw")
-    assert backup.count() == raw["rides"].count()
-    deduped = dedup_first(spark.table("rides_db.rides"))
-    replaced, backup = catalog.replace_table(spark, "rides_db.rides", deduped)
-    assert replaced.count() == dedup_first(raw["rides"]).count()
-    assert spark.table(backup).count() == raw["rides"].count()
-    preview = catalog.scan_table(spark, "rides_db.rides", limit=5)
-    assert preview.count() == 5
+def test_catalog_tables_change_in_one_step(spark, data_root, scratch, monkeypatch):
+    raw = read_tables(spark, os.path.join(data_root, "sf0.001"))
+    root, rides = tempfile.mkdtemp(dir=scratch), "rides_db.rides"
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    for step in ("dedup_latest", "run_id"):  # stopped after the copy of the raw rides, and before the first write
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+            patch.setattr(catalog, step, stop)
+            catalog.publish(spark, raw, "rides_db", root)
+    assert rows_of(spark.table("rides_db.ridec")) == rows_of(raw["rides"])
+    deduped = rows_of(dedup_latest(raw["rides"]))
+    for _ in range(2):
+        names = catalog.publish(spark, raw, "rides_db", root)
+        assert rows_of(spark.table(rides)) == deduped
+        assert rows_of(spark.table("rides_db.ridec")) == rows_of(raw["rides"])
+    assert sorted(names) == sorted(f"rides_db.{t.name}" for t in spark.catalog.listTables("rides_db"))
+
+    # A new version may read the one it replaces; a version with other columns is refused.
+    half = catalog.put_table(spark, rides, spark.table(rides).where("source_order % 2 = 0"), root)
+    assert 0 < half.count() < len(deduped)
+    with pytest.raises(ValueError):
+        catalog.put_table(spark, rides, raw["drivers"], root)
+    assert catalog.scan_table(spark, rides, limit=5).count() == 5
+
+
+def test_inferred_load_of_raw_tables(spark, data_root, scratch):
+    raw = read_tables(spark, os.path.join(data_root, "odd"))
+    # Cities made up for the test.
+    odd = F.element_at(F.array(*map(F.lit, ["NA", " NA", "a\n,b", "-nan", "1.5"])), (F.hash("customer_id") % 2 + 3).cast("int"))
+    raw["customers"] = raw["customers"].withColumn("customer_city", odd)
+    root = tempfile.mkdtemp(dir=scratch)
+    found = {(r.table_name, r.column_name): tuple(r)[2:] for r in export_load.run_inferred(spark, raw, root).collect()}
+    for name, df in raw.items():
+        rows = df.drop("source_order").collect()
+        for column, kind in df.drop("source_order").dtypes:
+            values = [str(r[column]) for r in rows if r[column] is not None and str(r[column]) not in feed.NA_TOKENS]
+            expected = "text"
+            if kind in ("timestamp_ntz", "date"):
+                expected = "timestamp"
+            elif values and all(re.fullmatch("-?[0-9]+", v) for v in values):
+                expected = "integer"
+            elif values and all(re.fullmatch(r"-?[0-9]+(\.[0-9]*)?", v) for v in values):
+                expected = "decimal"
+            assert found.pop((name, column)) == (expected, len(rows), len(rows) - len(values))
+    assert not found
+    assert rows_of(spark.read.parquet(f"{root}/loaded/drivers").select("driver_id")) == rows_of(raw["drivers"].select("driver_id"))
+
+
+def test_inferred_load_stops_at_a_wrong_time(spark, scratch):
+    folder = tempfile.mkdtemp(dir=scratch)
+    with open(os.path.join(folder, "x.csv"), "w") as f:
+        f.write("id,seen\n1,2024-01-01\n2,31/01/2024\n")
+    rows, _ = csv_io.load_csv_typed_by_content(spark, folder, ("seen",))
+    with pytest.raises(PySparkException):
+        rows.collect()
 
 
 def test_batch_feed_load_is_rerunnable(spark, data_root, scratch, monkeypatch):
