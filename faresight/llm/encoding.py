@@ -1,84 +1,102 @@
 """Token ids of whole texts, by a tokenizer file of the ``tokenizers`` library.
 
-The tokenizers used here never form a token across a single space between two
-other characters. So texts are cut there, and each different piece is encoded
-once while a worker remembers it; words repeat so often that this takes a
-small part of the time. The ids are those of the whole text.
+The tokenizers used here never form a token across a single space or line break
+between two other characters, nor across the end of a word. So texts are cut
+there, and each different piece is encoded once while a worker remembers it.
+Plain words go straight to the tokenizer's model. The ids are those of the
+whole text.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 # Pieces whose ids a worker remembers, about 200 bytes each.
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 250_000
 
-_WORD = re.compile("[a-z]+")
 _CUT = re.compile(r"(?<=\S) (?=\S)")
+# Letters that every tokenizer keeps together, and marks that it sets apart.
+LETTERS = [chr(c) for c in range(0x100) if chr(c).isalpha() and chr(c) not in "ªµº"]
+MARKS = ".,;:!?"
+_WORD = re.compile(f"(\n?)([{''.join(LETTERS)}]+)([{MARKS}]?)")
 
 
 class _Pieces(dict):
-    """Ids by piece, as bytes. A piece stands for itself after a space."""
+    """Ids by piece, as bytes. A piece stands for itself after a space, or
+    after a line break if it begins with one."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        # A word of plain letters is one unit for the model, which is then
-        # asked directly. Its own form of " a" or "a" is read from a sample.
-        sample = tokenizer.pre_tokenizer.pre_tokenize_str(" a")
-        self.before = sample[0][0].removesuffix("a") if len(sample) == 1 else None
         self.tokenize = tokenizer.model.tokenize
+        # How the model sees a letter, and the start of a word after a space.
+        seen = lambda text: tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text)
+        self.letters = {ord(c): "".join(part for part, _ in seen(c)) for c in LETTERS}
+        self.before = seen(" a")[0][0].removesuffix("a") if len(seen(" a")) == 1 else None
+        self.marks = {mark: self.plain(mark) for mark in ["", *MARKS]}
+        self.line_break = self.plain("\n")
+
+    def plain(self, text: str) -> bytes:
+        """The ids of a text that is encoded as it stands."""
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        if self.before is not None and _WORD.fullmatch(piece):
-            ids = [token.id for token in self.tokenize(self.before + piece)]
+        word = _WORD.fullmatch(piece) if self.before is not None else None
+        if word:
+            start, letters, mark = word.groups()
+            tokens = self.tokenize(("" if start else self.before) + letters.translate(self.letters))
+            found = (self.line_break if start else b"") + array("I", [token.id for token in tokens]).tobytes() + self.marks[mark]
+        elif piece[:1] == "\n" and len(piece) > 1 and not piece[1].isspace() and not piece[-1].isspace():
+            found = self.plain(piece)
         elif piece and not piece[0].isspace() and not piece[-1].isspace():
-            ids = self.tokenizer.encode_batch_fast([" " + piece], add_special_tokens=False)[0].ids
+            found = self.plain(" " + piece)
         else:
             raise ValueError("white space next to a cut")
         if len(self) >= KEPT_PIECES:
             self.clear()
-        self[piece] = found = np.array(ids, np.uint32).tobytes()
+        self[piece] = found
         return found
 
 
 class TextEncoder:
     """Encodes texts and ends each with ``end_id``.
 
-    Strings of special tokens that occur in a text are ordinary text.
+    With ``special_as_text``, strings of special tokens that occur in a text
+    are ordinary text; otherwise they become those tokens.
     """
 
-    def __init__(self, path: str, end_id: int):
+    def __init__(self, path: str, end_id: int, special_as_text: bool = True):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.end = end_id.to_bytes(4, "little")
         self.pieces = _Pieces(self.tokenizer)
+        self.tokenizer.encode_special_tokens = special_as_text
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or r"(?!)")
+        self.end = end_id.to_bytes(4, "little")
 
     def __call__(self, text: str | None) -> np.ndarray:
         """The ids of a text as unsigned 32-bit integers; a null text has only the end."""
         if not text:
             return np.frombuffer(self.end, np.uint32)
-        first, *rest = text.split(" ")
+        if self.special.search(text):
+            return np.frombuffer(self.pieces.plain(text) + self.end, np.uint32)
+        first, *rest = text.replace("\n", " \n").split(" ")
         try:
-            ids = b"".join(map(self.pieces.__getitem__, rest))
-            if first[-1:].isspace() or not first:
-                raise ValueError("white space next to a cut")
+            # The first word has no space before it, like one after a line break.
+            ids = self.pieces["\n" + first][len(self.pieces.line_break) :] + b"".join(map(self.pieces.__getitem__, rest))
         except ValueError:  # longer white space: cut only at single spaces
             first, *rest = _CUT.split(text)
-            ids = b"".join(self.pieces[piece] if not piece[-1].isspace() else self.plain(" " + piece) for piece in rest)
-        return np.frombuffer(self.plain(first) + ids + self.end, np.uint32)
-
-    def plain(self, text: str) -> bytes:
-        """The ids of a text that is encoded as it stands."""
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32).tobytes()
+            ids = self.pieces.plain(first)
+            ids += b"".join(self.pieces[piece] if not piece[-1].isspace() else self.pieces.plain(" " + piece) for piece in rest)
+        return np.frombuffer(ids + self.end, np.uint32)
 
 
 @cache
-def encoder(path: str, end_id: int) -> TextEncoder:
+def encoder(path: str, end_id: int, special_as_text: bool = True) -> TextEncoder:
     """One encoder for each worker process and tokenizer."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return TextEncoder(path, end_id)
+    return TextEncoder(path, end_id, special_as_text)

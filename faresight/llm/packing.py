@@ -91,13 +91,13 @@ def patterns(demand: dict[int, int], capacity: int, rounds: int = 4_000) -> list
     return out + [(dict(load), n) for load, n in rest.items()]
 
 
-def _pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int) -> DataFrame:
+def _pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int, special_as_text: bool) -> DataFrame:
     """The pieces of all documents, numbered within each task and class."""
     step = max(1, length // CLASSES)
 
     def cut(batches):
         part, seen = TaskContext.get().partitionId(), Counter()
-        encoded = encoder(tokenizer, end_id)
+        encoded = encoder(tokenizer, end_id, special_as_text)
         for batch in batches:
             for rows in (batch.slice(i, ROWS) for i in range(0, batch.num_rows, ROWS)):
                 out, ids = [], []
@@ -119,7 +119,13 @@ def _pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int) -> DataFr
 
 
 def packed(
-    docs: DataFrame, tokenizer: str, end_id: int, length: int = 4096, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    tokenizer: str,
+    end_id: int,
+    length: int = 4096,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    special_as_text: bool = True,
 ) -> DataFrame:
     """Every piece of every document with its place in a sequence.
 
@@ -128,11 +134,12 @@ def packed(
     document, ``doc_tokens``, ``ids`` with their checksum ``ids_crc32``,
     ``sequence_id`` (from 0 without gaps) and ``offset`` (the place in the
     sequence, without gaps from 0). Sequences hold at most ``length`` ids. Rows
-    that repeat an id are packed each.
+    that repeat an id are packed each. See ``TextEncoder`` for
+    ``special_as_text``.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    pieces = stored(_pieces(texts, tokenizer, end_id, length), "pieces")
+    pieces = stored(_pieces(texts, tokenizer, end_id, length, special_as_text), "pieces")
     counts = stored(pieces.groupBy("width", "part").agg(F.count("*").alias("n")), "piece-counts")
     before = Window.partitionBy("width").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = counts.select("width", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))

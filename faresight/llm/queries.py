@@ -23,7 +23,7 @@ from faresight.llm.quality_rules import quality_verdicts
 from faresight.llm.secret_scan import SPELLED, found_secrets
 from faresight.llm.sharding import shuffled_shards
 from faresight.llm.storage import shared_path
-from faresight.llm.token_files import read_token_files, with_checksums, write_token_files
+from faresight.llm.token_files import read_token_files, write_token_files
 from faresight.llm.vector_search import top_inner_products
 from faresight.sources.tables import read_table
 
@@ -88,14 +88,15 @@ def corpus_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position, length and checksum of every document in the token files of
     the corpus, as read back from them."""
     path = shared_path(spark, "token-files")
-    write_token_files(read_table(spark, tables_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"), END_ID)
-    return with_checksums(read_token_files(spark, path)).withColumnRenamed("id", "doc_id")
+    docs = read_table(spark, tables_dir, "documents")
+    write_token_files(docs, path, tokenizer_file("byte_bpe_50k.json"), END_ID, special_as_text=False)
+    return read_token_files(spark, path, checksums=True).withColumnRenamed("id", "doc_id")
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4,096 tokens."""
     docs = read_table(spark, tables_dir, "documents")
-    return packed(docs, tokenizer_file("word_bpe_49k.json"), END_ID).drop("ids")
+    return packed(docs, tokenizer_file("word_bpe_49k.json"), END_ID, special_as_text=False).drop("ids")
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

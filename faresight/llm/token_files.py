@@ -40,19 +40,26 @@ def checksum(ids: np.ndarray) -> int:
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer: str, end_id: int, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    path: str,
+    tokenizer: str,
+    end_id: int,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    special_as_text: bool = True,
 ) -> None:
     """Encode every text, end it with ``end_id`` and write ORC files to ``path``.
 
     A null text is empty and has only the end. Rows come in ascending order of
     the id, null first, and of the text where ids repeat. Each file holds
     ``id``, ``part`` (the place of its run of documents), ``start`` (the ids
-    before the document in that run), ``n_tokens`` and ``ids``.
+    before the document in that run), ``n_tokens`` and ``ids``. See
+    ``TextEncoder`` for ``special_as_text``.
     """
 
     def encode(batches):
         part, start = TaskContext.get().partitionId(), 0
-        encoded = encoder(tokenizer, end_id)
+        encoded = encoder(tokenizer, end_id, special_as_text)
         for batch in batches:
             for rows in (batch.slice(i, ROWS) for i in range(0, batch.num_rows, ROWS)):
                 ids = [encoded(text) for text in rows.column("text").to_pylist()]
@@ -63,19 +70,24 @@ def write_token_files(
                 yield pa.RecordBatch.from_arrays(columns, ["id", "part", "start", "n_tokens", "ids"])
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    ordered = texts.repartitionByRange("id", "text").sortWithinPartitions("id", "text")
+    # The bounds of the ranges are chosen on the driver, from samples without whole texts.
+    ordered = texts.repartitionByRange("id", F.left("text", F.lit(32))).sortWithinPartitions("id", "text")
     id_type = texts.schema["id"].dataType.simpleString()
     encoded = ordered.mapInArrow(encode, f"id {id_type}, part int, start long, n_tokens long, ids array<int>")
     encoded.write.options(**ORC_OPTIONS).orc(path)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of ``path``, with ``start`` counted over all files."""
+def read_token_files(spark: SparkSession, path: str, checksums: bool = False) -> DataFrame:
+    """The documents of ``path``, with ``start`` counted over all files.
+
+    With ``checksums``, ``ids_crc32`` takes the place of the list ``ids`` while
+    the files are read, so the lists go no further."""
     rows = spark.read.orc(path)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     runs = rows.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     runs = runs.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    return rows.join(runs, "part").select("id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids")
+    rows = with_checksums(rows) if checksums else rows
+    return rows.join(runs, "part").select("id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", rows.columns[-1])
 
 
 def with_checksums(rows: DataFrame) -> DataFrame:

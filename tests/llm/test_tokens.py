@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -12,22 +13,32 @@ from faresight.llm.token_files import read_token_files, with_checksums, write_to
 
 order = lambda rows: sorted(map(tuple, rows), key=lambda r: [(x is not None, x) for x in r])
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-ODD = ["a  b", "a\n\nb c", "x \n y", " lead", "trail ", "it's don 't", "a\x1cb \x1c c", "é ́x", "", " ", None, "a<|endoftext|> b", "\ta b\x0b c", "a b \n"]
+ODD = ["a  b", "a\n\nb c", "x \n y", " lead", "trail ", "it's don 't", "a\x1cb \x1c c", "é ́x", "", " ", None, "a<|endoftext|> b", "\ta b\x0b c", "a b \n", "Éa, ÀÇ.\nÑo\n\nx\n y,\n", "\nfirst", "ßß ªa µ x× ÿ!", "a.\r\nb", "don't stop, it's", "12\n34 5a,b"]
 
 
 def path(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def whole(name, texts):
+def whole(name, texts, special_as_text=True):
     tokenizer = Tokenizer.from_file(path(name))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = special_as_text
     return [e.ids + [2] for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
+@pytest.mark.parametrize("special_as_text", [True, False])
 @pytest.mark.parametrize("name", FILES)
-def test_ids_are_those_of_the_whole_text(small_docs, name):
+def test_ids_are_those_of_the_whole_text(small_docs, name, special_as_text):
     texts = ODD + [r.text for r in small_docs.select("text").collect()]
+    encode = TextEncoder(path(name), 2, special_as_text)
+    assert [encode(t).tolist() for t in texts] == whole(name, texts, special_as_text)
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_ids_of_random_texts(name):
+    random = np.random.default_rng(7)
+    parts = np.array(["a", "B", "é", "É", "ǅ", "́", " ", " ", "\n", "\t", ".", ",", "'", "s", "1", "-", "ß", "中"])
+    texts = ["".join(random.choice(parts, random.integers(1, 30))) for _ in range(3000)]
     encode = TextEncoder(path(name), 2)
     assert [encode(t).tolist() for t in texts] == whole(name, texts)
 
