@@ -1,14 +1,20 @@
 """Language-model scores from the counts of words and word pairs.
 
-All counts are exact. A word's probability mixes its share after the word
-before with its share in the corpus. Several mixtures score each text, and
-their mean counts, so a text of familiar phrases gains from the pairs and any
-other text loses next to nothing.
+A word's probability mixes its share after the word before with its share in
+the corpus. Several mixtures score each text, and their mean counts, so a text
+of familiar phrases gains from the pairs and any other text loses next to
+nothing.
+
+Words are counted exactly. The counts of pairs are kept in log-frequency Bloom
+filters: a pair is entered once for each step of a scale that its count
+reaches, and looked up step by step until it is missed. The filters grow with
+the number of different pairs and are far too large to send to every task, so
+they are split by the hash of the pair, and each part is asked where it is made.
 
 Texts are dealt into chunks that fit in memory. Each chunk sends its different
-words and pairs with their counts, packed into arrays, to the task that adds
-up their range of hashes, and gets back the totals of its own. No task holds
-the counts of the whole corpus, so they can grow with it.
+words and pairs with their counts, packed into arrays, to the task of their
+range of hashes, and gets back the totals of its words and one byte for each
+pair. No task holds the counts of the whole corpus, so they can grow with it.
 """
 
 from __future__ import annotations
@@ -20,7 +26,16 @@ from pyspark.sql import Column, DataFrame, functions as F
 from faresight.llm.hashing import mixed, word_hashes
 from faresight.llm.storage import stored
 
-CHUNK_BYTES = 24 << 20
+# Text whose words one task looks at, and text for each range of hashes.
+CHUNK_BYTES = 12 << 20
+RANGE_BYTES = 24 << 20
+# Counts that pairs are rounded down to, two to each doubling.
+STEPS = np.array([1] + [x << i for i in range(30) for x in (2, 3)], np.int64)
+# The filter is built in blocks by the first bits of a pair's hash. They are the
+# same however the texts are dealt, and so are all scores.
+BLOCK_BITS = 20
+BITS_PER_ENTRY = 10
+PROBES = 6
 # Weights of the pairs in the mixtures.
 WEIGHTS = (0.0, 0.05, 0.2, 0.5, 0.8, 0.95)
 END = np.uint64(0x5EED)
@@ -38,15 +53,56 @@ def pairs_of(tokens: np.ndarray) -> np.ndarray:
     return mixed(mixed(before) + tokens)
 
 
+class CountFilter:
+    """A Bloom filter of the rounded logarithms of counts, for sorted keys."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        self.first = int(keys[0] >> np.uint64(64 - BLOCK_BITS)) if len(keys) else 0
+        levels = np.searchsorted(STEPS, counts, side="right")
+        sizes = np.bincount(self._blocks(keys), weights=levels, minlength=1).astype(np.int64) * BITS_PER_ENTRY + 64
+        self.sizes, self.starts = sizes, np.cumsum(sizes) - sizes
+        self.bits = np.zeros(int(sizes.sum()), bool)
+        for step in range(1, int(levels.max(initial=0)) + 1):
+            keys = keys[levels >= step]
+            levels = levels[levels >= step]
+            for places in self._places(keys, step):
+                self.bits[places] = True
+
+    def _blocks(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> np.uint64(64 - BLOCK_BITS)).astype(np.int64) - self.first
+
+    def _places(self, keys: np.ndarray, step: int):
+        blocks = self._blocks(keys)
+        starts, sizes = self.starts[blocks], self.sizes[blocks]
+        hashes = mixed(keys + np.uint64(step))
+        at, stride = (hashes >> np.uint64(33)).astype(np.int64), (hashes & np.uint64(0x7FFFFFFF)).astype(np.int64) | 1
+        for i in range(PROBES):
+            yield starts + (at + i * stride) % sizes
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The step that each key's count reaches, 0 for a key without a count.
+        One in a hundred is a step too high."""
+        out, alive = np.zeros(len(keys), np.uint8), np.arange(len(keys))
+        for step in range(1, len(STEPS) + 1):
+            found = np.ones(len(alive), bool)
+            for places in self._places(keys[alive], step):
+                found &= self.bits[places]
+            alive = alive[found]
+            if not len(alive):
+                break
+            out[alive] = step
+        return out
+
+
 def _packed(keys: np.ndarray, counts: np.ndarray, ranges: int) -> tuple[list[bytes], list[bytes]]:
     """Sorted keys and their counts, cut into equal ranges of the hashes."""
-    edges = np.array([(r << 64) // ranges for r in range(1, ranges)], np.uint64)
+    edges = np.array([(r << BLOCK_BITS) // ranges << 64 - BLOCK_BITS for r in range(1, ranges)], np.uint64)
     cuts = np.searchsorted(keys, edges)
     return [x.tobytes() for x in np.split(keys, cuts)], [x.astype(np.uint32).tobytes() for x in np.split(counts, cuts)]
 
 
 COUNTED = "chunk long, range long, words binary, word_counts binary, pairs binary, pair_counts binary"
-MERGED = "chunk long, range long, words binary, totals binary, pair_totals binary, tokens long, distinct long"
+MERGED = "chunk long, range long, words binary, totals binary, pair_levels binary, tokens long, distinct long"
 
 
 def _count(ranges: int):
@@ -65,21 +121,27 @@ def _count(ranges: int):
     return count
 
 
-def _totals(keys: list[bytes], counts: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
-    """The total of each different key, and those of the keys in each list."""
+def _totals(keys: list[bytes], counts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different keys, their totals, and the place of each listed key among them."""
     every, place = np.unique(np.frombuffer(b"".join(keys), np.uint64), return_inverse=True)
-    totals = np.bincount(place, weights=np.frombuffer(b"".join(counts), np.uint32), minlength=len(every)).astype(np.int64)
-    ends = np.cumsum([len(own) // 8 for own in keys])
-    return totals, [own.tobytes() for own in np.split(totals[place], ends[:-1])]
+    totals = np.bincount(place, weights=np.frombuffer(b"".join(counts), np.uint32), minlength=len(every))
+    return every, totals.astype(np.int64), place
+
+
+def _dealt(values: np.ndarray, keys: list[bytes]) -> list[bytes]:
+    """Values of all listed keys, cut into those of each list."""
+    return [own.tobytes() for own in np.split(values, np.cumsum([len(own) // 8 for own in keys])[:-1])]
 
 
 def _merge(table: pa.Table) -> pa.Table:
-    read = lambda name: table.column(name).to_pylist()
-    totals, of_words = _totals(read("words"), read("word_counts"))
-    _, of_pairs = _totals(read("pairs"), read("pair_counts"))
+    words, pairs = table.column("words").to_pylist(), table.column("pairs").to_pylist()
+    _, totals, place = _totals(words, table.column("word_counts").to_pylist())
+    of_words = _dealt(totals[place], words)
+    every, counts, place = _totals(pairs, table.column("pair_counts").to_pylist())
+    of_pairs = _dealt(CountFilter(every, counts).levels(every)[place], pairs)
     first = lambda x: pa.array([x, *[None] * (table.num_rows - 1)], pa.int64())
     columns = [table.column("chunk"), table.column("range"), table.column("words"), pa.array(of_words), pa.array(of_pairs)]
-    names = ["chunk", "range", "words", "totals", "pair_totals", "tokens", "distinct"]
+    names = ["chunk", "range", "words", "totals", "pair_levels", "tokens", "distinct"]
     return pa.table([*columns, first(int(totals.sum())), first(int((totals > 0).sum()))], names=names)
 
 
@@ -93,14 +155,14 @@ def language_scores(docs: DataFrame, training: Column, id_column: str = "doc_id"
     and ``score`` (with the pairs). A null ``training`` counts as false.
     """
     total = docs.agg(F.sum(F.octet_length(text_column).cast("long"))).first()[0] or 0
-    chunks = max(1, -(-total // CHUNK_BYTES))
+    chunks, ranges = max(1, -(-total // CHUNK_BYTES)), max(1, -(-total // RANGE_BYTES))
     texts = docs.select(
         F.col(id_column).alias("id"),
         F.col(text_column).cast("binary").alias("text"),
         F.coalesce(training, F.lit(False)).alias("training"),
         F.pmod(F.xxhash64(id_column, text_column), F.lit(chunks)).cast("long").alias("chunk"),
     )
-    counted = texts.groupBy("chunk").applyInArrow(_count(chunks), COUNTED)
+    counted = texts.groupBy("chunk").applyInArrow(_count(ranges), COUNTED)
     merged = stored(counted.groupBy("range").applyInArrow(_merge, MERGED), "word-counts")
     n, distinct = (x or 0 for x in merged.agg(F.sum("tokens"), F.sum("distinct")).first())
 
@@ -111,9 +173,10 @@ def language_scores(docs: DataFrame, training: Column, id_column: str = "doc_id"
         totals = np.frombuffer(b"".join(own.column("totals").to_pylist()), np.int64)
         count = totals[np.searchsorted(words, tokens)]
         share = (count + 0.1) / (n + 0.1 * (distinct + 1))
-        # The totals of the chunk's pairs are in order of the pairs' hashes.
+        # The levels of the chunk's pairs are in order of the pairs' hashes.
         _, place = np.unique(pairs_of(tokens), return_inverse=True)
-        seen = np.frombuffer(b"".join(own.column("pair_totals").to_pylist()), np.int64)[place]
+        levels = np.frombuffer(b"".join(own.column("pair_levels").to_pylist()), np.uint8)
+        seen = np.concatenate([[0], STEPS])[levels][place]
         before = np.concatenate([[totals[np.searchsorted(words, END)]], count[:-1]])
         after = np.minimum(seen / np.maximum(before, 1), 1)
         starts = np.cumsum(sizes) - sizes
@@ -127,5 +190,5 @@ def language_scores(docs: DataFrame, training: Column, id_column: str = "doc_id"
 
     kind = texts.schema["id"].dataType.simpleString()
     schema = f"id {kind}, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    own = merged.select("chunk", "range", "words", "totals", "pair_totals")
+    own = merged.select("chunk", "range", "words", "totals", "pair_levels")
     return texts.groupBy("chunk").cogroup(own.groupBy("chunk")).applyInArrow(judge, schema).withColumnRenamed("id", id_column)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 import plain
 from faresight.llm import language_model
-from faresight.llm.language_model import WEIGHTS, language_scores
+from faresight.llm.language_model import STEPS, WEIGHTS, CountFilter, language_scores, pairs_of, tokens_of
 from faresight.llm.quality_classifier import quality_scores
 from faresight.llm.vector_search import top_inner_products
 from faresight.sources.tables import read_table
@@ -45,24 +45,45 @@ def test_top_k_with_few_vectors(spark):
     assert top_inner_products(vectors.limit(0), vectors.limit(0), 5).isEmpty()
 
 
-@pytest.mark.parametrize("chunk_bytes", [20_000, 1 << 30])
-def test_every_pair_counts_at_any_size(monkeypatch, small_docs, chunk_bytes):
-    """Scores equal those from exact pair counts, however many chunks the texts fill."""
-    monkeypatch.setattr(language_model, "CHUNK_BYTES", chunk_bytes)
-    tokens = {r.doc_id: [*plain.WORD.findall(plain.lower(r.text or "")), "\n"] for r in small_docs.collect()}
-    trained = [t for i, t in tokens.items() if i % 10]
-    words = Counter(x for t in trained for x in t)
-    pairs = Counter(p for t in trained for p in zip(["\n", *t], t))
+def test_scores_follow_the_counts_of_the_filter(small_docs):
+    """Scores equal those from the pair counts that one filter of all pairs gives."""
+    texts = {r.doc_id: r.text or "" for r in small_docs.collect()}
+    tokens = {i: [*plain.WORD.findall(plain.lower(t)), "\n"] for i, t in texts.items()}
+    hashes = {i: pairs_of(tokens_of([t.encode()])[0]) for i, t in texts.items()}
+    words = Counter(x for i, t in tokens.items() if i % 10 for x in t)
+    every, place = np.unique(np.concatenate(list(hashes.values())), return_inverse=True)
+    counts = np.bincount(place, weights=np.concatenate([np.full(len(h), i % 10 > 0) for i, h in hashes.items()]))
+    known = CountFilter(every, counts)
     n, v = sum(words.values()), len(words)
 
-    def score(text):
-        share = [(words[x] + 0.1) / (n + 0.1 * (v + 1)) for x in text]
-        after = [pairs[a, b] / max(words[a], 1) for a, b in zip(["\n", *text], text)]
+    def score(i):
+        share = [(words[x] + 0.1) / (n + 0.1 * (v + 1)) for x in tokens[i]]
+        seen = [[0, *STEPS][level] for level in known.levels(hashes[i])]
+        after = [min(c / max(words[a], 1), 1) for c, a in zip(seen, ["\n", *tokens[i]])]
         sums = [sum(math.log10(w * p + (1 - w) * s) for p, s in zip(after, share)) for w in WEIGHTS]
         return max(sums) + math.log10(sum(10 ** (x - max(sums)) for x in sums) / len(sums))
 
     found = {r.doc_id: r.score for r in language_scores(small_docs, F.col("doc_id") % 10 != 0).collect()}
-    assert found == pytest.approx({i: score(t) for i, t in tokens.items()})
+    assert found == pytest.approx({i: score(i) for i in tokens})
+
+
+def test_scores_do_not_depend_on_the_size_of_chunks(monkeypatch, small_docs):
+    found = []
+    for chunk, part in ((1 << 30, 1 << 30), (20_000, 50_000), (30_000, 10_000)):
+        monkeypatch.setattr(language_model, "CHUNK_BYTES", chunk)
+        monkeypatch.setattr(language_model, "RANGE_BYTES", part)
+        found.append(order(language_scores(small_docs, F.col("doc_id") % 10 != 0).collect()))
+    assert found[0] == found[1] == found[2]
+
+
+def test_count_filter_errs_rarely_and_upwards():
+    random = np.random.default_rng(2)
+    keys = np.unique(random.integers(0, 2**64, 60_000, np.uint64))
+    counts = np.where(np.arange(len(keys)) % 2, random.zipf(1.5, len(keys)).clip(max=2**31), 0)
+    expected = np.searchsorted(STEPS, counts, side="right")
+    found = CountFilter(keys, counts).levels(keys)
+    assert (found >= expected).all() and (found != expected).mean() < 0.02
+    assert len(CountFilter(keys[:0], counts[:0]).levels(keys[:0])) == 0
 
 
 @pytest.mark.parametrize("table", ["small_docs", "odd_docs"])
@@ -94,6 +115,8 @@ def test_classifier_on_odd_rows(odd_docs):
     assert len(rows) == odd_docs.count()
     assert all(r.kept is False for r in rows if not (r.doc.text or "").strip())
     assert quality_scores(odd_docs.limit(0)).isEmpty()
+    renamed = odd_docs.withColumnRenamed("words", "my col, `x`: y")
+    assert quality_scores(renamed).select("doc.*").columns == renamed.columns
 
 
 @pytest.mark.parametrize("table", ["small_docs", "odd_docs", "empty"])
