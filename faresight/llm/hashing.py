@@ -20,7 +20,7 @@ SPACES = b" \t\n\x0b\x0c\r"
 SLICE = 1 << 20
 # Text that one call of a batch function sees, so that long documents do not
 # pile up in a worker.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 2 << 20
 
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _IS_SPACE = np.zeros(256, bool)

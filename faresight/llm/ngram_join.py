@@ -31,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from faresight.llm.components import connected_components
 from faresight.llm.hashing import mixed, text_groups, windows, word_hashes
@@ -39,8 +39,10 @@ from faresight.llm.storage import stored
 
 # Shingles in the broadcast list of common ones: 8 bytes each.
 COMMON_SHINGLES = 1 << 17
-# Bits of the sketch that is compared while sets are paired.
+# Bits of the sketch that is compared first while sets are paired. Sets of more
+# shingles need more bits to tell them apart, half as many as shingles.
 SHORT_BITS = 256
+MOST_FINE_BITS = 4096
 # Sets compared with a hub before the remaining pairs are compared.
 HUB_ROUNDS = 2
 
@@ -109,6 +111,21 @@ def sketch_distance(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(np.bitwise_xor.reduce(x.reshape(-1, len(y)), axis=0) ^ y).sum())
 
 
+def fine_sketch(shingles: np.ndarray) -> np.ndarray | None:
+    """The sketch of a set that is too large for the short one."""
+    bits = min(MOST_FINE_BITS, 1 << len(shingles).bit_length() - 1)
+    return np.frombuffer(bit_sketch(shingles, bits), np.int64) if bits > SHORT_BITS else None
+
+
+def _apart(a: Column, b: Column) -> Column:
+    """Bits in which two fine sketches differ; null if a set has none. The
+    longer one is folded: sets of similar size differ by a factor of two at most."""
+    n = F.least(F.size(a), F.size(b))
+    fold = lambda x: F.when(F.size(x) == n, x).otherwise(F.transform(F.slice(x, F.lit(1), n), lambda y, i: y.bitwiseXOR(x[i + n])))
+    bits = F.zip_with(fold(a), fold(b), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(bits, F.lit(0), lambda total, x: total + x)
+
+
 def _common(docs: DataFrame, words: int) -> np.ndarray:
     """The shingles found in most documents, from lists that each task makes
     of what repeats among its own documents. Only an order depends on them."""
@@ -118,7 +135,7 @@ def _common(docs: DataFrame, words: int) -> np.ndarray:
             for _, texts in text_groups(batch, "text"):
                 sets = list(shingle_sets(texts, words))
                 shingles, count = np.unique(np.concatenate(sets), return_counts=True)
-                often = count >= max(3, len(texts) // 200)
+                often = count >= max(5, len(texts) // 100)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(shingles[often].view(np.int64)), pa.array(count[often])], ["shingle", "found"]
                 )
@@ -142,7 +159,7 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 out = []
                 for shingles in shingle_sets(texts, words):
                     if not len(shingles):
-                        out.append((0, None, None, None, None))
+                        out.append((0, None, None, None, None, None))
                         continue
                     set_id = int(mixed(np.array([mixed(shingles).sum() ^ np.uint64(len(shingles))])).view(np.int64)[0])
                     new = set_id not in seen
@@ -153,18 +170,21 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                                 published(shingles, percent, common.value).view(np.int64),
                                 bit_sketch(shingles),
                                 np.frombuffer(bit_sketch(shingles, SHORT_BITS), np.int64),
-                            ) if new else (None, None, None)
+                                fine_sketch(shingles),
+                            ) if new else (None, None, None, None)
                         ))
                     )
-                sizes, ids, tokens, sketches, short = zip(*out)
+                sizes, ids, tokens, sketches, short, fine = zip(*out)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("id"), rows.column("row"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                     pa.array(tokens, pa.list_(pa.int64())), pa.array(sketches, pa.binary()), pa.array(short, pa.list_(pa.int64()))],
-                    ["id", "row", "size", "set_id", "tokens", "sketch", "short"],
+                     pa.array(tokens, pa.list_(pa.int64())), pa.array(sketches, pa.binary()), pa.array(short, pa.list_(pa.int64())),
+                     pa.array(fine, pa.list_(pa.int64()))],
+                    ["id", "row", "size", "set_id", "tokens", "sketch", "short", "fine"],
                 )
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"id {id_type}, row long, size long, set_id long, tokens array<long>, sketch binary, short array<long>")
+    sketched = "tokens array<long>, sketch binary, short array<long>, fine array<long>"
+    return docs.mapInArrow(sign, f"id {id_type}, row long, size long, set_id long, {sketched}")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -194,15 +214,12 @@ def _groups(docs: DataFrame, id_column: str, text_column: str, words: int, perce
         .dropDuplicates(["token", "set_id"])
     )
     by_token = Window.partitionBy("token")
-    shared = stored(
-        tokens.select("token", "set_id", F.count("*").over(by_token).alias("members"))
-        .where("members > 1")
-        .select("token", "set_id"),
-        "shared-segments",
-    )
-    wanted = shared.select("set_id").distinct()
+    shared = stored(tokens.select("token", "set_id", F.count("*").over(by_token).alias("members")).where("members > 1"), "shared-segments")
+    # The more sets share its segments, the nearer a set is to the middle of its group.
+    central = stored(shared.groupBy("set_id").agg(F.sum("members").alias("central")), "central")
+    wanted = central.select("set_id")
     chosen = signed.where("tokens is not null").join(wanted, "set_id", "left_semi")
-    chosen = chosen.groupBy("set_id").agg(F.min_by(F.struct("row", "size", "sketch", "short"), "row").alias("s")).select("set_id", "s.*")
+    chosen = chosen.groupBy("set_id").agg(F.min_by(F.struct("row", "size", "sketch", "short", "fine"), "row").alias("s")).select("set_id", "s.*")
     sketches = stored(chosen, "sketches")
     sets = stored(_sets_of(source, sketches, words), "sets")
 
@@ -210,19 +227,24 @@ def _groups(docs: DataFrame, id_column: str, text_column: str, words: int, perce
     labels = wanted.select(F.col("set_id").alias("node"), F.col("set_id").alias("root"))
     for step in range(HUB_ROUNDS + 1):
         members = shared.join(labels, shared.set_id == labels.node).select("token", "set_id", "root")
+        members = members if step else members.join(central, "set_id")
         if step < HUB_ROUNDS:
-            # First one hub for most of a group, then another for each segment.
-            choice = F.xxhash64("set_id", "token") if step else F.xxhash64("set_id")
+            # First the middle of a group, which most of it resembles, then
+            # another hub for each segment.
+            choice = F.xxhash64("set_id", "token") if step else -F.col("central")
             hub = F.min(F.struct(choice, "set_id", "root")).over(by_token)
             apart = members.withColumn("hub", hub).where("root != hub.root")
             pairs = apart.select(F.col("set_id").alias("x"), F.col("hub.set_id").alias("y"))
         else:
             split = members.withColumn("low", F.min("root").over(by_token)).withColumn("high", F.max("root").over(by_token))
             split = split.where("low != high").select("token", "set_id", "root")
-            split = split.join(sketches.select("set_id", "size", "short"), "set_id")
-            other = split.select("token", *[F.col(c).alias(f"other_{c}") for c in ("set_id", "root", "size", "short")])
+            split = split.join(sketches.select("set_id", "size", "short", "fine"), "set_id")
+            other = split.select("token", *[F.col(c).alias(f"other_{c}") for c in ("set_id", "root", "size", "short", "fine")])
+            similar = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
+            most = (F.col("size") + F.col("other_size")) * (100 - percent)
             apart = sum(F.bit_count(F.col("short")[i].bitwiseXOR(F.col("other_short")[i])) for i in range(SHORT_BITS // 64))
-            near = apart * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
+            finer = _apart(F.col("fine"), F.col("other_fine"))
+            near = similar & (apart * (100 + percent) <= most) & F.coalesce(finer * (100 + percent) <= most, F.lit(True))
             pairs = split.join(other, "token").where((F.col("root") < F.col("other_root")) & near)
             pairs = pairs.select(F.col("set_id").alias("x"), F.col("other_set_id").alias("y"))
         pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
@@ -300,5 +322,7 @@ def _sets_of(source: DataFrame, sketches: DataFrame, words: int) -> DataFrame:
                 sets = [s.view(np.int64) for s in shingle_sets(texts, words)]
                 yield pa.RecordBatch.from_arrays([rows.column("set_id"), pa.array(sets, pa.list_(pa.int64()))], ["set_id", "shingles"])
 
-    chosen = source.join(sketches.select("row", "set_id"), "row").select("set_id", "text")
-    return chosen.mapInArrow(cut, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
+    # One row stands for each set; only its repeats share the hash. They meet in
+    # the join already, so the longer shingles need no shuffle of their own.
+    chosen = source.join(sketches.select("row", "set_id"), "row").dropDuplicates(["row"]).select("set_id", "text")
+    return chosen.mapInArrow(cut, "set_id long, shingles array<long>")

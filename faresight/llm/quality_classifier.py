@@ -12,6 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from faresight.llm.hashing import mixed, text_groups, word_hashes
 from faresight.llm.storage import stored
@@ -133,7 +134,8 @@ def quality_scores(
     that it is good) and ``kept``. The heuristics' accuracies come from all
     documents. The linear model is fitted on ``training_docs`` documents,
     chosen by a hash of id and text. Null texts and texts without words say
-    nothing and are not kept.
+    nothing and are not kept. Repeated rows each get the same score, and ids
+    may be null.
     """
     spark, measured = docs.sparkSession, len(HEURISTICS)
     source = docs.select(F.xxhash64(id_column, text_column).alias("row"), F.col(text_column).cast("binary").alias("text"))
@@ -177,5 +179,5 @@ def quality_scores(
                 yield pa.RecordBatch.from_arrays([rows.column("doc"), pa.array(scores, pa.float64())], ["doc", "score"])
 
     rows = docs.select(F.struct("*").alias("doc"), F.col(text_column).cast("binary").alias("text"))
-    judged = rows.mapInArrow(judge, f"doc {rows.schema['doc'].dataType.simpleString()}, score double")
+    judged = rows.mapInArrow(judge, StructType([rows.schema["doc"], StructField("score", DoubleType())]))
     return judged.withColumn("kept", F.col("score") >= min_score)

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -6,7 +7,7 @@ import plain
 from faresight.llm import hashing
 from faresight.llm.line_dedup import keep_lines, line_bitmaps
 from faresight.llm.mixing import mixed_copies, mixed_documents
-from faresight.llm.ngram_join import near_duplicates
+from faresight.llm.ngram_join import _apart, fine_sketch, near_duplicates, sketch_distance
 from faresight.llm.quality_rules import quality_verdicts
 from faresight.llm.sharding import shuffled_shards
 
@@ -48,6 +49,31 @@ def test_near_duplicates_find_chains(spark):
     assert order(near_duplicates(docs).collect()) == order(plain.near_duplicate_groups(rows, 5, 80))
 
 
+def test_near_duplicates_among_long_texts(spark):
+    """Long texts around powers of two in size share passages, but not all are near copies."""
+    words = [f"w{i}" for i in range(9000)]
+    shared = words[:300]
+    rows = []
+    for i, size in enumerate((500, 520, 1000, 1030, 2040, 2060, 5000)):
+        text = shared + words[300 + i * 200 : i * 200 + size]
+        changed = [w + "x" * (k % 60 == 7) for k, w in enumerate(text)]
+        rows += [(i * 10, " ".join(text)), (i * 10 + 1, " ".join(text[:-15])), (i * 10 + 2, " ".join(changed))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    assert order(near_duplicates(docs).collect()) == order(plain.near_duplicate_groups(rows, 5, 80))
+
+
+def test_fine_sketches_measure_distance(spark):
+    random = np.random.default_rng(4)
+    sets = [np.unique(random.integers(0, 2**64, n, np.uint64)) for n in (300, 600, 1000, 1030, 1100, 9000)]
+    near = lambda a, b: max(len(a), len(b)) < 2 * min(len(a), len(b))
+    pairs = [(a, b) for a in sets for b in sets if near(a, b)]
+    long = lambda x: None if (fine := fine_sketch(x)) is None else fine.tolist()
+    df = spark.createDataFrame([(i, long(a), long(b)) for i, (a, b) in enumerate(pairs)], "i int, a array<long>, b array<long>")
+    for r in df.select("i", _apart(F.col("a"), F.col("b")).alias("apart")).collect():
+        a, b = (fine_sketch(x) for x in pairs[r.i])
+        assert r.apart == (None if a is None or b is None else sketch_distance(a.tobytes(), b.tobytes()))
+
+
 def test_text_statistics(docs):
     found = quality_verdicts(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     expected = []
