@@ -11,10 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from faresight.llm.hard_negatives import hard_negatives
 from faresight.llm.language_model import language_scores
 from faresight.llm.line_dedup import keep_lines, line_bitmaps
-from faresight.llm.manifest import folded, merkle_manifest, proof_digest, row_digest
 from faresight.llm.mixing import mixed_copies
 from faresight.llm.ngram_join import near_duplicates
 from faresight.llm.packing import packed
@@ -105,15 +103,6 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), 5)
 
 
-def hard_negative_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Three hard negatives for each of five positives of every fiftieth
-    embedding. Every seventh label is moved on by one, as wrong labels are the
-    case that mining has to cope with."""
-    rows = read_table(spark, tables_dir, "embeddings")
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    return hard_negatives(rows.withColumn("label", label), F.col("vec_id") % 50 == 0)
-
-
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: counts of those found by spelling, and the
     places of all."""
@@ -126,32 +115,6 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A Merkle manifest of the documents, and whether their proofs notice
-    altered texts: one in five is checked with its capitals made small."""
-    docs = read_table(spark, tables_dir, "documents")
-    capitals = "".join(map(chr, range(ord("A"), ord("Z") + 1)))
-    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    text = F.when(altered, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
-    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
-    leaves = docs.select(
-        F.col("source").alias("tree"),
-        F.col("doc_id").alias("id"),
-        row_digest(*values, F.col("text")).alias("digest"),
-        row_digest(*values, text).alias("seen"),
-    )
-    found = merkle_manifest(leaves).withColumn("folded_root", folded(F.col("seen"), F.col("proof")))
-    return found.select(
-        F.col("id").alias("doc_id"),
-        F.col("digest").alias("leaf"),
-        "subroot",
-        "root",
-        proof_digest(F.col("proof")).alias("proof_sha256"),
-        "folded_root",
-        (F.col("folded_root") == F.col("root")).alias("verified"),
-    )
-
-
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chance that each document is good text, and whether it is kept."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")

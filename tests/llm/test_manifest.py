@@ -1,13 +1,10 @@
 """The manifest against a tree that is built in plain Python."""
 
 import hashlib
-import os
-import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
-from faresight.llm import queries
 from faresight.llm.manifest import folded, merkle_manifest, row_digest
 
 H = lambda *parts: hashlib.sha256("".join(parts).encode()).hexdigest()
@@ -65,21 +62,3 @@ def test_row_digest(spark):
     rows = [(1, "é:", None), (None, "", 1.5)]
     found = spark.createDataFrame(rows, "a int, b string, c double").select(row_digest(F.col("a"), F.col("b"), F.col("c"))).collect()
     assert [r[0] for r in found] == [row_hash(*r) for r in rows]
-
-
-@pytest.mark.parametrize("name", ["sf0.001", "odd"])
-def test_altered_documents_fail_their_proof(spark, data_root, name):
-    tables = os.path.join(data_root, name)
-    docs = spark.read.parquet(f"{tables}/documents.parquet").collect()
-    lower = lambda text: None if text is None else "".join(c.lower() if "A" <= c <= "Z" else c for c in text)
-    expected = []
-    leaf = lambda d, text: row_hash(d.doc_id, d.source, d.lang, d.n_chars, text)
-    seen = {d.doc_id: leaf(d, lower(d.text) if zlib.crc32(str(d.doc_id).encode()) % 5 == 0 else d.text) for d in docs}
-    for _, i, digest, subroot, root, proof in manifest([(d.source, d.doc_id, leaf(d, d.text)) for d in docs]):
-        own = seen[i]
-        for left, right in proof:
-            own = H(left, own, right)
-        expected.append((i, digest, subroot, root, H(*[x for pair in proof for x in pair]), own, own == root))
-    found = [tuple(r) for r in queries.document_manifest(spark, tables).collect()]
-    assert sorted(found) == sorted(expected)
-    assert {r[-1] for r in found} == {True, False}
