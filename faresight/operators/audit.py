@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 
 from faresight.operators.quantiles import exact_quantiles
 from faresight.schemas import RAW_TABLES, RIDES_NUMERIC_COLUMNS, SOURCE_ORDER, TABLE_KEYS, data_columns
+from faresight.sources.tables import materialize
 
 _NUMERIC = (DecimalType, DoubleType, FloatType, IntegerType, LongType, ShortType)
 
@@ -187,9 +188,10 @@ def describe_numeric_tables(tables: dict[str, tuple[DataFrame, list[str]]]) -> D
     """``table_name`` plus the numeric profile of the given columns of several
     tables, computed together.
 
-    Values are counted per distinct value first; the deviation is a two-pass
-    sum over those counts, and the quartiles are exact selections that never
-    gather a column's values in one task."""
+    Values are counted per distinct value first, and these counts are stored,
+    so the tables are read once. The deviation is a two-pass sum over the
+    counts, and the quartiles are exact selections that never gather a
+    column's values in one task."""
     spark = next(iter(tables.values()))[0].sparkSession
     long_values = _stack([
         _long_values(df, cols, "double").select(
@@ -197,7 +199,7 @@ def describe_numeric_tables(tables: dict[str, tuple[DataFrame, list[str]]]) -> D
         )
         for name, (df, cols) in tables.items() if cols
     ]).select(F.concat_ws("\u0001", "table_name", "column_name").alias("column_name"), "value")
-    values = long_values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    values = materialize(long_values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")), "counted_values")
     means = values.groupBy("column_name").agg(
         F.sum("n").alias("count"), (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean")
     )
@@ -285,16 +287,18 @@ def preview(df: DataFrame, n: int = 5) -> DataFrame:
     return df.orderBy(SOURCE_ORDER).limit(n)
 
 
-def _report_rows(frame: DataFrame, section: str, column: str | None, metrics: list[str]) -> DataFrame:
+def _report_rows(frame: DataFrame, column: str | None, sections: dict[str, list[str]]) -> DataFrame:
+    """Report rows of the metrics of each section, read from one row of ``frame``
+    for each table or column."""
     col_expr = F.col(column) if column else F.lit(None).cast("string")
     return frame.select(
         "table_name",
-        F.lit(section).alias("section"),
         col_expr.cast("string").alias("column_name"),
         F.explode(F.array(*[
-            F.struct(F.lit(m).alias("metric"), F.col(m).cast("string").alias("value")) for m in metrics
+            F.struct(F.lit(section).alias("section"), F.lit(m).alias("metric"), F.col(m).cast("string").alias("value"))
+            for section, metrics in sections.items() for m in metrics
         ])).alias("_m"),
-    ).select("table_name", "section", "column_name", "_m.metric", "_m.value")
+    ).select("table_name", "_m.section", "column_name", "_m.metric", "_m.value")
 
 
 def audit_table(df: DataFrame, table_name: str) -> DataFrame:
@@ -317,17 +321,18 @@ def table_audit_report(tables: dict[str, DataFrame]) -> DataFrame:
             "table_name string, column_name string, data_type string",
         )
         parts += [
-            _report_rows(shape, "shape", None, ["row_count", "column_count"]),
-            _report_rows(types, "types", "column_name", ["data_type"]),
-            _report_rows(shape, "nulls", None, ["null_columns"]),
-            _report_rows(shape, "duplicates", None, ["duplicate_rows"]),
+            _report_rows(shape, None, {
+                "shape": ["row_count", "column_count"], "nulls": ["null_columns"], "duplicates": ["duplicate_rows"],
+            }),
+            _report_rows(types, "column_name", {"types": ["data_type"]}),
         ]
         if not numeric_columns(df):
             text = describe_text(df).withColumn("table_name", F.lit(name))
-            parts.append(_report_rows(text, "statistics", "column_name", ["count", "n_unique", "top", "freq"]))
+            parts.append(_report_rows(text, "column_name", {"statistics": ["count", "n_unique", "top", "freq"]}))
     numeric = {name: (df, numeric_columns(df)) for name, df in ordered if numeric_columns(df)}
     if numeric:
         stats = describe_numeric_tables(numeric)
-        parts.append(_report_rows(stats, "statistics", "column_name",
-                                  ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]))
+        parts.append(_report_rows(stats, "column_name", {
+            "statistics": ["count", "mean", "std", "min", "p25", "p50", "p75", "max"],
+        }))
     return _stack(parts)

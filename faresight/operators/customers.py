@@ -1,5 +1,6 @@
 """Summaries that follow customers: the dashboard's summary table by home
-city, and how many customers of each starting month return."""
+city, how many customers of each starting month return, and scores that tell
+good customers from lost ones."""
 
 from __future__ import annotations
 
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from faresight.functions.expressions import month_key, pct_half_up
+from faresight.operators.ranking import running_totals
+from faresight.sources.tables import materialize
 
 # Sums of the summary table, by ride column.
 MEASURES = {
@@ -70,3 +73,28 @@ def customer_retention(rides: DataFrame) -> DataFrame:
         pct_half_up(F.col("active_customers"), F.col("cohort_size"), 2, DecimalType(10, 2)).alias("retention_pct"),
         "revenue",
     )
+
+
+def _fifth(customers: DataFrame, measure: str) -> DataFrame:
+    """One row, ``<measure>_from``: the lowest values of the second to the fifth
+    fifth of customers. A fifth that no value starts has NULL."""
+    counts = customers.groupBy(F.col(measure).alias("value")).agg(F.count("*").alias("amount"))
+    starts = [F.min(F.when(5 * F.col("lower") >= i * F.col("total"), F.col("value"))) for i in range(1, 5)]
+    return running_totals(counts).agg(F.array(*starts).alias(f"{measure}_from"))
+
+
+def customer_segments(rides: DataFrame) -> DataFrame:
+    """Last booking, bookings and revenue of each customer, each with a score
+    from 1 (lowest fifth of customers) to 5. Equal values get equal scores, and
+    a missing value counts as the lowest."""
+    customers = rides.where("customer_id is not null").groupBy("customer_id").agg(
+        F.max("booking_timestamp").alias("last_booking"),
+        F.count("*").alias("bookings"),
+        F.sum("final_paid_amount").cast("decimal(20,3)").alias("revenue"),
+    )
+    customers = scored = materialize(customers, "customer_totals")
+    scores = {"last_booking": "recency_score", "bookings": "frequency_score", "revenue": "revenue_score"}
+    for measure, score in scores.items():
+        reached = F.size(F.filter(f"{measure}_from", lambda start: start <= F.col(measure)))
+        scored = scored.crossJoin(F.broadcast(_fifth(customers, measure))).withColumn(score, reached + 1)
+    return scored.select(*customers.columns, *scores.values())

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from faresight.sources.tables import materialize
+
 # Columns of one kind share their labels.
 RIDES_LABELS = {
     "vehicle_type": "vehicle_type",
@@ -61,7 +63,7 @@ def conform(df: DataFrame, kinds: dict[str, str], fixed: DataFrame | None = None
 
     A missing label stays missing, and white space alone becomes the empty
     string. Applied to its own result, this changes nothing."""
-    dictionary = spelling_dictionary(df, kinds, fixed)
+    dictionary = materialize(spelling_dictionary(df, kinds, fixed), "spellings")
     out = df
     for column, kind in kinds.items():
         own = dictionary.where(F.col("kind") == kind).select(F.col("text").alias("_text"), F.col("spelling").alias("_spelling"))

@@ -23,6 +23,8 @@ from faresight.functions.expressions import (
     ratio_half_up,
     status_is,
 )
+from faresight.operators.ranking import running_totals
+from faresight.sources.tables import materialize
 
 D = DecimalType
 REVENUE = D(20, 3)
@@ -311,54 +313,26 @@ def cancellation_reasons(ride_status: DataFrame) -> DataFrame:
     )
 
 
-def _revenue_bucket(v: F.Column) -> F.Column:
-    """Monotone bucket of a revenue value: equal values share a bucket, higher
-    values never fall in a lower bucket, and there are at most a few hundred
-    buckets (a quarter-octave of magnitude each)."""
-    mag = F.floor(F.log2(F.abs(v).cast("double") + F.lit(1.0)) * F.lit(4.0)).cast("int")
-    return F.signum(v).cast("int") * mag
-
-
 def driver_revenue_pareto(rides: DataFrame, share: int = 80) -> DataFrame:
     """Top-earning drivers of completed rides whose revenue, with all drivers
-    earning at least as much, is at most ``share`` percent of the total.
-
-    The running total is taken per revenue bucket, and the totals of all higher
-    buckets are added from a small bucket table. Ties always share a bucket, so
-    the result equals one running sum over all drivers with a RANGE frame."""
+    earning at least as much, is at most ``share`` percent of the total."""
     per_driver = (
         rides.filter(status_is(COMPLETED))
         .groupBy("driver_id")
         .agg(F.sum("final_paid_amount").cast(REVENUE).alias("driver_revenue"))
         .filter(F.col("driver_revenue").isNotNull())
-        .withColumn("_bucket", _revenue_bucket(F.col("driver_revenue")))
-    )
-    buckets = per_driver.groupBy("_bucket").agg(F.sum("driver_revenue").alias("_bucket_total"))
-    higher = Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = buckets.select(
-        "_bucket",
-        F.coalesce(F.sum("_bucket_total").over(higher), F.lit(0)).alias("_higher"),
-        F.sum("_bucket_total").over(Window.partitionBy()).alias("_total"),
-    )
-    within = Window.partitionBy("_bucket").orderBy(F.col("driver_revenue").desc()).rangeBetween(
-        Window.unboundedPreceding, Window.currentRow
     )
-    ranked = (
-        per_driver.withColumn("_within", F.sum("driver_revenue").over(within))
-        .join(F.broadcast(offsets), "_bucket")
-        .withColumn("_cum", F.col("_within") + F.col("_higher"))
+    per_driver = materialize(per_driver, "driver_revenue")
+    earned = per_driver.groupBy(F.col("driver_revenue").alias("value")).agg(F.sum("driver_revenue").alias("amount"))
+    cum, total = F.col("total") - F.col("lower"), F.col("total")
+    keep = F.when(total > 0, cum * F.lit(100) <= total * F.lit(share)).otherwise(exact_pct(cum, total) <= F.lit(share))
+    top = running_totals(earned).filter(keep).select(
+        F.col("value").alias("driver_revenue"),
+        ratio_half_up(cum * F.lit(100), total, 2, D(38, 2), num_type=D(26, 3), den_type=D(22, 3)).alias("cumulative_revenue_pct"),
     )
-    limit = F.lit(share)
-    keep = F.when(F.col("_total") > 0, F.col("_cum") * F.lit(100) <= F.col("_total") * limit).otherwise(
-        exact_pct(F.col("_cum"), F.col("_total")) <= limit
+    return per_driver.join(top, "driver_revenue").select("driver_id", "driver_revenue", "cumulative_revenue_pct").orderBy(
+        F.col("driver_revenue").desc()
     )
-    return ranked.filter(keep).select(
-        "driver_id",
-        "driver_revenue",
-        ratio_half_up(F.col("_cum") * F.lit(100), F.col("_total"), 2, D(38, 2), num_type=D(26, 3), den_type=D(22, 3)).alias(
-            "cumulative_revenue_pct"
-        ),
-    ).orderBy(F.col("driver_revenue").desc())
 
 
 def exact_pct(part: F.Column, whole: F.Column) -> F.Column:

@@ -7,12 +7,12 @@ One job rebuilds every table a dashboard reads from the raw tables:
 2. compute each warehouse report and notebook insight from the stored tables
    and write it under its own name;
 3. write the key and rule checks beside them, so the dashboard can show data
-   quality next to the figures.
+   quality next to the figures;
+4. write the list of all tables with their row counts, counted from storage.
 
 Each refresh writes a new run folder under the output folder, so a reader of
-an earlier refresh is never disturbed and nothing is deleted. It returns one
-row per written table (``run``, ``table_name``, ``row_count``), counted from
-storage.
+an earlier refresh is never disturbed and nothing is deleted. The list comes
+last, so a run that was stopped has none, and ``latest_refresh`` skips it.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 
 from faresight.operators import cleaning, insights, reports, validation
 from faresight.plans import notebook, warehouse
-from faresight.sources.tables import read_tables, run_id
+from faresight.sources.tables import complete_folders, read_tables, run_id
+
+LISTING = "written_tables"
 
 WAREHOUSE_REPORTS = {
     "total_revenue": reports.total_revenue,
@@ -66,7 +68,9 @@ NOTEBOOK_INSIGHTS = {
 
 
 def refresh(spark: SparkSession, tables_dir: str, out_dir: str, parallel_writes: int = 4) -> DataFrame:
-    """Rebuild all dashboard tables in a new run folder under ``out_dir``."""
+    """Rebuild all dashboard tables in a new run folder under ``out_dir``.
+
+    Returns ``run``, ``table_name`` and ``row_count`` of each written table."""
     run = run_id()
     out = f"{out_dir.rstrip('/')}/{run}"
     raw = read_tables(spark, tables_dir)
@@ -109,9 +113,16 @@ def refresh(spark: SparkSession, tables_dir: str, out_dir: str, parallel_writes:
         stored = pool.map(lambda item: (f"reports/{item[0]}", store(f"reports/{item[0]}", item[1])),
                           outputs.items())
         written += list(stored)
-    return reduce(
+    listing = reduce(
         lambda a, b: a.unionByName(b),
         [df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(run).alias("run"), F.lit(n).alias("table_name"), "row_count")
          for n, df in written],
     )
+    return store(LISTING, listing.coalesce(1))
+
+
+def latest_refresh(spark: SparkSession, out_dir: str) -> str | None:
+    """Folder of the newest refresh that wrote all its tables, if there is one."""
+    runs = complete_folders(spark, out_dir, LISTING)
+    return runs[-1] if runs else None

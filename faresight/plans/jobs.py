@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresight.functions.expressions import CANCELLED, COMPLETED, INCOMPLETE
-from faresight.operators import audit, cleaning, customers, history, insights, labels, reports, sketches, validation
-from faresight.plans import dashboard, export_load, feed_load, feed_upsert, forecast, notebook, propensity, refresh, warehouse
+from faresight.operators import audit, cleaning, customers, history, insights, labels, reports, sketches, trips, validation
+from faresight.plans import comparison, dashboard, export_load, feed_load, feed_upsert, forecast, notebook, propensity, refresh, warehouse
 from faresight.schemas import LABEL_COLUMNS, RAW_TABLES, RIDES_COLUMNS
 from faresight.sources import catalog, feed
-from faresight.sources.tables import content_hash, job_folder, read_table, read_tables, run_id, table_path
+from faresight.sources.tables import content_hash, job_folder, materialize, read_table, read_tables, run_id, table_path
 from faresight.streaming import feed_stream, rides_stream
 
 
@@ -441,6 +441,28 @@ def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.customer_retention(_warehouse_rides(spark, tables_dir))
 
 
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How recently, how often and for how much each customer booked, with scores."""
+    return customers.customer_segments(_warehouse_rides(spark, tables_dir))
+
+
+def driver_trip_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of trips of one driver that overlap in time."""
+    return trips.driver_trip_overlaps(_warehouse_rides(spark, tables_dir))
+
+
+def zone_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drivers gained and lost by each zone at each hour of the week, with one
+    spelling for each zone."""
+    rides = materialize(conformed_rides(spark, tables_dir), "conformed_rides")
+    return trips.zone_balance(warehouse.clean_rides(rides))
+
+
+def profile_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings that warehouse and notebook cleaning leave with different values."""
+    return comparison.profile_differences(read_table(spark, tables_dir, "rides"))
+
+
 def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected booking requests per vehicle type and hour of the last week of 2024."""
     first_seen = streaming_first_seen_rides(spark, tables_dir)

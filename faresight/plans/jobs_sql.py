@@ -456,3 +456,46 @@ WITH keys AS (
 SELECT table_name, CAST(sum(n) AS BIGINT) AS row_count, count(*) FILTER (k IS NOT NULL AND n > 1) AS repeated_keys
 FROM counts GROUP BY table_name
 """
+
+CUSTOMER_SEGMENTS = f"""
+WITH c AS (
+  SELECT customer_id, max(booking_timestamp) AS last_booking, count(*) AS bookings,
+    CAST(sum(final_paid_amount) AS DECIMAL(20, 3)) AS revenue
+  FROM {_R} WHERE customer_id IS NOT NULL GROUP BY customer_id
+)
+SELECT *,
+  CAST(1 + 5 * (rank() OVER (ORDER BY last_booking NULLS FIRST) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY bookings) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY revenue NULLS FIRST) - 1) // count(*) OVER () AS INTEGER) AS revenue_score
+FROM c
+"""
+
+DRIVER_TRIP_OVERLAPS = f"""
+WITH t AS (
+  SELECT driver_id, booking_id, booking_timestamp AS s, booking_timestamp + to_minutes(actual_ride_min) AS e
+  FROM {_R} WHERE booking_status IN ('Completed', 'Incomplete') AND actual_ride_min > 0
+    AND booking_id IS NOT NULL AND driver_id IS NOT NULL AND booking_timestamp IS NOT NULL
+)
+SELECT a.driver_id, a.booking_id AS first_booking_id, b.booking_id AS second_booking_id,
+  b.s AS overlap_start, least(a.e, b.e) AS overlap_end
+FROM t a JOIN t b ON a.driver_id = b.driver_id AND (a.s, a.booking_id) < (b.s, b.booking_id) AND b.s < a.e
+"""
+
+_SHARED = """booking_timestamp customer_id driver_id vehicle_type pickup_location drop_location ride_distance_km
+payment_method peak_hour_flag surge_multiplier estimated_ride_min actual_ride_min estimated_fare booking_status
+final_paid_amount ride_date ride_month ride_day ride_hour ride_length_category operational_loss cancellation_loss""".split()
+PROFILE_DIFFERENCES = f"""
+WITH d AS (
+  SELECT w.booking_id, w.final_paid_amount AS warehouse_paid, n.final_paid_amount AS notebook_paid,
+    list_filter([{', '.join(f"CASE WHEN w.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in _SHARED)}],
+      lambda x: x IS NOT NULL) AS differing_columns
+  FROM {_R} w JOIN ({NOTEBOOK_CLEAN_RIDES}) n ON w.booking_id IS NOT DISTINCT FROM n.booking_id
+), kept AS (
+  SELECT DISTINCT booking_id,
+    first_value(source_order) OVER (PARTITION BY booking_id ORDER BY booking_timestamp DESC NULLS LAST, source_order)
+      = min(source_order) OVER (PARTITION BY booking_id) AS same_raw_row
+  FROM rides
+)
+SELECT d.booking_id, differing_columns, same_raw_row, warehouse_paid, notebook_paid
+FROM d JOIN kept k ON d.booking_id IS NOT DISTINCT FROM k.booking_id WHERE len(differing_columns) > 0
+"""

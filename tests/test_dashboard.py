@@ -26,3 +26,8 @@ def test_refresh_matches_direct_reports(spark, data_root, scratch):
         assert listing[f"reports/{name}"] == direct.count()
     assert listing["clean/warehouse_rides"] == jobs.warehouse_clean_rides(spark, tables).count()
     assert listing["reports/key_violations"] == jobs.warehouse_key_checks(spark, tables).count()
+    assert dashboard.latest_refresh(spark, out).endswith(run)
+    # A stopped run has tables, but not yet their list.
+    spark.range(1).write.parquet(os.path.join(out, "99990101T000000-stopped", "clean", "ride_status"))
+    assert dashboard.latest_refresh(spark, out).endswith(run)
+    assert dashboard.latest_refresh(spark, os.path.join(out, "nothing")) is None

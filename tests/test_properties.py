@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faresight.operators import insights, reports
+from faresight.operators.ranking import running_totals
 from faresight.plans import jobs, notebook, warehouse
 
 
@@ -84,9 +85,19 @@ def test_plans_have_no_python_and_no_single_task_window(spark, tables_dir, name)
     assert not UNPARTITIONED_WINDOW.search(plan)
 
 
-def test_pareto_ranks_within_buckets(spark, tables_dir):
-    plan = jobs.driver_revenue_pareto(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"Window \[.*\], \[_bucket#\d+\], \[driver_revenue#\d+ DESC", plan)
+def test_running_totals_are_summed_by_range(spark):
+    # Made up: half of all amounts belong to small values, one value is missing.
+    rows = [(None, 7)] + [(i if i < 500 else i * i, 1 + i % 3) for i in range(1000)]
+    totals = spark.createDataFrame(rows, "value bigint, amount bigint")
+    found = running_totals(totals, ranges=8)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Window \[.*\], \[range#\d+\], \[value#\d+L? ASC", plan)
+    lower, expected = 0, []
+    for value, amount in rows:
+        expected.append((value, amount, lower, sum(a for _, a in rows)))
+        lower += amount
+    assert sorted(map(tuple, found.collect()), key=lambda r: (r[2], r[1])) == expected
+    assert running_totals(totals.limit(0)).count() == 0
 
 
 def test_filters_reach_the_scan(spark, tables_dir):

@@ -17,6 +17,7 @@ NAMES = [
     "warehouse_clean_rides", "notebook_joined_rides", "dedup_report", "duplicate_row_count", "top_customers",
     "revenue_by_city", "customer_monthly_revenue", "driver_revenue_pareto", "repeat_customer_rate",
     "driver_cancellation_rate", "foreign_key_violations", "missing_ride_keys", "signup_after_first_ride",
+    "customer_segments", "driver_trip_overlaps", "profile_differences",
 ]
 
 
