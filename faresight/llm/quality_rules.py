@@ -1,28 +1,22 @@
 """Quality rules: how far a document's letters and words are from its language.
 
 Each document gets two histograms: its characters by class, and its words by
-the most common words of its language. Both are compared with the histogram of
-all documents in that language by the Jensen-Shannon distance, which is 0 for
-equal and 1 for disjoint distributions. Short texts have uneven histograms by
-chance, so they are not judged by this. Only DataFrame functions are used.
+the most common words of its language, which are those that most documents in
+it have. Both are compared with the histogram of all documents in that language
+by the Jensen-Shannon distance, which is 0 for equal and 1 for disjoint
+distributions. Short texts have uneven histograms by chance, so they are not
+judged by this. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from faresight.llm.storage import stored
 
 WHITE = " \t\n\x0b\x0c\r"
 WHITE_RUN = r"[\x20\x09-\x0D]+"
 
-# Very frequent function words of each language code.
-COMMON_WORDS = {
-    "en": ["the", "of", "and", "to", "a", "in", "is", "that", "for", "it"],
-    "fr": ["de", "la", "le", "et", "les", "des", "un", "une", "en", "que"],
-    "de": ["die", "der", "und", "in", "den", "von", "zu", "das", "mit", "ist"],
-    "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "un"],
-}
 # Character classes in the order in which they are counted; all other
 # characters, such as accented letters, are the last class.
 CLASSES = ["a-z", r"\x20\x09-\x0D", "A-Z", ".,;:", "0-9", r"!-/<-@\[-`{-~"]
@@ -61,8 +55,25 @@ def _repeated_words(step: DataFrame) -> DataFrame:
     return step.drop("windows", "sorted", "twice", "placed", "places")
 
 
-def _histograms(step: DataFrame) -> DataFrame:
-    """Adds ``classes`` and ``common``, the counts of both histograms."""
+def common_words(texts: DataFrame, n_words: int, n_languages: int) -> DataFrame:
+    """``language`` and ``list``, the hashes of the words that most of its
+    documents have, for the languages with the most documents.
+
+    ``texts`` has ``language`` and ``hashes``. A document counts once for each of
+    its words, so long or repetitive documents don't decide what is common."""
+    known = texts.where("language is not null")
+    languages = known.groupBy("language").count().orderBy(F.desc("count"), "language").limit(n_languages)
+    words = known.join(F.broadcast(languages.select("language")), "language", "left_semi")
+    words = words.select("language", F.explode(F.array_distinct("hashes")).alias("word")).groupBy("language", "word").count()
+    place = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "word"))
+    ranked = words.withColumn("place", place).where(F.col("place") <= n_words).groupBy("language")
+    ranked = ranked.agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("ranked"))
+    return ranked.select("language", F.col("ranked.word").alias("list"))
+
+
+def _histograms(step: DataFrame, n_words: int) -> DataFrame:
+    """Adds ``classes`` and ``common``, the counts of both histograms. ``list``
+    has the hashes of the common words."""
     rest, counts = F.col("text"), []
     for i, name in enumerate(CLASSES):
         step = step.withColumn(f"rest{i}", F.regexp_replace(rest, f"[{name}]+", ""))
@@ -70,10 +81,8 @@ def _histograms(step: DataFrame) -> DataFrame:
         rest = F.col(f"rest{i}")
     step = step.withColumn("classes", F.array(*counts, F.length(rest)).cast("array<double>"))
     # Words are counted by their hashes, which is faster than comparing text.
-    size, n = F.size("hashes"), max(map(len, COMMON_WORDS.values()))
-    lists = F.create_map(*[x for k, v in COMMON_WORDS.items() for x in (F.lit(k), F.array(*[F.xxhash64(F.lit(w)) for w in v]))])
-    step = step.withColumn("list", F.coalesce(lists[F.col("language")], F.array().cast("array<bigint>")))
-    found = [F.coalesce(size - F.size(F.array_remove("hashes", F.get("list", F.lit(i)))), F.lit(0)) for i in range(n)]
+    size = F.size("hashes")
+    found = [F.coalesce(size - F.size(F.array_remove("hashes", F.get("list", F.lit(i)))), F.lit(0)) for i in range(n_words)]
     step = step.withColumn("found", F.array(*found))
     known = F.aggregate("found", F.lit(0), lambda a, b: a + b)
     step = step.withColumn("common", F.concat("found", F.array(size - known)).cast("array<double>"))
@@ -102,8 +111,10 @@ def quality_verdicts(
     language_column: str = "lang",
     min_words: int = 50,
     max_class_distance: float = 0.3,
-    max_word_distance: float = 0.95,
+    max_word_distance: float = 0.85,
     guard_words: int = 100,
+    n_common: int = 10,
+    max_languages: int = 500,
 ) -> DataFrame:
     """Text statistics of every document and whether the rules keep it.
 
@@ -116,16 +127,21 @@ def quality_verdicts(
     ``kept``. Documents with fewer than ``guard_words`` words are kept unless
     ``base_failed``; others must lie within both distances. ``max_word_distance``
     is a part of the distance that a text without any common word has. A null
-    text has no words. Languages without a word list,
-    null included, form one group that is judged by character classes alone.
+    text has no words.
+
+    The ``max_languages`` languages with the most documents have a list of
+    ``n_common`` common words each. The documents of all others, and those
+    without a language, form one group that is judged by character classes alone.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    language = F.when(F.col(language_column).isin(*COMMON_WORDS), F.col(language_column)).otherwise("")
     trimmed = F.btrim("text", F.lit(WHITE))
-    step = docs.select(F.col(id_column).alias("id"), text.alias("text"), language.alias("language"))
+    step = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.nullif(F.col(language_column), F.lit("")).alias("language"))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, WHITE_RUN))
     step = step.withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word)))
-    step = _histograms(_repeated_words(step))
+    lists = stored(common_words(step, n_common, max_languages), "common-words")
+    step = step.join(F.broadcast(lists), "language", "left")
+    step = step.withColumn("language", F.when(F.col("list").isNotNull(), F.col("language")).otherwise(""))
+    step = _histograms(_repeated_words(step), n_common)
     lines = F.filter(F.split("text", "\n", -1), lambda line: F.btrim(line, F.lit(WHITE)) != "")
     # rest1 is the text without a to z and white space, where symbols remain.
     features = step.withColumn("lines", lines).select(
@@ -140,7 +156,7 @@ def quality_verdicts(
         "common",
     )
     features = stored(features, "text-statistics")
-    # One row for each word list and one for all other languages.
+    # One row for each word list, and one for the documents without a list.
     for name in ("classes", "common"):
         features = features.join(F.broadcast(_reference(features, name)), "language")
         for x in (name, f"all_{name}"):

@@ -1,3 +1,5 @@
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +10,9 @@ from faresight.llm import hashing
 from faresight.llm.line_dedup import keep_lines, line_bitmaps
 from faresight.llm.mixing import mixed_copies, mixed_documents
 from faresight.llm.ngram_join import _apart, fine_sketch, near_duplicates, sketch_distance
-from faresight.llm.quality_rules import quality_verdicts
+from faresight.llm.quality_rules import common_words, quality_verdicts
 from faresight.llm.sharding import shuffled_shards
+from faresight.sources.tables import read_table
 
 order = lambda rows: sorted(map(tuple, rows), key=lambda r: [(x is None, x) for x in r])
 
@@ -90,6 +93,25 @@ def test_quality_rules_drop_odd_distributions(spark, small_docs):
     assert verdicts.where("doc_id = -1").first().kept is False
 
 
+def test_quality_rules_against_labels(spark, data_root):
+    """Rules drop nearly all bad texts that are long enough, and no good ones."""
+    tables = os.path.join(data_root, "sf0.01")
+    docs, labels = (read_table(spark, tables, name) for name in ("documents", "labels"))
+    judged = quality_verdicts(docs).where("n_words >= 100 and not base_failed").join(labels, "doc_id")
+    kept = {r.quality: r.kept for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[1] == 1 and kept[0] < 0.2
+
+
+def test_common_words_are_in_most_documents(spark):
+    """One text repeats its own word; languages with few documents have no list."""
+    rows = [("aa", ["and", f"x{i}", "or"] if i % 3 else ["and", f"x{i}"]) for i in range(9)] + [("aa", ["rare"] * 99), ("bb", ["and"]), (None, ["and"])]
+    texts = spark.createDataFrame(rows, "language string, words array<string>")
+    texts = texts.select("language", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    expected = spark.range(1).select(F.array(F.xxhash64(F.lit("and")), F.xxhash64(F.lit("or")))).first()[0]
+    assert [tuple(r) for r in common_words(texts, 2, 1).collect()] == [("aa", expected)]
+    assert common_words(texts.limit(0), 2, 1).count() == 0
+
+
 @pytest.mark.parametrize("min_docs", [2, 10])
 def test_shared_lines_are_lost(docs, min_docs):
     kept = keep_lines(docs, line_bitmaps(docs, min_docs=min_docs))
