@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from faresight.functions.expressions import CANCELLED, COMPLETED, INCOMPLETE
 from faresight.operators import audit, cleaning, customers, history, insights, labels, reports, sketches, trips, validation
-from faresight.plans import comparison, dashboard, export_load, feed_load, feed_upsert, forecast, notebook, propensity, refresh, warehouse
+from faresight.plans import comparison, dashboard, export_load, feed_load, feed_upsert, forecast, notebook, propensity, refresh, ride_time, warehouse
 from faresight.schemas import LABEL_COLUMNS, RAW_TABLES, RIDES_COLUMNS
 from faresight.sources import catalog, feed
 from faresight.sources.tables import content_hash, job_folder, materialize, read_table, read_tables, run_id, table_path
@@ -469,6 +469,11 @@ def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.demand_forecast(first_seen, read_table(spark, tables_dir, "vehicles"), dt.datetime(2024, 12, 25))
 
 
+def ride_time_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected minutes of each ride booked since July 2024, learned from earlier ones."""
+    return ride_time.ride_time_estimate(streaming_first_seen_rides(spark, tables_dir), dt.datetime(2024, 7, 1))
+
+
 def catalog_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and repeated keys of the tables that SQL users find by name: the raw
     tables, the deduplicated rides and a copy of the raw ones."""
