@@ -94,11 +94,10 @@ class CountFilter:
         return out
 
 
-def _packed(keys: np.ndarray, counts: np.ndarray, ranges: int) -> tuple[list[bytes], list[bytes]]:
-    """Sorted keys and their counts, cut into equal ranges of the hashes."""
-    edges = np.array([(r << BLOCK_BITS) // ranges << 64 - BLOCK_BITS for r in range(1, ranges)], np.uint64)
-    cuts = np.searchsorted(keys, edges)
-    return [x.tobytes() for x in np.split(keys, cuts)], [x.astype(np.uint32).tobytes() for x in np.split(counts, cuts)]
+def _homes(keys: np.ndarray, ranges: int) -> np.ndarray:
+    """The range, of equal ranges of the hashes, that each key is in."""
+    edges = (np.arange(1, ranges, dtype=np.uint64) << np.uint64(BLOCK_BITS)) // np.uint64(ranges)
+    return np.searchsorted(edges << np.uint64(64 - BLOCK_BITS), keys, side="right")
 
 
 COUNTED = "chunk long, range long, words binary, word_counts binary, pairs binary, pair_counts binary"
@@ -113,10 +112,15 @@ def _count(ranges: int):
         found = np.bincount(place, weights=training, minlength=len(words))
         pairs, place = np.unique(pairs_of(tokens), return_inverse=True)
         times = np.bincount(place, weights=training, minlength=len(pairs))
-        columns = [*_packed(words, found, ranges), *_packed(pairs, times, ranges)]
+        # Ranges without a key of this chunk get no row, so there are never more rows than keys.
+        of_words, of_pairs = _homes(words, ranges), _homes(pairs, ranges)
+        used = np.union1d(of_words, of_pairs)
+        cut = lambda values, homes: [part.tobytes() for part in np.split(values, np.searchsorted(homes, used[1:]))]
+        counts = cut(found.astype(np.uint32), of_words), cut(times.astype(np.uint32), of_pairs)
+        columns = [cut(words, of_words), counts[0], cut(pairs, of_pairs), counts[1]]
         chunk = table.column("chunk")[0].as_py()
         schema = pa.schema([("chunk", pa.int64()), ("range", pa.int64()), *[(n, pa.binary()) for n in ("words", "word_counts", "pairs", "pair_counts")]])
-        return pa.table([[chunk] * ranges, list(range(ranges)), *columns], schema=schema)
+        return pa.table([[chunk] * len(used), used, *columns], schema=schema)
 
     return count
 

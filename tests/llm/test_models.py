@@ -3,6 +3,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,11 +70,19 @@ def test_scores_follow_the_counts_of_the_filter(small_docs):
 
 def test_scores_do_not_depend_on_the_size_of_chunks(monkeypatch, small_docs):
     found = []
-    for chunk, part in ((1 << 30, 1 << 30), (20_000, 50_000), (30_000, 10_000)):
+    for chunk, part in ((1 << 30, 1 << 30), (20_000, 50_000), (30_000, 10_000), (100_000, 50)):
         monkeypatch.setattr(language_model, "CHUNK_BYTES", chunk)
         monkeypatch.setattr(language_model, "RANGE_BYTES", part)
         found.append(order(language_scores(small_docs, F.col("doc_id") % 10 != 0).collect()))
-    assert found[0] == found[1] == found[2]
+    assert found[0] == found[1] == found[2] == found[3]
+
+
+def test_chunks_send_no_empty_ranges():
+    chunk = pa.table({"text": [b"one two one two", None], "training": [True, False], "chunk": [7, 7]})
+    for ranges in (1, 3, 1_000_000):
+        sent = language_model._count(ranges)(chunk)
+        size = lambda name: sum(len(x) for x in sent.column(name).to_pylist()) // 8
+        assert size("words") == 3 and size("pairs") == 5 and sent.num_rows <= min(ranges, 8)
 
 
 def test_count_filter_errs_rarely_and_upwards():
