@@ -50,3 +50,14 @@ def test_notebook_run_reports_and_exports(spark, data_root, scratch):
     exported = spark.read.csv(run.export_paths["rides"], header=True)
     assert exported.count() == run.tables["rides"].count()
     assert run.missing_keys.count() > 0
+
+
+def test_key_reports_read_stored_rows(spark, data_root, scratch):
+    """Counting keys in the tasks that also deduplicate takes the memory of both."""
+    raw = read_tables(spark, os.path.join(data_root, "sf0.001"))
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    tables = warehouse.clean_tables(raw)
+    assert "Window" in plan(warehouse.key_checks(tables))
+    checks = warehouse.key_checks(warehouse.with_stored_keys(tables))
+    assert "Window" not in plan(checks)
+    assert sorted(checks.collect()) == sorted(warehouse.key_checks(tables).collect())
