@@ -61,3 +61,5 @@ def test_key_reports_read_stored_rows(spark, data_root, scratch):
     checks = warehouse.key_checks(warehouse.with_stored_keys(tables))
     assert "Window" not in plan(checks)
     assert sorted(checks.collect()) == sorted(warehouse.key_checks(tables).collect())
+    run = warehouse.run(spark, raw, tempfile.mkdtemp(dir=scratch))
+    assert "Window" not in plan(run.duplicate_keys_after)
