@@ -39,7 +39,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     blocks = read.groupBy(*block).agg(F.count("*").alias("n"), F.min("read_order").alias("first"))
     blocks = blocks.select(*block, (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
-    return read.join(blocks, block).select(
+    # One row for each block, so the lines stay where they are.
+    return read.join(F.broadcast(blocks), block).select(
         "file_path", F.element_at(F.split("file_path", "/"), -1).alias("file_name"), (F.col("read_order") + F.col("shift")).alias("line_no"), "line"
     )
 
@@ -67,7 +68,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     ``read_lines``. A row with line breaks inside quotes is one ``line`` and
     has the number of its first line."""
     lines = read_lines(spark, path)
-    rows = _multi_line_rows(lines)
+    # Stored, so that a few such rows don't make all lines move to be joined.
+    rows = materialize(_multi_line_rows(lines), "csv_multi_line_rows")
     parts = rows.select("file_path", "first", F.explode(F.sequence("first", "last")).alias("line_no"))
     found = lines.join(parts, ["file_path", "line_no"], "left")
     joined = found.where("first is not null").groupBy("file_path", "file_name", "first")
@@ -83,7 +85,7 @@ def with_source_order(lines: DataFrame) -> DataFrame:
     files = lines.select("file_path").distinct()
     ranked = files.withColumn("_file_idx", F.row_number().over(Window.orderBy("file_path")))
     order = F.col("_file_idx").cast("bigint") * F.lit(1 << 32) + F.col("line_no")
-    return lines.join(ranked, "file_path").withColumn(SOURCE_ORDER, order.cast("bigint")).drop("_file_idx")
+    return lines.join(F.broadcast(ranked), "file_path").withColumn(SOURCE_ORDER, order.cast("bigint")).drop("_file_idx")
 
 
 def _field_names(spark: SparkSession, path: str, wanted: list[str]) -> tuple[str, ...]:

@@ -260,3 +260,13 @@ def test_parse_timestamps_is_strict(spark):
     bad = spark.createDataFrame([("31/01/2024",)], "t string")
     with pytest.raises(PySparkException):
         parse_timestamps(bad, ["t"]).collect()
+
+
+def test_csv_lines_stay_in_place_while_rows_are_put_together(spark, scratch):
+    """A few rows with line breaks must not send all lines through a shuffle."""
+    folder = tempfile.mkdtemp(dir=scratch)
+    with open(os.path.join(folder, "x.csv"), "w") as f:
+        f.write('id,note\n1,"a\nb"\n2,c\n')
+    lines = csv_io.with_source_order(csv_io.read_records(spark, folder))
+    assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+    assert [(r.line_no, r.line) for r in lines.orderBy("source_order").collect()] == [(1, "id,note"), (2, '1,"a\nb"'), (4, "2,c")]
