@@ -25,6 +25,11 @@ def test_materialize_keeps_rows(spark, data_root):
     assert sorted(tables.materialize(df).collect()) == sorted(df.collect())
 
 
+def test_materialized_rows_are_read_by_column(spark):
+    kept = tables.materialize(spark.range(5).withColumn("wide", F.repeat(F.lit("x"), 1000)))
+    assert kept.schema.names == ["id", "wide"] and len(kept.select("id").inputFiles()) > 0
+
+
 def test_run_ids_are_unique():
     assert len({tables.run_id() for _ in range(50)}) == 50
 
