@@ -93,12 +93,17 @@ def nonzero_null_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """One row, ``duplicate_rows``: surplus identical rows (three copies count 2).
 
-    Rows are grouped on every data column; partial aggregation folds copies
+    Rows are grouped by 128 bits of hash over every data column, so whole rows
+    are not shuffled; text under a collation is grouped as it stands, since
+    equal text can differ in its bytes. Partial aggregation folds copies
     map-side, so even a group of copies holding a large share of the table
     never reaches one task whole."""
     cols = data_columns(df.columns)
+    collated = [c for c in cols if getattr(df.schema[c].dataType, "collation", "UTF8_BINARY") != "UTF8_BINARY"]
+    # A hash skips nulls, so it also takes in which columns are null.
+    parts = [x for c in cols if c not in collated for x in (F.col(c), F.col(c).isNull())]
     return (
-        df.groupBy(*cols)
+        df.groupBy(*collated, F.xxhash64(F.lit(0), *parts).alias("_hash"), F.xxhash64(F.lit(1), *parts).alias("_hash2"))
         .agg(F.count(F.lit(1)).alias("_n"))
         .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
     )

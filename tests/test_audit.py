@@ -57,3 +57,14 @@ def test_inferred_feed_load_types(tables, spark, data_root):
     body = [r.line[:-1] if r.line.endswith("\r") else r.line for r in lines.filter("line_no > 1").collect()]
     fitting = [b for b in body if b != "" and len(next(csv.reader([b]))) <= 16]
     assert df.count() == len(fitting)
+
+
+def test_duplicate_rows_are_counted_by_hashes(spark):
+    rows = [("a", None, 1), (None, "a", 2), ("a", None, 3), (None, None, 4), (None, None, 5), ("a", "a", 6)]
+    df = spark.createDataFrame(rows, "x string, y string, source_order long")
+    found = audit.duplicate_rows(df)
+    assert found.first().duplicate_rows == 2
+    shuffled = found._jdf.queryExecution().sparkPlan().toString()
+    assert "keys=[x#" not in shuffled
+    text = spark.createDataFrame([("a",), ("A",), ("b",)], "x string").selectExpr("collate(x, 'UTF8_LCASE') AS x")
+    assert audit.duplicate_rows(text).first().duplicate_rows == 1

@@ -63,3 +63,16 @@ def test_key_reports_read_stored_rows(spark, data_root, scratch):
     assert sorted(checks.collect()) == sorted(warehouse.key_checks(tables).collect())
     run = warehouse.run(spark, raw, tempfile.mkdtemp(dir=scratch))
     assert "Window" not in plan(run.duplicate_keys_after)
+
+
+def test_notebook_job_deduplicates_once(spark, data_root, scratch):
+    """Its reports and tables read the stored first rows of each booking."""
+    raw = read_tables(spark, os.path.join(data_root, "sf0.001"))
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    run = notebook.run(raw, tempfile.mkdtemp(dir=scratch))
+    for df in (run.dedup_report, run.rule_violations, run.joined, *run.tables.values()):
+        assert "Window" not in plan(df)
+    lazy = notebook.run(raw)
+    assert "Window" in plan(lazy.dedup_report)
+    for name in ("dedup_report", "rule_violations"):
+        assert sorted(getattr(run, name).collect()) == sorted(getattr(lazy, name).collect())
