@@ -45,6 +45,9 @@ SHORT_BITS = 256
 MOST_FINE_BITS = 4096
 # Sets compared with a hub before the remaining pairs are compared.
 HUB_ROUNDS = 2
+# Published segments are shuffled in so many parts, one after the other. Most of
+# them have one set only and are dropped, so the disk never holds them all.
+TOKEN_PARTS = 2
 
 
 def shingle_sets(texts: list[bytes | None], words: int) -> Iterator[np.ndarray]:
@@ -206,15 +209,15 @@ def _groups(docs: DataFrame, id_column: str, text_column: str, words: int, perce
         F.col(text_column).cast("binary").alias("text"),
     )
     signed = stored(_signatures(source, words, percent), "signatures")
-    # Where two tasks saw a set, either row serves; its tokens are the same.
-    tokens = (
-        signed.where("tokens is not null")
-        .select(F.explode("tokens").alias("token"), "set_id")
-        .repartition("token")
-        .dropDuplicates(["token", "set_id"])
-    )
     by_token = Window.partitionBy("token")
-    shared = stored(tokens.select("token", "set_id", F.count("*").over(by_token).alias("members")).where("members > 1"), "shared-segments")
+    shared = None
+    for part in range(TOKEN_PARTS):
+        tokens = signed.where("tokens is not null").select(F.explode("tokens").alias("token"), "set_id")
+        # Where two tasks saw a set, either row serves; its tokens are the same.
+        tokens = tokens.where(F.pmod("token", F.lit(TOKEN_PARTS)) == part).repartition("token").dropDuplicates(["token", "set_id"])
+        found = tokens.select("token", "set_id", F.count("*").over(by_token).alias("members")).where("members > 1")
+        found = stored(found, "shared-segments")
+        shared = found if shared is None else shared.unionByName(found)
     # The more sets share its segments, the nearer a set is to the middle of its group.
     central = stored(shared.groupBy("set_id").agg(F.sum("members").alias("central")), "central")
     wanted = central.select("set_id")

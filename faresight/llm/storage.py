@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from faresight.sources.tables import state_root
 
@@ -14,12 +16,29 @@ def shared_path(spark, name: str) -> str:
     return f"{state_root(spark)}/llm/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries that run in this block leave no shuffle files behind.
+
+    Otherwise the files stay until the garbage collector of Spark's driver
+    finds them unused, and those of many steps fill the disks meanwhile."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` computed once, written as Parquet and read back.
 
     Later uses read the file instead of repeating the work, and a lost
-    executor loses nothing that was written.
+    executor loses nothing that was written. The shuffles behind it are not
+    needed any more and go at once.
     """
     path = shared_path(df.sparkSession, name)
-    df.write.parquet(path)
+    with shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
