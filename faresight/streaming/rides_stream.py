@@ -4,11 +4,13 @@ One stream keeps the first row seen per booking and, from the rows it newly
 keeps, the hourly demand and the daily completed revenue.
 
 The stream is a stateful aggregation keyed by ``booking_id``: per booking the
-state store keeps the lowest-``source_order`` row and the micro-batch times
-at which the booking was first and last seen. In update mode each batch emits
-only the bookings it touched; those first seen in this batch (first equals
-last) are the newly kept rows. Work per batch is proportional to the batch,
-with one state lookup per booking, however long the stream has run.
+state store keeps the lowest ``source_order`` and the micro-batch times at
+which the booking was first and last seen, but not its row. In update mode each
+batch emits only the bookings it touched; for those first seen in this batch
+(first equals last) the rows are read again from the arrived files, between
+the lowest and the highest ``source_order`` of these bookings. While rides
+arrive about in order, work per batch is proportional to the batch, however
+long the stream has run; late rides widen the range that is read.
 
 Each batch writes its new rows, then their hourly and daily counts, to the
 batch's own folders. A late row of a booking never seen before still counts
@@ -20,7 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -40,6 +42,10 @@ class RideStreamLayout:
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
+    @property
+    def new_bookings(self) -> str:
+        return f"{self.root}/new_bookings"
+
     @property
     def first_seen(self) -> str:
         return f"{self.root}/first_seen"
@@ -73,24 +79,30 @@ def daily_completed(rides: DataFrame) -> DataFrame:
     )
 
 
-def first_rows(stream: DataFrame) -> DataFrame:
-    """Per booking touched by a micro-batch: its lowest-``source_order`` row so
-    far, and whether the booking was first seen in this micro-batch."""
-    columns = stream.columns
+def first_places(stream: DataFrame) -> DataFrame:
+    """Per booking touched by a micro-batch: its lowest ``source_order`` so far,
+    and whether the booking was first seen in this micro-batch."""
     per_booking = (
         stream.filter(F.col("booking_id").isNotNull())
-        .withColumn("_seen_at", F.current_timestamp())
+        .select("booking_id", "source_order", F.current_timestamp().alias("_seen_at"))
         .groupBy("booking_id")
         .agg(
-            F.min_by(F.struct(*columns), F.col("source_order")).alias("_row"),
+            F.min("source_order").alias("source_order"),
             F.min("_seen_at").alias("_first_seen"),
             F.max("_seen_at").alias("_last_seen"),
         )
     )
-    return per_booking.select(
-        *[F.col(f"_row.{c}").alias(c) for c in columns],
-        (F.col("_first_seen") == F.col("_last_seen")).alias("_is_new"),
-    )
+    return per_booking.select("booking_id", "source_order", (F.col("_first_seen") == F.col("_last_seen")).alias("_is_new"))
+
+
+def rows_at(rides: DataFrame, places: DataFrame) -> DataFrame:
+    """The rows of ``rides`` at the given ``booking_id`` and ``source_order``, one for each."""
+    low, high = places.agg(F.min("source_order"), F.max("source_order")).first()
+    near = rides.filter(F.col("source_order").between(F.lit(low), F.lit(high)))
+    found = near.join(places, ["booking_id", "source_order"], "left_semi")
+    # Copies of a row are together after the join, so no further shuffle is needed.
+    copies = Window.partitionBy("booking_id", "source_order").orderBy("source_order")
+    return found.withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1").select(*rides.columns)
 
 
 def _process(layout: RideStreamLayout):
@@ -108,8 +120,16 @@ def _process(layout: RideStreamLayout):
 def run(spark: SparkSession, rides_path: str, root: str, max_files_per_trigger: int | None = None) -> RideStreamLayout:
     """Process every ride file available now, resuming from the checkpoint."""
     layout = RideStreamLayout(root.rstrip("/"))
-    stream = first_rows(sinks.read_stream(spark, rides_path, max_files_per_trigger))
-    writer = stream.writeStream.outputMode("update").foreachBatch(_process(layout))
+    stream = first_places(sinks.read_stream(spark, rides_path, max_files_per_trigger))
+    keep = _process(layout)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        sinks.write_batch(batch.filter("_is_new").drop("_is_new"), layout.new_bookings, batch_id)
+        places = session.read.parquet(sinks.batch_folder(layout.new_bookings, batch_id))
+        keep(rows_at(session.read.parquet(rides_path), places).withColumn("_is_new", F.lit(True)), batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(process)
     sinks.run_available(writer, layout.checkpoint)
     return layout
 

@@ -106,3 +106,21 @@ def test_feed_stream_equals_batch_load(spark, data_root, scratch):
     batch = lines.drop("_order")
     assert rows_of(feed_stream.landed(spark, layout)) == rows_of(feed.load_feed(batch))
     assert rows_of(feed_stream.quarantined(spark, layout)) == rows_of(feed.quarantine_feed(batch))
+
+
+def test_state_keeps_no_rides(spark, scratch):
+    """The state has the place of each booking only; rows come from the files,
+    the lowest ``source_order`` of a batch once, even if it is there twice."""
+    work = tempfile.mkdtemp(dir=scratch)
+    rows = [("a", 3, "late"), ("a", 1, "first"), ("a", 1, "first"), ("b", 2, None), (None, 0, "no booking")]
+    incoming = os.path.join(work, "incoming")
+    rides = spark.createDataFrame(rows, "booking_id string, source_order long, booking_status string")
+    rides = rides.withColumn("booking_timestamp", F.lit("2024-01-01").cast("timestamp_ntz")).withColumn("final_paid_amount", F.lit(1).cast("decimal(10,3)"))
+    rides.coalesce(1).write.parquet(incoming)
+    layout = rides_stream.run(spark, incoming, os.path.join(work, "job"))
+    rides.filter("source_order = 3").withColumn("source_order", F.lit(0).cast("long")).write.mode("append").parquet(incoming)
+    layout = rides_stream.run(spark, incoming, layout.root)
+    found = rides_stream.first_seen_rides(spark, layout).select("booking_id", "source_order", "booking_status").collect()
+    assert sorted(map(tuple, found)) == [("a", 1, "first"), ("b", 2, None)]
+    state = spark.read.format("statestore").load(layout.checkpoint)
+    assert "booking_status" not in state.schema.simpleString() and state.count() == 2
