@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import plain
+from faresight.llm import encoding
 from faresight.llm.encoding import TextEncoder
 from faresight.llm.packing import packed, patterns
 from faresight.llm.storage import shared_path
@@ -43,6 +44,24 @@ def test_ids_of_random_texts(name):
     assert [encode(t).tolist() for t in texts] == whole(name, texts)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_words_are_encoded_once_with_and_without_marks(name):
+    encode = TextEncoder(path(name), 2)
+    encode("the old river")
+    known = set(encode.pieces)
+    text = "the river, old river. The river!?) river&&& river"
+    assert [encode(text).tolist()] == whole(name, [text])
+    assert not [piece for piece in set(encode.pieces) - known if "river" in piece]
+
+
+def test_a_full_memory_keeps_ids_right(monkeypatch, small_docs):
+    monkeypatch.setattr(encoding, "KEPT_PIECES", 50)
+    texts = [r.text for r in small_docs.select("text").limit(20).collect()]
+    encode = TextEncoder(path(FILES[0]), 2)
+    assert [encode(t).tolist() for t in texts] == whole(FILES[0], texts)
+    assert len(encode.pieces) + len(encode.pieces.older) <= 50
+
+
 @pytest.mark.parametrize("table", ["small_docs", "odd_docs"])
 def test_token_files_round_trip(request, spark, table):
     docs = request.getfixturevalue(table)
