@@ -27,7 +27,8 @@ pair by pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from faresight.llm.components import connected_components
 from faresight.llm.hashing import mixed, text_groups, windows, word_hashes
-from faresight.llm.storage import stored
+from faresight.llm.storage import stored, temporary
 
 # Shingles in the broadcast list of common ones: 8 bytes each.
 COMMON_SHINGLES = 1 << 17
@@ -208,23 +209,31 @@ def _groups(docs: DataFrame, id_column: str, text_column: str, words: int, perce
         F.xxhash64(id_column, text_column).alias("row"),
         F.col(text_column).cast("binary").alias("text"),
     )
-    signed = stored(_signatures(source, words, percent), "signatures")
-    by_token = Window.partitionBy("token")
-    shared = None
-    for part in range(TOKEN_PARTS):
-        tokens = signed.where("tokens is not null").select(F.explode("tokens").alias("token"), "set_id")
-        # Where two tasks saw a set, either row serves; its tokens are the same.
-        tokens = tokens.where(F.pmod("token", F.lit(TOKEN_PARTS)) == part).repartition("token").dropDuplicates(["token", "set_id"])
-        found = tokens.select("token", "set_id", F.count("*").over(by_token).alias("members")).where("members > 1")
-        found = stored(found, "shared-segments")
-        shared = found if shared is None else shared.unionByName(found)
-    # The more sets share its segments, the nearer a set is to the middle of its group.
-    central = stored(shared.groupBy("set_id").agg(F.sum("members").alias("central")), "central")
-    wanted = central.select("set_id")
-    chosen = signed.where("tokens is not null").join(wanted, "set_id", "left_semi")
-    chosen = chosen.groupBy("set_id").agg(F.min_by(F.struct("row", "size", "sketch", "short", "fine"), "row").alias("s")).select("set_id", "s.*")
-    sketches = stored(chosen, "sketches")
-    sets = stored(_sets_of(source, sketches, words), "sets")
+    with ExitStack() as tables:
+        grouped = _grouped(source, words, percent, lambda df, name: tables.enter_context(temporary(df, name)))
+        return stored(grouped, "groups")
+
+
+def _grouped(source: DataFrame, words: int, percent: int, kept: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``_groups`` of ``source``; ``kept`` stores the tables that the result is made from."""
+    with temporary(_signatures(source, words, percent), "signatures") as signed:
+        by_token = Window.partitionBy("token")
+        shared = None
+        for part in range(TOKEN_PARTS):
+            tokens = signed.where("tokens is not null").select(F.explode("tokens").alias("token"), "set_id")
+            # Where two tasks saw a set, either row serves; its tokens are the same.
+            tokens = tokens.where(F.pmod("token", F.lit(TOKEN_PARTS)) == part).repartition("token").dropDuplicates(["token", "set_id"])
+            found = tokens.select("token", "set_id", F.count("*").over(by_token).alias("members")).where("members > 1")
+            found = kept(found, "shared-segments")
+            shared = found if shared is None else shared.unionByName(found)
+        # The more sets share its segments, the nearer a set is to the middle of its group.
+        central = kept(shared.groupBy("set_id").agg(F.sum("members").alias("central")), "central")
+        wanted = central.select("set_id")
+        chosen = signed.where("tokens is not null").join(wanted, "set_id", "left_semi")
+        chosen = chosen.groupBy("set_id").agg(F.min_by(F.struct("row", "size", "sketch", "short", "fine"), "row").alias("s")).select("set_id", "s.*")
+        sketches = kept(chosen, "sketches")
+        rows = kept(signed.select("id", "row", "size", "set_id"), "sizes")
+    sets = kept(_sets_of(source, sketches, words), "sets")
 
     links, compared = None, None
     labels = wanted.select(F.col("set_id").alias("node"), F.col("set_id").alias("root"))
@@ -253,17 +262,17 @@ def _groups(docs: DataFrame, id_column: str, text_column: str, words: int, perce
         pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = stored(_close(pairs, sketches, percent), "pairs")
+        pairs = kept(_close(pairs, sketches, percent), "pairs")
         compared = pairs if compared is None else compared.unionByName(pairs)
         found = _verified(pairs, sets, percent)
-        links = stored(found if links is None else links.unionByName(found), "verified")
+        links = kept(found if links is None else links.unionByName(found), "verified")
         joined = connected_components(links)
         labels = wanted.join(joined, wanted.set_id == joined.node, "left").select(
             F.col("set_id").alias("node"), F.coalesce("root", "set_id").alias("root")
         )
-        labels = stored(labels, "labels")
+        labels = kept(labels, "labels")
 
-    grouped = signed.select("id", "row", "size", "set_id").join(labels, F.col("set_id") == F.col("node"), "left")
+    grouped = rows.join(labels, F.col("set_id") == F.col("node"), "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "set_id"))
     return grouped.select("id", "row", "size", "root")
 

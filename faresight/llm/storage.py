@@ -31,6 +31,12 @@ def shuffles_removed(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    with shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` computed once, written as Parquet and read back.
 
@@ -38,7 +44,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     executor loses nothing that was written. The shuffles behind it are not
     needed any more and go at once.
     """
-    path = shared_path(df.sparkSession, name)
-    with shuffles_removed(df.sparkSession):
-        df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, shared_path(df.sparkSession, name))
+
+
+@contextmanager
+def temporary(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` as ``stored`` returns it, for the time of a block.
+
+    The table goes at the end of the block, so it takes no disk while later
+    steps run. Whatever needs it must be stored or collected before.
+    """
+    spark = df.sparkSession
+    path = shared_path(spark, name)
+    try:
+        yield _written(df, path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
